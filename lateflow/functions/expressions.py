@@ -129,3 +129,11 @@ def exact_km_units(distance_km: Column | str = "distance_km") -> Column:
     x = col_or(distance_km)
     d = F.when(F.isnan(x), F.lit(None)).otherwise(x).cast(DecimalType(24, 9))
     return (d * F.lit(DISTANCE_UNITS_PER_KM)).cast(_WIDE)
+
+
+def standin_score_from_features(features: Column | str = "features") -> Column:
+    """The pinned linear scorer read from the zero-filled feature array (same value as
+    ``standin_score`` on the raw columns)."""
+    f = col_or(features)
+    z = F.lit(0.8) * f[2] + F.lit(0.02) * f[0] - F.lit(5.0)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

@@ -401,3 +401,130 @@ SELECT * FROM banded WHERE order_date = (SELECT max(order_date) FROM fact)
 ORDER BY risk_score DESC, order_id
 """
 )
+
+# Models and explanations --------------------------------------------------------------------
+
+_STANDIN = "1.0::DOUBLE / (1.0::DOUBLE + exp(-(0.8::DOUBLE * features[3] + 0.02::DOUBLE * features[1] - 5.0::DOUBLE)))"
+
+_SPLIT = (
+    _PREPARED
+    + f""",
+lab AS (SELECT *, {_STANDIN} AS score FROM prepared WHERE label IS NOT NULL),
+ordered AS (SELECT *, row_number() OVER (ORDER BY order_date ASC NULLS LAST, order_id) AS pos,
+                   count(*) OVER () AS n FROM lab),
+split AS (SELECT *, CASE WHEN pos <= (n * 4) // 5 THEN 'train' ELSE 'test' END AS split FROM ordered),
+test AS (SELECT * FROM split WHERE split = 'test')"""
+)
+
+TIME_SPLIT = "WITH" + _SPLIT + " SELECT order_id, split FROM split"
+
+PREDICT_LATE = (
+    "WITH"
+    + _SPLIT
+    + " SELECT order_id, score, CAST(score > 0.5 AS INTEGER) AS prediction, label FROM lab"
+)
+
+STANDARDIZE = (
+    "WITH"
+    + _PREPARED
+    + ", lab AS (SELECT * FROM prepared WHERE label IS NOT NULL) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS feature, {i + 1} AS position, avg(features[{i + 1}]) AS mean, "
+        f"CASE WHEN stddev_pop(features[{i + 1}]) = 0 THEN 1.0 ELSE stddev_pop(features[{i + 1}]) END AS scale FROM lab"
+        for i, name in enumerate(_FEATURE_NAMES)
+    )
+)
+
+ROC_AUC = (
+    "WITH"
+    + _SPLIT
+    + """,
+g AS (SELECT score AS s, count(*) AS n, sum(label) AS late FROM test GROUP BY score),
+c AS (SELECT *, coalesce(sum(n) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g),
+t AS (SELECT sum(late * (below + (n + 1) / 2.0)) AS r, coalesce(sum(n), 0)::BIGINT AS test_rows,
+             coalesce(sum(late), 0)::BIGINT AS late_rows FROM c)
+SELECT CASE WHEN late_rows > 0 AND test_rows > late_rows
+            THEN (r - late_rows * (late_rows + 1) / 2.0) / (late_rows::DOUBLE * (test_rows - late_rows)) END AS auc,
+       test_rows, late_rows FROM t
+"""
+)
+
+CLASSIFICATION_REPORT = (
+    "WITH"
+    + _SPLIT
+    + """,
+k AS (SELECT sum(CASE WHEN label = 1 AND score > 0.5 THEN 1 ELSE 0 END)::DOUBLE AS tp,
+             sum(CASE WHEN label = 0 AND score > 0.5 THEN 1 ELSE 0 END)::DOUBLE AS fp,
+             sum(CASE WHEN label = 1 AND NOT score > 0.5 THEN 1 ELSE 0 END)::DOUBLE AS fn,
+             sum(CASE WHEN label = 0 AND NOT score > 0.5 THEN 1 ELSE 0 END)::DOUBLE AS tn FROM test),
+m AS (SELECT *, tp + fp + fn + tn AS n,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+             CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0
+      FROM k),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1_1,
+                CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f1_0 FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f1_0 AS f1, (tn + fp)::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1_1, (tp + fn)::BIGINT FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0 END, n::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n::BIGINT FROM f
+UNION ALL SELECT 'weighted avg',
+  CASE WHEN n > 0 THEN (p0 * (tn + fp) + p1 * (tp + fn)) / n ELSE 0 END,
+  CASE WHEN n > 0 THEN (r0 * (tn + fp) + r1 * (tp + fn)) / n ELSE 0 END,
+  CASE WHEN n > 0 THEN (f1_0 * (tn + fp) + f1_1 * (tp + fn)) / n ELSE 0 END, n::BIGINT FROM f
+"""
+)
+
+# The pinned two-tree ensemble in closed form: per-feature Shapley values of each leaf.
+_SHAP = (
+    _PREPARED
+    + """,
+x AS (SELECT order_id, features AS vals, features[1] AS t, features[3] AS d, features[5] AS r FROM prepared),
+phi AS (
+  SELECT order_id, vals,
+         2.0 * (CASE WHEN t > 100 THEN 1.0 ELSE 0.0 END - 0.5) * (0.4 + CASE WHEN d > 2.5 THEN 1.0 ELSE 0.0 END) / 2.0 AS p_t,
+         -1.0 * (CASE WHEN d <= 2.5 THEN 1.0 ELSE 0.0 END - 0.6)
+           + 2.0 * (CASE WHEN d > 2.5 THEN 1.0 ELSE 0.0 END - 0.4) * (0.5 + CASE WHEN t > 100 THEN 1.0 ELSE 0.0 END) / 2.0 AS p_d,
+         -0.25 * (CASE WHEN r <= 0.5 THEN 1.0 ELSE 0.0 END - 0.75)
+           + 0.75 * (CASE WHEN r > 0.5 THEN 1.0 ELSE 0.0 END - 0.25) AS p_r
+  FROM x
+),
+shap AS (
+  SELECT order_id, vals AS "values",
+         [p_t, 0.0, p_d, 0.0, p_r, 0.0, 0.0]::DOUBLE[] AS contributions, -0.2::DOUBLE AS base_value FROM phi
+),
+expl AS (
+  SELECT order_id, i, "values"[i] AS v, contributions[i] AS c FROM shap, range(1, 8) AS g(i)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY abs(c) DESC, i DESC) AS rk FROM expl),
+drivers AS (
+  SELECT order_id, CAST(rk AS INTEGER) AS rank,
+         ['total_items', 'items_value', 'distance_km', 'store_daily_deliveries', 'store_daily_late_rate',
+          'partner_daily_deliveries', 'partner_daily_late_rate'][i] AS feature,
+         v AS feature_value, c AS shap_value,
+         CASE WHEN c > 0 THEN 'increases_risk' ELSE 'decreases_risk' END AS direction
+  FROM ranked WHERE rk <= 5
+)"""
+)
+
+TREE_SHAP = "WITH" + _SHAP + " SELECT * FROM shap"
+
+TOP_DRIVERS = "WITH" + _SHAP + " SELECT * FROM drivers"
+
+GLOBAL_IMPORTANCE = (
+    "WITH" + _SHAP + " SELECT feature, avg(abs(shap_value)) AS abs_shap FROM drivers GROUP BY feature ORDER BY abs_shap DESC, feature"
+)
+
+GLOBAL_IMPORTANCE_FULL = (
+    "WITH" + _SHAP + " SELECT feature, avg(abs(c)) AS abs_shap FROM (SELECT *, "
+    "['total_items', 'items_value', 'distance_km', 'store_daily_deliveries', 'store_daily_late_rate', "
+    "'partner_daily_deliveries', 'partner_daily_late_rate'][i] AS feature FROM expl) GROUP BY feature ORDER BY abs_shap DESC, feature"
+)
+
+ORDER_EXPLANATIONS = (
+    "WITH"
+    + _SHAP
+    + """
+SELECT *, abs(shap_value) AS abs_impact FROM drivers
+WHERE order_id IN (SELECT order_id FROM case_requests) ORDER BY order_id, rank
+"""
+)

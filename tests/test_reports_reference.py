@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lateflow.plans import reference_sql, reports
+from lateflow.plans import modeling, reference_sql, reports
 from tests import compare
 
 REPORTS = sorted(n.lower() for n in dir(reference_sql) if n.isupper() and not n.startswith("_"))
@@ -20,6 +20,6 @@ def connections(data_root):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference(spark, data_root, connections, name):
     data_dir = os.path.join(data_root, "sf0.01")
-    plan = getattr(reports, name)
+    plan = getattr(reports, name, None) or getattr(modeling, name)
     problem = compare.diff(plan(spark, data_dir), connections["sf0.01"], getattr(reference_sql, name.upper()))
     assert problem is None, problem
