@@ -223,10 +223,13 @@ def trees_from_saved_gbt(spark: SparkSession, model_path: str) -> list[Tree]:
     MLlib's probability is ``sigmoid(2·Σ wₜ·treeₜ(x))``, so a leaf's log-odds value is
     ``2·wₜ·prediction``; a node's cover is its training weight ``impurityStats[0]``.
     """
-    weights = {
-        int(r["treeID"]): float(r["weights"])
-        for r in spark.read.parquet(f"{model_path}/treesMetadata").select("treeID", "weights").collect()
-    }
+    meta = spark.read.parquet(f"{model_path}/treesMetadata")
+    if "treeID" in meta.columns:
+        meta = meta.select("treeID", "weights")
+    else:  # stored as an unnamed (tree id, metadata, weight) tuple
+        cols = meta.columns
+        meta = meta.select(F.col(cols[0]).alias("treeID"), F.col(cols[2]).alias("weights"))
+    weights = {int(r["treeID"]): float(r["weights"]) for r in meta.collect()}
     nodes = spark.read.parquet(f"{model_path}/data").select(
         "treeID",
         "nodeData.id",

@@ -25,18 +25,29 @@ _WIDE = DecimalType(38, 0)
 
 
 def _outcome_sums() -> list[Column]:
+    """Additive, NULL-free sums behind every outcome KPI, so partial sums can be combined."""
     micros = delay_micros().cast(_WIDE)
     return [
         F.count(F.lit(1)).alias("deliveries"),
-        F.sum("is_late").cast("bigint").alias("late_deliveries"),
+        F.sum(F.coalesce(F.col("is_late"), F.lit(0))).cast("bigint").alias("late_sum"),
         F.count("is_late").alias("known_outcomes"),
-        F.sum(micros).alias("delay_micros_sum"),
+        F.coalesce(F.sum(micros), F.lit(0).cast(_WIDE)).alias("delay_micros_sum"),
         F.count(micros).alias("delay_count"),
     ]
 
 
+SUM_COLUMNS = ("deliveries", "late_sum", "known_outcomes", "delay_micros_sum", "delay_count")
+
+
+def combine_sums(partial: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up partial sums (for example per date and bucket) to the grain ``keys``."""
+    return partial.groupBy(*keys).agg(
+        *[F.sum(c).cast(_WIDE if c == "delay_micros_sum" else "bigint").alias(c) for c in SUM_COLUMNS]
+    )
+
+
 def _late_rate(on_time: bool = False, digits: int = 4) -> Column:
-    late, known = F.col("late_deliveries"), F.col("known_outcomes")
+    late, known = F.col("late_sum"), F.col("known_outcomes")
     return round_ratio(known - late if on_time else late, known, digits)
 
 
@@ -46,9 +57,9 @@ def _mean_delay(digits: int = 2) -> Column:
     )
 
 
-def daily_sums(fact: DataFrame) -> DataFrame:
+def daily_sums(fact: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Additive per-date sums behind the daily KPI; NULL dates form one group."""
-    return fact.groupBy("order_date").agg(*_outcome_sums())
+    return fact.groupBy("order_date", *extra_keys).agg(*_outcome_sums())
 
 
 def finish_daily(sums: DataFrame) -> DataFrame:
@@ -56,7 +67,7 @@ def finish_daily(sums: DataFrame) -> DataFrame:
     return sums.select(
         "order_date",
         "deliveries",
-        "late_deliveries",
+        F.when(F.col("known_outcomes") > 0, F.col("late_sum")).cast("bigint").alias("late_deliveries"),
         _late_rate(on_time=True).alias("on_time_rate"),
         _mean_delay().alias("avg_delay_minutes"),
     )
