@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateflow.functions.expressions import standin_score_from_features
-from lateflow.operators import cases, explain, facts, features as feat, kpis, metrics, models, risk, splits, staging
+from lateflow import __version__
+from lateflow.operators import cases, explain, facts, kpis, metrics, models, risk, splits, staging
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_orders
 from lateflow.sources.store import TableStore, register_views
@@ -23,8 +23,9 @@ from lateflow.streaming.state import DEFAULT_BUCKETS, FactState
 
 
 def job_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
-    """The store of one job over one input folder: ``<tables root>/<job>-<digest of folder>``."""
-    digest = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    """The store of one job over one input folder: ``<tables root>/<job>-<digest>``, the digest
+    taken over the folder and the library version, so reruns resume the same state."""
+    digest = hashlib.md5(f"{__version__}:{data_dir.rstrip('/')}".encode("utf-8")).hexdigest()[:10]
     return TableStore.for_session(spark, f"{job}-{digest}")
 
 

@@ -528,3 +528,75 @@ SELECT *, abs(shap_value) AS abs_impact FROM drivers
 WHERE order_id IN (SELECT order_id FROM case_requests) ORDER BY order_id, rank
 """
 )
+
+# Cases -------------------------------------------------------------------------------------
+
+_CASES = (
+    _SCORES
+    + """,
+req AS (
+  SELECT request_id, any_value(order_id) AS order_id, any_value(priority) AS priority,
+         any_value(assigned_to) AS assigned_to, any_value(notes) AS notes, any_value(ts) AS ts
+  FROM (SELECT DISTINCT * FROM case_requests) GROUP BY request_id HAVING count(*) = 1
+),
+created AS (
+  SELECT substr(md5(r.request_id), 1, 8) || '-' || substr(md5(r.request_id), 9, 4) || '-' ||
+         substr(md5(r.request_id), 13, 4) || '-' || substr(md5(r.request_id), 17, 4) || '-' ||
+         substr(md5(r.request_id), 21, 12) AS case_id,
+         r.order_id, s.delay_risk_score AS risk_score_at_creation, coalesce(r.priority, 'High') AS priority,
+         'Open' AS status, r.assigned_to, r.notes, r.ts AS created_at, r.ts AS updated_at,
+         CAST(NULL AS TIMESTAMP) AS resolved_at
+  FROM req r JOIN scores s ON s.order_id = r.order_id
+  WHERE coalesce(r.priority, 'High') IN ('High', 'Medium', 'Low')
+),
+upd AS (
+  SELECT case_id, seq, any_value(status) AS status, any_value(ts) AS ts
+  FROM (SELECT DISTINCT * FROM case_updates) GROUP BY case_id, seq HAVING count(*) = 1
+),
+valid AS (
+  SELECT * FROM upd WHERE status IN ('Open', 'In Progress', 'Resolved', 'Cancelled')
+    AND case_id IN (SELECT case_id FROM created)
+),
+last_update AS (
+  SELECT case_id, status, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ts DESC, seq DESC) AS rn FROM valid) WHERE rn = 1
+),
+resolved AS (SELECT case_id, max(ts) AS resolved_at FROM valid WHERE status = 'Resolved' GROUP BY case_id),
+current_cases AS (
+  SELECT c.case_id, c.order_id, c.risk_score_at_creation, c.priority, coalesce(l.status, c.status) AS status,
+         c.assigned_to, c.notes, c.created_at, coalesce(l.ts, c.updated_at) AS updated_at, r.resolved_at
+  FROM created c LEFT JOIN last_update l ON l.case_id = c.case_id LEFT JOIN resolved r ON r.case_id = c.case_id
+)"""
+)
+
+CREATE_CASES = "WITH" + _CASES + " SELECT * FROM created"
+
+UPDATE_CASE_STATUS = "WITH" + _CASES + " SELECT * FROM current_cases"
+
+LIST_CASES = "WITH" + _CASES + " SELECT * FROM current_cases WHERE status = 'Open'"
+
+CASE_SYNC = UPDATE_CASE_STATUS
+
+OPS_REFRESH = DELIVERY_FACT
+
+INCREMENTAL_DAILY_KPIS = DAILY_ONTIME
+
+# Streams: their final state equals the batch result -----------------------------------------
+
+STREAM_DELIVERY_MERGE = MERGE_DELIVERY_UPDATES
+
+STREAM_DAILY_ONTIME = DAILY_ONTIME
+
+STREAM_DELAY_REASONS = DELAY_REASONS
+
+STREAM_CASE_STATUS = UPDATE_CASE_STATUS
+
+STREAM_RISK_ALERTS = (
+    "WITH"
+    + _QUEUE
+    + """
+SELECT order_id, any_value(store_id) AS store_id, any_value(delivery_partner_id) AS delivery_partner_id,
+       max(risk_score) AS risk_score
+FROM banded WHERE risk_band = 'High' GROUP BY order_id
+"""
+)

@@ -144,7 +144,7 @@ class FactState:
         ).select(*rows.columns)
 
     def apply(self, batch: DataFrame) -> list:
-        """Fold a batch of feed rows in; returns the order dates whose rows may have changed."""
+        """Fold a batch of feed rows in; returns the touched (order_date, bucket) partitions."""
         new_rows = self._fact_rows(merge_delivery_updates(batch))
         touched = new_rows.select("order_date", "bucket").distinct().collect()
         if not touched:
@@ -159,7 +159,11 @@ class FactState:
         self.store.overwrite_partitions(self._reason_counts(part), self.reasons_name, ["order_date", "bucket"])
         days = sorted({r[0] for r in touched}, key=lambda d: (d is None, d))
         self._refresh_daily(days)
-        return days
+        return touched
+
+    def partitions(self, touched: list) -> DataFrame:
+        """The stored fact rows of the given (order_date, bucket) partitions."""
+        return self.store.read(self.fact_name).where(_partition_filter(touched))
 
     @staticmethod
     def _reason_counts(part: DataFrame) -> DataFrame:
