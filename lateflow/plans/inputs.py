@@ -47,3 +47,12 @@ def scores(spark: SparkSession, data_dir: str, fact_df: DataFrame | None = None)
 
 def case_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_case_requests(spark, data_dir).select("order_id")
+
+
+def state_buckets(spark: SparkSession, data_dir: str) -> int:
+    """Bucket count for incremental fact state, sized from the feed's rows per order date."""
+    from lateflow.streaming.state import buckets_for
+
+    rows = read_deliveries(spark, data_dir).count()
+    days = read_orders(spark, data_dir).select("order_date").distinct().count()
+    return buckets_for(rows, days)

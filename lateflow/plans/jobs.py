@@ -19,7 +19,7 @@ from lateflow.operators import cases, explain, facts, kpis, metrics, models, ris
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_orders
 from lateflow.sources.store import TableStore, register_views
-from lateflow.streaming.state import DEFAULT_BUCKETS, FactState
+from lateflow.streaming.state import FactState
 
 
 def job_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
@@ -56,7 +56,7 @@ def incremental_daily_kpis(
     data_dir: str,
     cutoff: str = "2024-03-01 00:00:00",
     store: TableStore | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Build the daily table from rows ingested before ``cutoff``, then fold in the rest.
 
@@ -67,7 +67,7 @@ def incremental_daily_kpis(
     store = store or job_store(spark, "incremental_kpis", data_dir)
     feed = read_deliveries(spark, data_dir)
     at = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
-    state = FactState(store, inputs.clean_orders(spark, data_dir), buckets)
+    state = FactState(store, inputs.clean_orders(spark, data_dir), buckets or inputs.state_buckets(spark, data_dir))
     state.rebuild(feed.where(F.col("ingested_at") < at))
     state.apply(feed.where(F.col("ingested_at") >= at))
     return state.daily()

@@ -26,20 +26,31 @@ def stream_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_daily_ontime", data_dir)
     orders = store.replace(inputs.clean_orders(spark, data_dir), "clean_orders")
-    return feeds.daily_ontime_stream(_feed(spark, data_dir), orders, store, feeds.progress_folder(store, "feed"))
+    return feeds.daily_ontime_stream(
+        _feed(spark, data_dir), orders, store, feeds.progress_folder(store, "feed"), inputs.state_buckets(spark, data_dir)
+    )
 
 
 def stream_delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_delay_reasons", data_dir)
     orders = store.replace(inputs.clean_orders(spark, data_dir), "clean_orders")
-    return feeds.delay_reasons_stream(_feed(spark, data_dir), orders, store, feeds.progress_folder(store, "feed"))
+    return feeds.delay_reasons_stream(
+        _feed(spark, data_dir), orders, store, feeds.progress_folder(store, "feed"), inputs.state_buckets(spark, data_dir)
+    )
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_risk_alerts", data_dir)
     orders = store.replace(inputs.clean_orders(spark, data_dir), "clean_orders")
     basket = store.replace(inputs.basket(spark, data_dir), "basket_features")
-    return feeds.risk_alerts_stream(_feed(spark, data_dir), orders, basket, store, feeds.progress_folder(store, "feed"))
+    return feeds.risk_alerts_stream(
+        _feed(spark, data_dir),
+        orders,
+        basket,
+        store,
+        feeds.progress_folder(store, "feed"),
+        inputs.state_buckets(spark, data_dir),
+    )
 
 
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,18 @@ from lateflow.operators import kpis
 from lateflow.operators.facts import FACT_COLUMNS
 from lateflow.operators.staging import merge_delivery_updates
 from lateflow.schemas import DELIVERIES
+from lateflow.session import cut_lineage
 from lateflow.sources.store import TableStore
 
 DEFAULT_BUCKETS = 8
+# Target size of one (order_date, bucket) partition of the fact state, in rows.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def buckets_for(rows: int, days: int, rows_per_partition: int = ROWS_PER_PARTITION, cap: int = 4096) -> int:
+    """Bucket count that keeps a (date, bucket) partition near ``rows_per_partition`` rows."""
+    per_day = rows / max(1, days)
+    return int(min(cap, max(1, -(-per_day // rows_per_partition))))
 
 
 def bucket_of(order_id: Column | str, buckets: int) -> Column:
@@ -145,7 +154,7 @@ class FactState:
 
     def apply(self, batch: DataFrame) -> list:
         """Fold a batch of feed rows in; returns the touched (order_date, bucket) partitions."""
-        new_rows = self._fact_rows(merge_delivery_updates(batch))
+        new_rows = cut_lineage(self._fact_rows(merge_delivery_updates(batch)))
         touched = new_rows.select("order_date", "bucket").distinct().collect()
         if not touched:
             return []
