@@ -87,23 +87,29 @@ def fit_boosted(spark: SparkSession, data_dir: str, params: models.BoostedParams
     return split, model
 
 
-def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, model = fit_boosted(spark, data_dir)
+def train_boosted(
+    spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
+) -> DataFrame:
+    split, model = fit_boosted(spark, data_dir, params)
     models.save_model(model, models.model_folder(tables_root(spark), "boosted"))
     test = split.where(F.col("split") == "test")
     return models.boosted_probability(model, test).select("order_id", "label", "score")
 
 
-def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = fit_boosted(spark, data_dir)
+def explain_trained_model(
+    spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
+) -> DataFrame:
+    _, model = fit_boosted(spark, data_dir, params)
     path = models.save_model(model, models.model_folder(tables_root(spark), "boosted"))
     trees = explain.trees_from_saved_gbt(spark, path)
     return explain.tree_shap(_prepared(spark, data_dir), trees)
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(
+    spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
+) -> DataFrame:
     """Score every order before saving and after reloading the saved model folder."""
-    _, model = fit_boosted(spark, data_dir)
+    _, model = fit_boosted(spark, data_dir, params)
     path = models.save_model(model, models.model_folder(tables_root(spark), "boosted_roundtrip"))
     loaded = models.load_model(path)
     prepared = _prepared(spark, data_dir).select("order_id", "features")
