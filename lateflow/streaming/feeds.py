@@ -217,15 +217,16 @@ class CaseState:
                 F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
             ).unionByName(fresh)
         folded = case_ops.update_case_status(base, upd_log.drop("bucket"))
+        # Both quarantines read the stored cases, so they are written before the cases change.
         markers = self.store.spark.createDataFrame([(b,) for b in hit], "bucket int")
-        self.store.overwrite_partitions(
-            folded.clean.withColumn("bucket", bucket_of("case_id", self.buckets)), "delay_cases", ["bucket"]
-        )
         rejected_req = created.quarantine.withColumn("bucket", bucket_of(md5_uuid("request_id"), self.buckets))
         rejected_upd = folded.quarantine.withColumn("bucket", bucket_of("case_id", self.buckets))
         for rows, name in ((rejected_req, "rejected_case_requests"), (rejected_upd, "rejected_case_updates")):
-            marker_rows = markers.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "bucket"], "bucket")
-            self.store.overwrite_partitions(rows.unionByName(marker_rows), name, ["bucket"])
+            blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "bucket"]
+            self.store.overwrite_partitions(rows.unionByName(markers.select(*blanks, "bucket")), name, ["bucket"])
+        self.store.overwrite_partitions(
+            folded.clean.withColumn("bucket", bucket_of("case_id", self.buckets)), "delay_cases", ["bucket"]
+        )
 
 
 def case_event_stream(requests: DataFrame, updates: DataFrame) -> DataFrame:
