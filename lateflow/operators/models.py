@@ -11,6 +11,8 @@ import math
 import os
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,15 +87,80 @@ class LogisticModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def train_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-12) -> LogisticModel:
+def _newton_logistic(data: DataFrame, k: int, c: float, max_iter: int, tol: float) -> np.ndarray:
+    """Minimise ``C·Σ logloss + ½|w|²`` (intercept free) by damped Newton steps.
+
+    Each iteration is one distributed pass that sums the loss, the gradient and the
+    (k+1)×(k+1) Hessian over the rows; only those few numbers reach the driver.
+    """
+    x = [F.col("z")[i] for i in range(k)] + [F.lit(1.0)]
+    y = F.col("label")
+    reg = np.eye(k + 1)
+    reg[k, k] = 0.0
+
+    def moments(beta: np.ndarray):
+        m = F.lit(0.0)
+        for j in range(k + 1):
+            m = m + F.lit(float(beta[j])) * x[j]
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+        w = p * (F.lit(1.0) - p)
+        loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m
+        aggs = [F.sum(loss).alias("loss")]
+        aggs += [F.sum((p - y) * x[j]).alias(f"g{j}") for j in range(k + 1)]
+        aggs += [F.sum(w * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+        r = data.agg(*aggs).first()
+        grad = c * np.array([r[f"g{j}"] for j in range(k + 1)]) + reg @ beta
+        hess = np.zeros((k + 1, k + 1))
+        for i in range(k + 1):
+            for j in range(i, k + 1):
+                hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
+        objective = c * r["loss"] + 0.5 * float(beta[:k] @ beta[:k])
+        return objective, grad, c * hess + reg
+
+    beta = np.zeros(k + 1)
+    objective, grad, hess = moments(beta)
+    for _ in range(max_iter):
+        step = np.linalg.solve(hess, grad)
+        scale = 1.0
+        while True:
+            candidate = beta - scale * step
+            new_objective, new_grad, new_hess = moments(candidate)
+            if new_objective <= objective + 1e-12 * abs(objective) or scale < 1e-6:
+                break
+            scale /= 2
+        beta, objective, grad, hess = candidate, new_objective, new_grad, new_hess
+        if np.max(np.abs(scale * step)) <= tol * (1.0 + np.max(np.abs(beta))):
+            break
+    return beta
+
+
+def train_logistic(
+    train: DataFrame, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-12, solver: str = "newton"
+) -> LogisticModel:
     """Minimise ``C·Σ logloss + ½|w|²`` over standardized features, intercept unpenalised.
 
-    MLlib minimises ``(1/n)·Σ logloss + (λ/2)|w|²``; multiplying by ``n·C`` shows the two
-    agree for ``λ = 1/(n·C)``. Features are standardized with the training rows' own mean and
-    population deviation before fitting, so MLlib's own standardization is off.
+    Features are standardized with the training rows' own mean and population deviation.
+    ``solver="newton"`` (default) takes damped Newton steps, one distributed pass each, and
+    converges in a handful of passes. ``solver="lbfgs"`` uses MLlib, which minimises
+    ``(1/n)·Σ logloss + (λ/2)|w|²``; multiplying by ``n·C`` shows the two agree for
+    ``λ = 1/(n·C)``, but L-BFGS needs hundreds of passes for the same precision.
     """
-    labelled = train.where(F.col("label").isNotNull())
+    labelled = train.where(F.col("label").isNotNull()).select("features", "label").persist()
+    try:
+        return _fit_logistic(labelled, c, max_iter, tol, solver)
+    finally:
+        labelled.unpersist()
+
+
+def _fit_logistic(labelled: DataFrame, c: float, max_iter: int, tol: float, solver: str) -> LogisticModel:
     std = fit_standardizer(labelled)
+    k = len(FEATURES)
+    if solver == "newton":
+        data = labelled.select(std.columns().alias("z"), F.col("label").cast("double").alias("label"))
+        if data.isEmpty():
+            raise ValueError("no labelled training rows")
+        beta = _newton_logistic(data, k, c, min(max_iter, 100), 1e-10)
+        return LogisticModel(std, tuple(float(b) for b in beta[:k]), float(beta[k]))
     n = labelled.count()
     if n == 0:
         raise ValueError("no labelled training rows")

@@ -170,3 +170,11 @@ def test_history_features_do_not_leak(spark, sf0001):
         before = {tuple(r) for r in history(fact).where(F.col("order_date") <= F.lit(day)).collect()}
         after = {tuple(r) for r in history(flipped).where(F.col("order_date") <= F.lit(day)).collect()}
         assert before == after
+
+
+def test_newton_and_lbfgs_agree(spark, prepared):
+    train = labelled(prepared)
+    a = models.train_logistic(train)
+    b = models.train_logistic(train, solver="lbfgs")
+    got, ref = np.array(a.weights + (a.intercept,)), np.array(b.weights + (b.intercept,))
+    assert np.all(np.abs(got - ref) <= np.maximum(1e-4 * np.abs(ref), 1e-6))
