@@ -87,4 +87,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     derived from a range partitioning) and where a job overwrites a table it has read.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

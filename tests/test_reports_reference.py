@@ -6,20 +6,39 @@ import os
 
 import pytest
 
-from lateflow.plans import modeling, reference_sql, reports
+from lateflow.plans import casework, jobs, modeling, reference_sql, reports
 from tests import compare
 
-REPORTS = sorted(n.lower() for n in dir(reference_sql) if n.isupper() and not n.startswith("_"))
+MODULES = (reports, modeling, casework, jobs)
+# Streams are checked with several batches, a replay and a restart in test_streams.
+REPORTS = sorted(
+    n.lower() for n in dir(reference_sql) if n.isupper() and not n.startswith(("_", "STREAM_"))
+)
+
+
+def _plan(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
 
 
 @pytest.fixture(scope="module")
-def connections(data_root):
-    return {name: compare.duck(os.path.join(data_root, name)) for name in ("sf0.01",)}
+def connection(sf001):
+    return compare.duck(sf001)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference(spark, data_root, connections, name):
-    data_dir = os.path.join(data_root, "sf0.01")
-    plan = getattr(reports, name, None) or getattr(modeling, name)
-    problem = compare.diff(plan(spark, data_dir), connections["sf0.01"], getattr(reference_sql, name.upper()))
+def test_report_matches_reference(spark, sf001, connection, name):
+    problem = compare.diff(_plan(name)(spark, sf001), connection, getattr(reference_sql, name.upper()))
     assert problem is None, problem
+
+
+def test_odd_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale factors")
+    con = compare.duck(odd)
+    for name in ("delivery_fact", "daily_ontime", "partner_scorecard", "delay_features", "risk_bands", "update_case_status"):
+        problem = compare.diff(_plan(name)(spark, odd), con, getattr(reference_sql, name.upper()))
+        assert problem is None, (name, problem)
