@@ -25,11 +25,14 @@ def time_split(prepared: DataFrame, train: float = 0.8) -> DataFrame:
     Rows sort by order_date (NULL dates last), then order_id; the cut may fall inside a day.
     Returns the labelled rows with a ``split`` column added.
     """
-    rows = labelled(prepared)
-    n = rows.count()
-    share = Fraction(train).limit_denominator(10**6)
-    cut = (n * share.numerator) // share.denominator
-    placed = global_positions(rows, [F.asc_nulls_last("order_date"), F.asc("order_id")], "_pos")
+    rows = labelled(prepared).persist()
+    try:
+        n = rows.count()
+        share = Fraction(train).limit_denominator(10**6)
+        cut = (n * share.numerator) // share.denominator
+        placed = global_positions(rows, [F.asc_nulls_last("order_date"), F.asc("order_id")], "_pos")
+    finally:
+        rows.unpersist()
     return placed.withColumn("split", F.when(F.col("_pos") < cut, "train").otherwise("test")).drop("_pos")
 
 
@@ -59,7 +62,14 @@ def stratified_split(prepared: DataFrame, test: float = 0.25, seed: int = 42) ->
     Within each class the rows with the smallest seeded hash of order_id are 'test', so the
     result depends only on the seed and the data. Returns the labelled rows with ``split``.
     """
-    rows = labelled(prepared)
+    rows = labelled(prepared).persist()
+    try:
+        return _stratified(rows, test, seed)
+    finally:
+        rows.unpersist()
+
+
+def _stratified(rows: DataFrame, test: float, seed: int) -> DataFrame:
     counts = {int(r["label"]): int(r["n"]) for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = stratified_quota(counts, test)
     start, offsets = 0, {}
