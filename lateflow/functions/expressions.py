@@ -37,9 +37,29 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (``timestamp_ntz``).
+
+    Built from the calendar fields, so no session time zone (and no daylight-saving shift)
+    enters: a difference of two such values is the true elapsed wall-clock time.
+    """
+    t = col_or(ts)
+    day = F.unix_date(F.to_date(t)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        day * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def delay_micros(actual: Column | str = "actual_time", promised: Column | str = "promised_time") -> Column:
     """Signed microseconds from promised to actual time; NULL if either is missing."""
-    return F.timestamp_diff("MICROSECOND", col_or(promised), col_or(actual))
+    return wall_clock_micros(actual) - wall_clock_micros(promised)
 
 
 def delay_minutes(actual: Column | str = "actual_time", promised: Column | str = "promised_time") -> Column:

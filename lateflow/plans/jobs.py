@@ -66,7 +66,7 @@ def incremental_daily_kpis(
     """
     store = store or job_store(spark, "incremental_kpis", data_dir)
     feed = read_deliveries(spark, data_dir)
-    at = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
+    at = F.lit(dt.datetime.fromisoformat(cutoff).isoformat(sep=" ")).cast("timestamp_ntz")
     state = FactState(store, inputs.clean_orders(spark, data_dir), buckets or inputs.state_buckets(spark, data_dir))
     state.rebuild(feed.where(F.col("ingested_at") < at))
     state.apply(feed.where(F.col("ingested_at") >= at))

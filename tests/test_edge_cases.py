@@ -132,7 +132,7 @@ def test_reasons_keep_case_tabs_and_scripts(spark):
         ("a", "traffic"),
         ("b", "Traffic"),
         ("c", "Traffic\t"),
-        ("d", " Traffic"),
+        ("d", "\u00a0Traffic"),
         ("e", "  Traffic  "),
         ("f", "   "),
     ]
@@ -140,4 +140,20 @@ def test_reasons_keep_case_tabs_and_scripts(spark):
         [(o, 1, r) for o, r in rows], "order_id string, is_late int, reasons_if_delayed string"
     )
     got = {r.reason: r.occurrences for r in kpis.delay_reasons(fact).collect()}
-    assert got == {"traffic": 1, "Traffic": 2, "Traffic\t": 1, " Traffic": 1, "Unknown": 1}
+    assert got == {"traffic": 1, "Traffic": 2, "Traffic\t": 1, "\u00a0Traffic": 1, "Unknown": 1}
+
+
+def test_delay_ignores_session_time_zone(spark):
+    from lateflow.functions.expressions import delay_minutes
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame(
+            [(T(2024, 3, 10, 1, 30), T(2024, 3, 10, 3, 30, 0, 250)), (T(2024, 11, 3, 0, 59), T(2024, 11, 3, 1, 1))],
+            "p timestamp_ntz, a timestamp_ntz",
+        )
+        got = [r[0] for r in df.select(delay_minutes("a", "p")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [120 + 250 / 60_000_000, 2.0]
