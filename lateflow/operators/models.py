@@ -210,6 +210,22 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("_fv", array_to_vector(F.col("features")))
 
 
+# Bytes of one cached training row (dense 7-vector and label) and the target cached partition.
+TRAINING_ROW_BYTES = 100
+TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def _sized_for_training(data: DataFrame) -> DataFrame:
+    """Fewer, fuller partitions for iterative training: every boosting level is a job over all
+    partitions, so tiny partitions cost scheduling overhead hundreds of times. The target keeps
+    one partition per core at least and about 128 MB of cached rows per partition beyond that;
+    partitions are only ever merged (no shuffle)."""
+    rows = data.count()
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    target = max(cores, -(-rows * TRAINING_ROW_BYTES // TRAINING_PARTITION_BYTES))
+    return data.coalesce(target) if data.rdd.getNumPartitions() > target else data
+
+
 def train_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> GBTClassificationModel:
     """Gradient-boosted trees on log loss over the zero-filled features; no early stopping.
 
@@ -218,7 +234,8 @@ def train_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) ->
     """
     data = _vectors(train.where(F.col("label").isNotNull())).select(
         "_fv", F.col("label").cast("double").alias("label")
-    ).persist()
+    )
+    data = _sized_for_training(data).persist()
     gbt = GBTClassifier(
         featuresCol="_fv",
         labelCol="label",
@@ -251,8 +268,12 @@ def save_model(model: GBTClassificationModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> GBTClassificationModel:
-    return GBTClassificationModel.load(path)
+def load_model(path: str, session: SparkSession | None = None) -> GBTClassificationModel:
+    """Load a saved model, optionally through another session (for example a new one)."""
+    reader = GBTClassificationModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(path)
 
 
 def model_folder(root: str, name: str) -> str:

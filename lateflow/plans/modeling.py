@@ -108,10 +108,11 @@ def explain_trained_model(
 def model_roundtrip(
     spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
 ) -> DataFrame:
-    """Score every order before saving and after reloading the saved model folder."""
+    """Score every order before saving and after reloading the saved model folder in a new
+    session (sharing the cluster), as a separate scoring job would."""
     _, model = fit_boosted(spark, data_dir, params)
     path = models.save_model(model, models.model_folder(tables_root(spark), "boosted_roundtrip"))
-    loaded = models.load_model(path)
+    loaded = models.load_model(path, spark.newSession())
     prepared = _prepared(spark, data_dir).select("order_id", "features")
     saved = models.boosted_probability(model, prepared, "score_saved")
     reloaded = models.boosted_probability(loaded, saved, "score_loaded")
