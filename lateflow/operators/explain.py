@@ -317,6 +317,12 @@ def global_importance_full(shap_rows: DataFrame) -> DataFrame:
     return means.select(F.explode(table).alias("r")).select("r.*").orderBy(F.desc("abs_shap"), F.asc("feature"))
 
 
+def driver_impact(explanations: DataFrame) -> DataFrame:
+    """Drivers with ``abs_impact = |shap_value|``, smallest impact first (the bar-chart order);
+    ties by order then rank."""
+    return explanations.withColumn("abs_impact", F.abs("shap_value")).orderBy("abs_impact", "order_id", "rank")
+
+
 def order_explanations(explanations: DataFrame, order_ids: DataFrame) -> DataFrame:
     """The ranked drivers of the given orders, with ``abs_impact``, by order then rank."""
     ids = order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()

@@ -178,3 +178,12 @@ def test_newton_and_lbfgs_agree(spark, prepared):
     b = models.train_logistic(train, solver="lbfgs")
     got, ref = np.array(a.weights + (a.intercept,)), np.array(b.weights + (b.intercept,))
     assert np.all(np.abs(got - ref) <= np.maximum(1e-4 * np.abs(ref), 1e-6))
+
+
+def test_driver_impact_order(spark):
+    rows = spark.createDataFrame(
+        [("o", 1, "distance_km", 3.0, 1.5, "increases_risk"), ("o", 2, "total_items", 9.0, -0.7, "decreases_risk")],
+        "order_id string, rank int, feature string, feature_value double, shap_value double, direction string",
+    )
+    got = [(r.feature, r.abs_impact) for r in explain.driver_impact(rows).collect()]
+    assert got == [("total_items", 0.7), ("distance_km", 1.5)]
