@@ -39,25 +39,28 @@ def entity_map(orders: DataFrame, stores: int = 50, partners: int = 200) -> Data
     )
 
 
+DELIVERY_VALUES = (
+    "promised_time",
+    "actual_time",
+    "delivery_status",
+    "reasons_if_delayed",
+    "distance_km",
+    "delivery_time_minutes",
+)
+
+
 def delivery_fact(orders: DataFrame, deliveries: DataFrame, entities: DataFrame | None = None) -> DataFrame:
     """One row per current delivery whose order exists; inner join on order_id.
 
     ``orders`` must hold one row per order_id (the clean output of ``ingest_orders``) and
     ``deliveries`` the current versions (``merge_delivery_updates``). Orders without deliveries
     and deliveries without orders give no row; an order with two attempts gives two rows. Pass
-    ``entities`` to use a stored entity map instead of hashing inline.
+    ``entities`` to use a stored entity map instead of hashing inline. When ``deliveries``
+    carries only some value columns, the fact has only the columns derivable from them.
     """
     o = orders.select("order_id", "customer_id", "order_date")
-    d = deliveries.select(
-        "order_id",
-        "promised_time",
-        "actual_time",
-        "delivery_status",
-        "reasons_if_delayed",
-        "distance_km",
-        "delivery_time_minutes",
-    )
-    joined = o.join(d, "order_id", "inner")
+    carried = [c for c in DELIVERY_VALUES if c in deliveries.columns]
+    joined = o.join(deliveries.select("order_id", *carried), "order_id", "inner")
     if entities is None:
         joined = joined.withColumn("store_id", store_key("order_id")).withColumn(
             "delivery_partner_id", partner_key("order_id")
@@ -67,11 +70,9 @@ def delivery_fact(orders: DataFrame, deliveries: DataFrame, entities: DataFrame
             "order_id", F.col("store_key").alias("store_id"), F.col("partner_key").alias("delivery_partner_id")
         )
         joined = joined.join(e, "order_id", "inner")
-    return joined.select(
-        *FACT_COLUMNS[:11],
-        delay_minutes().alias("delay_minutes"),
-        late_flag().alias("is_late"),
-    )
+    if "actual_time" in carried and "promised_time" in carried:
+        joined = joined.withColumn("delay_minutes", delay_minutes()).withColumn("is_late", late_flag())
+    return joined.select(*[c for c in FACT_COLUMNS if c in joined.columns])
 
 
 def late_deliveries(fact: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ NULLs counting as equal) rather than by collecting the copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -70,16 +71,25 @@ def order_key_check(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_delivery_updates(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def merge_delivery_updates(
+    feed: DataFrame, current: DataFrame | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Latest version of each delivery attempt, keyed by (order_id, promised_time).
 
     The version with the greatest ``ingested_at`` wins, even if it carries fewer values. A NULL
     promised_time is one key value of its own. Rows equal in key and ingested_at are copies, so
     the struct max (ingested_at first) picks one deterministically. Merging is a max over a set,
     hence idempotent, order-free and associative: merge(A ∪ B) = merge(merge(A), B).
+
+    ``columns`` limits the carried value columns to those a caller needs; Catalyst cannot prune
+    fields out of the aggregated struct, so this is what keeps wide unused columns (free-text
+    reasons) out of the scan.
     """
     rows = feed if current is None else current.unionByName(feed)
     others = [c for c in rows.columns if c not in DELIVERY_KEY and c != "ingested_at"]
+    if columns is not None:
+        others = [c for c in others if c in columns]
+        rows = rows.select(*DELIVERY_KEY, *others, "ingested_at")
     latest = F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in others])).alias("_v")
     return rows.groupBy(*DELIVERY_KEY).agg(latest).select(
         "order_id",

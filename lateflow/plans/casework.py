@@ -10,7 +10,7 @@ from lateflow.sources.staged import read_case_requests, read_case_updates
 
 
 def _created(spark: SparkSession, data_dir: str):
-    fact = inputs.fact(spark, data_dir)
+    fact = inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS)
     scores = risk.standin_scores(inputs.features(spark, data_dir, fact))
     return cases.create_cases(read_case_requests(spark, data_dir), scores)
 

@@ -19,12 +19,19 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_orders(read_orders(spark, data_dir)).clean
 
 
-def current_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_delivery_updates(read_deliveries(spark, data_dir))
+# Delivery columns behind the outcome KPIs, features and the queue: times (for delay and
+# lateness) and distance. Reports that need reasons, status or durations ask for them.
+OUTCOME_COLUMNS = ("promised_time", "actual_time", "distance_km")
+REASON_COLUMNS = OUTCOME_COLUMNS + ("reasons_if_delayed",)
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_fact(clean_orders(spark, data_dir), current_deliveries(spark, data_dir))
+def current_deliveries(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return merge_delivery_updates(read_deliveries(spark, data_dir), columns=columns)
+
+
+def fact(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The delivery fact; ``columns`` (delivery value columns) narrows what is scanned."""
+    return delivery_fact(clean_orders(spark, data_dir), current_deliveries(spark, data_dir, columns))
 
 
 def basket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +39,7 @@ def basket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str, fact_df: DataFrame | None = None) -> DataFrame:
-    f = fact(spark, data_dir) if fact_df is None else fact_df
+    f = fact(spark, data_dir, OUTCOME_COLUMNS) if fact_df is None else fact_df
     return delay_features(f, basket(spark, data_dir))
 
 

@@ -143,7 +143,7 @@ def case_sync(spark: SparkSession, data_dir: str, store: TableStore | None = Non
     recomputed from the whole update log, so replays and reruns give the same table.
     """
     store = store or job_store(spark, "cases", data_dir)
-    fact = inputs.fact(spark, data_dir)
+    fact = inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS)
     scores = risk.standin_scores(inputs.features(spark, data_dir, fact))
     created = cases.create_cases(read_case_requests(spark, data_dir), scores)
     base = created.clean

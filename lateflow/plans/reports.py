@@ -46,24 +46,32 @@ def delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.fact(spark, data_dir)
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS)
+
+
+def _with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.fact(spark, data_dir, inputs.REASON_COLUMNS)
+
+
 def late_delivery_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.late_delivery_list(inputs.fact(spark, data_dir))
+    return facts.late_delivery_list(_with_reasons(spark, data_dir))
 
 
 def daily_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.daily_ontime(inputs.fact(spark, data_dir))
+    return kpis.daily_ontime(_outcomes(spark, data_dir))
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.store_scorecard(inputs.fact(spark, data_dir))
+    return kpis.store_scorecard(_outcomes(spark, data_dir))
 
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.partner_scorecard(inputs.fact(spark, data_dir))
+    return kpis.partner_scorecard(_outcomes(spark, data_dir))
 
 
 def delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.delay_reasons(inputs.fact(spark, data_dir))
+    return kpis.delay_reasons(_with_reasons(spark, data_dir))
 
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +110,11 @@ def basket_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.store_history(inputs.fact(spark, data_dir))
+    return feat.store_history(_outcomes(spark, data_dir))
 
 
 def partner_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.partner_history(inputs.fact(spark, data_dir))
+    return feat.partner_history(_outcomes(spark, data_dir))
 
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +129,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _queue(spark: SparkSession, data_dir: str, ordered: bool) -> DataFrame:
-    fact = inputs.fact(spark, data_dir)
+    fact = _outcomes(spark, data_dir)
     return risk.risk_queue(inputs.scores(spark, data_dir, fact), fact, ordered=ordered)
 
 
@@ -154,11 +162,11 @@ def queue_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = inputs.fact(spark, data_dir)
+    fact = inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS + ("delivery_time_minutes",))
     return risk.order_drilldown(fact, inputs.scores(spark, data_dir, fact), inputs.case_order_ids(spark, data_dir))
 
 
 def todays_risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = inputs.fact(spark, data_dir)
+    fact = _outcomes(spark, data_dir)
     banded = risk.risk_bands(risk.risk_queue(inputs.scores(spark, data_dir, fact), fact, ordered=False))
     return risk.todays_risk_queue(banded, fact)
