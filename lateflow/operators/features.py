@@ -32,9 +32,11 @@ def basket_features(items: DataFrame) -> DataFrame:
     """Per order: sum of quantity and exact sum of line value over its distinct lines.
 
     Exact repeats count once; NULLs are skipped (all-NULL gives NULL); zero and negative
-    quantities count as they are. Orders absent elsewhere are kept.
+    quantities count as they are. Orders absent elsewhere are kept. Copies of a line agree in
+    every column, so lines are told apart on the columns summed; the scan and the shuffle carry
+    nothing else.
     """
-    lines = items.select("order_id", "line_no", "sku_id", "quantity", "unit_price", "line_value", "added_at")
+    lines = items.select("order_id", "line_no", "quantity", "line_value")
     return (
         lines.distinct()
         .groupBy("order_id")
