@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from lateflow.functions.expressions import md5_uuid, risk_band, round_score, standin_score
 from lateflow.operators import cases as case_ops
 from lateflow.operators.features import first_deliveries
-from lateflow.schemas import CASE_REQUESTS, CASE_UPDATES, DELAY_CASES, DELIVERIES
+from lateflow.schemas import CASE_REQUESTS, CASE_UPDATES, DELAY_CASES
 from lateflow.sources.store import TableStore
 from lateflow.streaming.state import DEFAULT_BUCKETS, DeliveryState, FactState, bucket_of
 
@@ -261,6 +261,3 @@ def case_status_stream(
 
 def progress_folder(store: TableStore, name: str) -> str:
     return os.path.join(store.root, "_progress", name)
-
-
-FEED_SCHEMA = DELIVERIES

@@ -22,7 +22,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lateflow.functions.expressions import clean_reason, delay_minutes, late_flag, partner_key, store_key
 from lateflow.operators import kpis
@@ -200,6 +200,3 @@ class FactState:
         sums = self.store.read(self.sums_name).where(_dates_filter(days))
         daily = kpis.finish_daily(kpis.combine_sums(sums, ["order_date"]))
         self.store.overwrite_partitions(daily, self.daily_name, ["order_date"])
-
-
-DAILY_PARTITION_SCHEMA = StructType([StructField("order_date", DateType())])
