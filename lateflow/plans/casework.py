@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateflow.operators import cases, risk
+from lateflow.operators import cases
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates
 
 
 def _created(spark: SparkSession, data_dir: str):
-    fact = inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS)
-    scores = risk.standin_scores(inputs.features(spark, data_dir, fact))
-    return cases.create_cases(read_case_requests(spark, data_dir), scores)
+    requests = read_case_requests(spark, data_dir)
+    return cases.create_cases(requests, inputs.scores_of(spark, data_dir, requests))
 
 
 def create_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,23 @@ def case_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_case_requests(spark, data_dir).select("order_id")
 
 
+def scores_of(spark: SparkSession, data_dir: str, order_ids: DataFrame) -> DataFrame:
+    """Stand-in scores of the given orders only.
+
+    The stand-in score depends on an order's own first delivery and basket alone, so orders,
+    deliveries and basket lines are narrowed to the requested ids before any aggregation;
+    the work grows with the requested orders, not with the whole history.
+    """
+    from pyspark.sql import functions as F
+
+    ids = order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    orders = clean_orders(spark, data_dir).join(ids, "order_id", "left_semi")
+    feed = read_deliveries(spark, data_dir).join(ids, "order_id", "left_semi")
+    f = delivery_fact(orders, merge_delivery_updates(feed, columns=OUTCOME_COLUMNS))
+    items = read_order_items(spark, data_dir).join(ids, "order_id", "left_semi")
+    return standin_scores(delay_features(f, basket_features(items)))
+
+
 def state_buckets(spark: SparkSession, data_dir: str) -> int:
     """Bucket count for incremental fact state, sized so that the busiest order date's
     partitions stay near the target size (a hot day must not overfill its partitions)."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow import __version__
-from lateflow.operators import cases, explain, facts, kpis, metrics, models, risk, splits, staging
+from lateflow.operators import cases, explain, facts, kpis, metrics, models, splits, staging
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_orders
 from lateflow.sources.store import TableStore, register_views
@@ -143,9 +143,8 @@ def case_sync(spark: SparkSession, data_dir: str, store: TableStore | None = Non
     recomputed from the whole update log, so replays and reruns give the same table.
     """
     store = store or job_store(spark, "cases", data_dir)
-    fact = inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS)
-    scores = risk.standin_scores(inputs.features(spark, data_dir, fact))
-    created = cases.create_cases(read_case_requests(spark, data_dir), scores)
+    requests = read_case_requests(spark, data_dir)
+    created = cases.create_cases(requests, inputs.scores_of(spark, data_dir, requests))
     base = created.clean
     if store.exists("delay_cases"):
         kept = store.read("delay_cases").select(

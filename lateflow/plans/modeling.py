@@ -139,4 +139,9 @@ def global_importance_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explain.order_explanations(top_drivers(spark, data_dir), inputs.case_order_ids(spark, data_dir))
+    """Drivers of the orders named in case requests; Shapley values are computed for those
+    orders only (their features still come from the full history)."""
+    ids = inputs.case_order_ids(spark, data_dir).where(F.col("order_id").isNotNull()).distinct()
+    named = _prepared(spark, data_dir).join(ids, "order_id", "left_semi")
+    drivers = explain.top_drivers(explain.tree_shap(named, explain.pinned_trees()))
+    return explain.order_explanations(drivers, ids)

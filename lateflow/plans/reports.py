@@ -162,8 +162,9 @@ def queue_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    ids = inputs.case_order_ids(spark, data_dir)
     fact = inputs.fact(spark, data_dir, inputs.OUTCOME_COLUMNS + ("delivery_time_minutes",))
-    return risk.order_drilldown(fact, inputs.scores(spark, data_dir, fact), inputs.case_order_ids(spark, data_dir))
+    return risk.order_drilldown(fact, inputs.scores_of(spark, data_dir, ids), ids)
 
 
 def todays_risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
