@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lateflow import schemas
-from lateflow.operators import risk
 from lateflow.plans import inputs
 from lateflow.plans.jobs import job_store
 from lateflow.sources.staged import staged_path
@@ -55,7 +54,8 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_case_status", data_dir)
-    scores = store.replace(risk.standin_scores(inputs.features(spark, data_dir)), "standin_scores")
+    named = inputs.case_order_ids(spark, data_dir)
+    scores = store.replace(inputs.scores_of(spark, data_dir, named), "standin_scores")
     requests = feeds.file_stream(spark, staged_path(data_dir, "case_requests"), schemas.CASE_REQUESTS)
     updates = feeds.file_stream(spark, staged_path(data_dir, "case_updates"), schemas.CASE_UPDATES)
     return feeds.case_status_stream(requests, updates, scores, store, feeds.progress_folder(store, "console"))
