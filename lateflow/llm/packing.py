@@ -8,6 +8,7 @@ piece then finds its sequence from its length and its rank among pieces of that
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -23,13 +24,13 @@ from lateflow.llm.storage import saved
 from lateflow.llm.text import EXACT, gathered, hashes, slices
 
 #: Distinct words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 #: Places of the table that finds them, a power of two well above their number.
-PLACES = 1 << 22
+PLACES = 1 << 21
 
 #: Words looked up at once; with those remembered they always fit into the table.
-BLOCK = 1_000_000
+BLOCK = 500_000
 
 #: Pieces for each bucket in which pieces of one length are numbered.
 BUCKET_ROWS = 100_000
@@ -128,6 +129,7 @@ class WordTokens:
 
 @cache
 def _words_of(tokenizer_file: str) -> WordTokens:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordTokens(tokenizer_file)
 
 

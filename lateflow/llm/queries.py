@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateflow.llm.languages import fit_filters, identify
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
+from lateflow.llm.sharding import reshard
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +27,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     packed = pack_documents(table(spark, data_dir, "documents"), tokenizer, carry={"ids_crc32": F.crc32("ids")})
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def held_out(parts: int, rest: int) -> Column:
+    """Documents that no model of these queries learns from, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == rest, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled documents that aren't held out."""
+    documents = table(spark, data_dir, "documents")
+    filters = fit_filters(documents.where(~held_out(3, 1)).select("text", "lang"))
+    return identify(documents, filters).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents moved from their files' shards to eight shards of equal bytes."""
+    documents = table(spark, data_dir, "documents")
+    present = F.pmod(F.crc32(F.col("_metadata.file_name")), F.lit(8))
+    placed = reshard(documents.select("doc_id", "text", present.alias("present")), F.col("present"), shards=8)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    return placed.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col("shard").cast("int").alias("shard"),
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -21,6 +21,10 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 
+#: All ASCII but letters, for words without digits and punctuation.
+NO_LETTER = np.arange(256) < 128
+NO_LETTER[65:91] = NO_LETTER[97:123] = False
+
 #: A random code for each byte; FOLDED gives A-Z the codes of a-z.
 EXACT = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 FOLDED = EXACT.copy()
@@ -66,10 +70,10 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
         row = end
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each row the number of words before it (plus the total)."""
+def words(data: np.ndarray, bounds: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every run of non-``blank`` bytes, and for each row the number before it (plus the total)."""
     solid = np.zeros(len(data) + 2, bool)
-    np.logical_not(BLANK[data], out=solid[1:-1])
+    np.logical_not(blank[data], out=solid[1:-1])
     opens, closes = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
     inner = bounds[1:-1]
     inner = inner[inner < len(data)]
