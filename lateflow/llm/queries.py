@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lateflow.llm.languages import fit_filters, identify
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
+from lateflow.llm.quality import document_quality, fit_lines
 from lateflow.llm.sharding import reshard
+from lateflow.llm.toxicity import fit_examples, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,19 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; labels of held-out documents are not learnt from."""
+    documents = table(spark, data_dir, "documents")
+    learnt = documents.where(~held_out(5, 0)).select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
+    scores = document_quality(documents, fit_lines(learnt.select("text", "quality")))
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document with its nearest labelled examples; held-out documents are not among them."""
+    documents = table(spark, data_dir, "documents")
+    learnt = documents.where(~held_out(5, 0)).select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
+    scores = toxicity(documents, fit_examples(learnt.select("doc_id", "text", "toxic"), documents))
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
