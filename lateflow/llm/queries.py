@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateflow.llm.decontamination import contaminated
 from lateflow.llm.languages import fit_filters, identify
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
@@ -74,3 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     learnt = documents.where(~held_out(5, 0)).select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
     scores = toxicity(documents, fit_examples(learnt.select("doc_id", "text", "toxic"), documents))
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row for each document and item."""
+    return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
