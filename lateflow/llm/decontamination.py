@@ -1,6 +1,7 @@
 """Finding benchmark items in a corpus by latent semantic retrieval.
 
-Documents become overlapping passages over the benchmark's words. A randomised singular value
+Documents become overlapping passages over the benchmark's words; those with too few of every item's
+rarest words for any match are left out. A randomised singular value
 decomposition of the TF-IDF matrix of passages and items, computed on Spark, gives a latent space in
 which passages are compared with all items; candidates must then share a long enough common
 subsequence of words with the item, and most of the item's answer.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.llm.storage import saved
-from lateflow.llm.text import NO_LETTER, hashes, slices, words
+from lateflow.llm.text import NO_LETTER, gathered, hashes, lowered, slices, words
 
 #: Items searched for at once; what tasks receive is bounded by this, and larger benchmarks take several turns.
 ITEMS = 500
@@ -40,7 +41,7 @@ def _named(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     found = []
     for _, bounds, data in slices(texts):
         starts, ends, first = words(data, bounds, NO_LETTER)
-        names = hashes(data, starts, ends)
+        names = hashes(lowered(data), starts, ends)
         found += [names[a:b] for a, b in zip(first[:-1], first[1:])]
     return found
 
@@ -64,7 +65,7 @@ def _document_share(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             sums[-1] += batch.num_rows
             for _, bounds, data in slices(batch.column(0)):
                 starts, ends, first = words(data, bounds, NO_LETTER)
-                term, hit = _looked_up(hashes(data, starts, ends), vocabulary)
+                term, hit = _looked_up(hashes(lowered(data), starts, ends), vocabulary)
                 row = np.searchsorted(first, hit, "right") - 1
                 sums[:-1] += np.bincount(np.unique(row * len(vocabulary) + term) % len(vocabulary), minlength=len(vocabulary))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["term", "n"])
@@ -88,29 +89,67 @@ def _looked_up(names: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, n
     return term[right], hit[right]
 
 
-def _passages(documents: DataFrame, items: Items, rare: np.ndarray, needed: int, window: int) -> DataFrame:
-    """(doc_id, start, terms): windows of ``2 * window`` words, one every ``window``, that hold ``needed`` rare terms.
+@dataclass
+class Keys:
+    """Each item's rarest terms, of which every match holds some, as lists of (item, term) by term."""
+
+    first: np.ndarray
+    items: np.ndarray
+    needed: np.ndarray
+
+
+def rare_keys(items: Items, share: np.ndarray, subsequence: float, spare: float = 0.2) -> Keys:
+    """So many of each item's rarest terms that a match, whatever it leaves out, holds at least a share ``spare`` of them.
+
+    A match may lack (1 - subsequence) of the item's words. At most ``gone`` different terms fit into
+    those, so of ``gone + n`` terms at least n are always there. No match is lost by asking for them.
+    """
+    pairs, needed = [np.zeros((0, 2), np.int64)], []
+    for k, own in enumerate(items.terms):
+        terms, counts = np.unique(own, return_counts=True)
+        gone = int((np.cumsum(np.sort(counts)) <= len(own) - np.ceil(subsequence * len(own))).sum())
+        keys = terms[np.argsort(share[terms], kind="stable")][: gone + max(2, int(np.ceil(spare * len(own))))]
+        needed.append(len(keys) - gone)
+        pairs.append(np.stack([keys, np.full(len(keys), k)], 1))
+    pairs = np.concatenate(pairs)
+    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+    return Keys(np.searchsorted(pairs[:, 0], np.arange(len(share) + 1)), pairs[:, 1], np.array(needed))
+
+
+def _passages(documents: DataFrame, items: Items, keys: Keys, window: int) -> DataFrame:
+    """(doc_id, start, terms): windows of ``2 * window`` words, one every ``window``, with enough keys of any item.
 
     ``terms`` has the vocabulary's terms in order; other words can't be part of any match.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
+    def possible(term: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """The passages in which some item has as many different keys as it needs."""
+        counts = keys.first[term + 1] - keys.first[term]
+        item = keys.items[gathered(keys.first[term], counts)]
+        found = np.unique(np.stack([np.repeat(passage, counts), item, np.repeat(term, counts)], 1) @ np.array([len(keys.needed) * len(items.vocabulary), len(items.vocabulary), 1]))
+        both, hits = np.unique(found // len(items.vocabulary), return_counts=True)
+        return np.unique(both[hits >= keys.needed[both % len(keys.needed)]] // len(keys.needed))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bounds, data in slices(batch.column(1)):
                 starts, ends, first = words(data, bounds, NO_LETTER)
-                term, hit = _looked_up(hashes(data, starts, ends), items.vocabulary)
+                term, hit = _looked_up(hashes(lowered(data), starts, ends), items.vocabulary)
                 counts = np.maximum(1, -(-np.diff(first) // window) - 1)
-                owner = np.repeat(np.arange(len(counts)), counts)
-                begin = first[owner] + window * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+                before = np.cumsum(counts) - counts
+                key = np.flatnonzero(keys.first[term + 1] > keys.first[term])
+                owner = np.searchsorted(first, hit[key], "right") - 1
+                place = (hit[key] - first[owner]) // window
+                late, early = place < counts[owner], place > 0  # a word lies in the window that it opens and the one before
+                passage = np.concatenate([(before[owner] + place)[late], (before[owner] + place - 1)[early]])
+                kept = possible(np.concatenate([term[key][late], term[key][early]]), passage)
+                owner = np.searchsorted(before, kept, "right") - 1
+                start = (kept - before[owner]) * window
+                begin = first[owner] + start
                 low, high = np.searchsorted(hit, begin), np.searchsorted(hit, np.minimum(begin + 2 * window, first[owner + 1]))
-                found = np.concatenate([[0], np.cumsum(rare[term])])
-                kept = np.flatnonzero((found[high] - found[low] >= needed) & (high > low))
-                lists = [term[a:b].astype(np.int32) for a, b in zip(low[kept], high[kept])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner[kept] + row)), pa.array(begin[kept] - first[owner[kept]]), pa.array([x.tobytes() for x in lists], pa.binary())],
-                    ["doc_id", "start", "terms"],
-                )
+                held = [term[a:b].astype(np.int32).tobytes() for a, b in zip(low, high)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + row)), pa.array(start), pa.array(held, pa.binary())], ["doc_id", "start", "terms"])
 
     return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start long, terms binary")
 
@@ -200,7 +239,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 64, c
     it). A passage of a document holds an item if their cosine in the latent space reaches ``cosine``,
     the longest common subsequence covers ``subsequence`` of the item's words, and ``answer`` of the
     answer's words occur. ``start`` is the word where the best passage begins; ties go to the first.
-    Words are runs of letters, A-Z lower-cased. Items and texts without words are never found. Items of
+    Words are runs of letters, Latin capitals lower-cased. Items and texts without words are never found. Items of
     more than ``window`` words are searched with a window of their own length. Repeated rows of a
     document count once.
     """
@@ -224,10 +263,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 64, c
 def _search(documents: DataFrame, items: Items, window: int, kinds: str, cosine: float, subsequence: float, answer: float) -> DataFrame:
     share = _document_share(documents, items.vocabulary)
     weight = np.log(1 / np.maximum(share, 1e-9)).clip(0.05, 20)
-    rare = share < 0.02
-    # a match covers so many of an item's words that this many rare ones are always among them
-    needed = min(int(np.ceil(subsequence * len(t))) - int((~rare[t]).sum()) for t in items.terms)
-    passages = saved(_passages(documents, items, rare, max(0, needed), window))
+    passages = saved(_passages(documents, items, rare_keys(items, share, subsequence), window))
     space = latent_space(passages, items, weight)
     targets = _times(_weighted(items.terms, weight), len(items.ids), space)
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)

@@ -11,9 +11,11 @@ from lateflow.llm.decontamination import contaminated
 from lateflow.llm.languages import fit_filters, identify
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
+from lateflow.llm.pages import fit_scores, main_text
 from lateflow.llm.quality import document_quality, fit_lines
 from lateflow.llm.sharding import reshard
 from lateflow.llm.toxicity import fit_examples, toxicity
+from lateflow.llm.urls import judge, parse_rule
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row for each document and item."""
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+#: Pages of these hosts and paths are taken or left out whatever links say.
+URL_RULES = [
+    parse_rule("org/", allow=True),
+    parse_rule("example.org/es/", allow=False),
+    parse_rule("example.org/en/1", allow=False),
+    parse_rule("com/fr/", allow=True),
+    parse_rule("com/de/", allow=False),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by rule or else by their host's trust."""
+    return judge(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages")
+    return main_text(pages, fit_scores(pages)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -84,6 +84,13 @@ def words(data: np.ndarray, bounds: np.ndarray, blank: np.ndarray = BLANK) -> tu
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds)
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with the capital letters of Latin-1 in lower case (those of ASCII as well)."""
+    capital = np.zeros(len(data), bool)
+    capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    return data + np.uint8(32) * (capital | (data >= 65) & (data < 91))
+
+
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED) -> np.ndarray:
     """A 64-bit hash of each byte range; equal ranges have equal hashes wherever they lie."""
     up, down = _power(len(data) + 1)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateflow.llm.text import NO_LETTER, hashes, mixed, slices, words
+from lateflow.llm.text import NO_LETTER, hashes, lowered, mixed, slices, words
 
 BLOCK = 64
 
@@ -29,6 +29,7 @@ STEMS = range(4, 10)
 
 def terms_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, name) of every word without digits and punctuation, and of each stem that a longer word begins with."""
+    data = lowered(data)
     starts, ends, first = words(data, bounds, NO_LETTER)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
     rows, opens, closes = [row], [starts], [ends]
