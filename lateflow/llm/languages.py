@@ -8,12 +8,11 @@ expected from false positives are taken off.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.llm.text import NO_LETTER, mixed, slices
@@ -92,28 +91,25 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
     return LanguageFilters(languages, table, false_share)
 
 
-def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """doc_id, lang_pred and score (the winner's share of corrected hits, 0 to 1) of every row.
+def language(text: Column, filters: LanguageFilters) -> Column:
+    """The language of a text as a struct of ``lang`` and ``score`` (the winner's share of corrected hits, 0 to 1).
 
     A null text and one without any letter are `und` with score 0, as is any text of an unfitted model.
     Ties go to the first language in alphabetical order.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, bounds, data in slices(batch.column(1)):
-                hits, total = filters.counts(data, bounds)
-                right = np.maximum(hits - total[:, None] * filters.false_share, 0) / (1 - filters.false_share)
-                best = right.argmax(1)
-                score = right[np.arange(len(best)), best] / np.maximum(right.sum(1), 1e-9)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(best)), pa.array(filters.languages, pa.string()).take(pa.array(best)), pa.array(np.clip(score, 0, 1)), batch.column(2).slice(row, len(best))],
-                    ["doc_id", "lang_pred", "score", "written"],
-                )
-
-    written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("written")
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not filters.languages:
-        return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = documents.select("doc_id", "text", written).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, written boolean")
-    return found.select("doc_id", F.when(F.col("written"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"), F.when(F.col("written"), F.col("score")).otherwise(0.0).alias("score"))
+        return unknown
+
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        winners, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for _, bounds, data in slices(texts):
+            hits, total = filters.counts(data, bounds)
+            right = np.maximum(hits - total[:, None] * filters.false_share, 0) / (1 - filters.false_share)
+            winners.append(right.argmax(1))
+            scores.append(np.clip(right.max(1) / np.maximum(right.sum(1), 1e-9), 0, 1))
+        found = pa.array(filters.languages, pa.string()).take(pa.array(np.concatenate(winners)))
+        return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores))], ["lang", "score"])
+
+    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)

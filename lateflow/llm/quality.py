@@ -7,12 +7,11 @@ make the quality of the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.llm.text import NO_LETTER, hashes, slices, words
@@ -156,14 +155,11 @@ def fit_lines(labelled: DataFrame, sample: int = 4000, rounds: int = 150) -> Lin
     return LineModel(emission, transition, float(weights[0]), float(weights[1]))
 
 
-def document_quality(documents: DataFrame, model: LineModel) -> DataFrame:
-    """doc_id and score (0 to 1, higher is better) of every row; a null text counts as one empty line."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
+def quality(text: Column, model: LineModel) -> Column:
+    """Quality of a text, from 0 to 1; a null text counts as one empty line."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, bounds, data in slices(batch.column(1)):
-                found = pa.array(model.qualities(data, bounds))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), found], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.qualities(data, bounds) for _, bounds, data in slices(texts))]))
 
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return score(text)

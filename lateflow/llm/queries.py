@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow.llm.decontamination import contaminated
-from lateflow.llm.languages import fit_filters, identify
+from lateflow.llm.languages import fit_filters, language
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
 from lateflow.llm.pages import fit_scores, main_text
-from lateflow.llm.quality import document_quality, fit_lines
+from lateflow.llm.quality import fit_lines, quality
 from lateflow.llm.sharding import reshard
 from lateflow.llm.toxicity import fit_examples, toxicity
 from lateflow.llm.urls import judge, parse_rule
@@ -43,7 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled documents that aren't held out."""
     documents = table(spark, data_dir, "documents")
     filters = fit_filters(documents.where(~held_out(3, 1)).select("text", "lang"))
-    return identify(documents, filters).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+    found = documents.select("doc_id", held_out(3, 1).alias("held_out"), language(F.col("text"), filters).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; labels of held-out documents are not learnt from."""
     documents = table(spark, data_dir, "documents")
     learnt = documents.where(~held_out(5, 0)).select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
-    scores = document_quality(documents, fit_lines(learnt.select("text", "quality")))
-    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    model = fit_lines(learnt.select("text", "quality"))
+    scores = documents.select("doc_id", held_out(5, 0).alias("held_out"), quality(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
