@@ -24,7 +24,7 @@ from lateflow.llm.storage import saved
 from lateflow.llm.text import EXACT, gathered, hashes, slices
 
 #: Distinct words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: Places of the table that finds them, a power of two well above their number.
 PLACES = 1 << 21
