@@ -1,9 +1,10 @@
 """Near-duplicate documents: MinHash candidates, sequential Bayesian pruning, exact confirmation.
 
 Documents with equal shingle sets are first merged. Signatures of the rest are banded; within each
-bucket every member is compared with the bucket's smallest one, which settles groups of copies of any
-size with one comparison a member. What is still unlinked is then compared across the remaining
-groups, in blocks of signatures, so that no pair of a bucket goes unexamined. Each comparison reads
+bucket every member is compared with the bucket's smallest one, which settles most groups of copies,
+whatever their size, with one comparison a member. Members still apart are compared with another
+one, a different one in each of their buckets. What then remains is compared across the groups of each
+bucket, in blocks of signatures, so that no pair of a bucket goes unexamined. Each comparison reads
 the signatures batch by batch and stops once the posterior probability of reaching the threshold
 falls below the chosen miss probability; survivors are confirmed on their full shingle sets.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lateflow.llm.components import components
 from lateflow.llm.storage import saved
-from lateflow.llm.text import FOLDED, hashes, mixed, shingles, slices, words
+from lateflow.llm.text import FOLDED, gathered, hashes, mixed, shingles, slices, words
 
 #: Signature values a document has, and how many are compared before each decision.
 SIGNATURE, BATCH = 128, 32
@@ -129,32 +130,44 @@ def _compared(pairs: DataFrame, distinct: DataFrame, bounds: list[int]) -> DataF
     return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
-def _across(members: DataFrame, bounds: list[int]) -> DataFrame:
-    """Surviving pairs between different groups of each bucket: (bucket, id, group, signature) in blocks."""
+def _across(members: DataFrame, bounds: list[int], percent: int) -> DataFrame:
+    """Links (a, b) between different components of each bucket: (bucket, id, component, signature, shingles).
+
+    Members meet in blocks, and a task returns only the pairs whose full sets are similar enough.
+    """
     blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     put = members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id", "bucket"), "blocks"))
     meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least("block", k).alias("low"), F.greatest("block", k).alias("high")))
-    spread = put.select("bucket", "id", "component", "signature", "block", F.explode(meets).alias("cell"))
+    spread = put.withColumn("cell", F.explode(meets)).select("bucket", "cell.low", "cell.high", "block", "id", "component", "signature", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
         low, high, block = table["low"][0].as_py(), table["high"][0].as_py(), table["block"].to_numpy()
         ids, groups, signs = table["id"].to_numpy(), table["component"].to_numpy(), _matrix(table["signature"])
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        first = np.cumsum(sizes) - sizes
+        names, term = np.unique(np.concatenate(sets), return_inverse=True)
+        own = np.zeros(len(names), np.int64)
         right = np.flatnonzero(block == high)
         found = [np.zeros((0, 2), np.int64)]
         for i in np.flatnonzero(block == low):
             others = right[(groups[right] != groups[i]) & ((low != high) | (ids[right] > ids[i]))]
+            others = others[surviving(np.broadcast_to(signs[i], (len(others), SIGNATURE)), signs[others], bounds)]
             if len(others):
-                alive = others[surviving(np.broadcast_to(signs[i], (len(others), SIGNATURE)), signs[others], bounds)]
-                found.append(np.stack([np.full(len(alive), ids[i]), ids[alive]], 1))
+                mine = term[first[i] : first[i] + sizes[i]]
+                own[mine] = 1
+                both = np.add.reduceat(own[term[gathered(first[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others])
+                own[mine] = 0
+                near = others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
+                found.append(np.stack([np.full(len(near), ids[i]), ids[near]], 1))
         pairs = np.concatenate(found)
         return pa.table({"a": pairs.max(1, initial=-(2**63)), "b": pairs.min(1, initial=2**63 - 1)})
 
-    flat = spread.select("bucket", "cell.low", "cell.high", "block", "id", "component", "signature")
-    return flat.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return spread.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
+def _full_sets(documents: DataFrame, named: DataFrame, size: int) -> DataFrame:
+    """(id, shingles) of the documents named by ``named`` (doc_id); shingles are sorted 64-bit hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +175,14 @@ def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
                 starts, ends, first = words(data, bounds)
                 every, at = shingles(hashes(data, starts, ends, FOLDED), first, size)
                 held = [np.unique(every[a:b]).tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(held)), pa.array(held, pa.large_binary()).cast(pa.binary())], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(held)), pa.array(held, pa.binary())], ["id", "shingles"])
+
+    texts = documents.select("doc_id", "text").join(named.distinct(), "doc_id").dropDuplicates(["doc_id"])
+    return saved(texts.mapInArrow(sets, "id long, shingles binary"))
+
+
+def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,13 +194,18 @@ def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
                     kept.append(i)
             yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(kept, pa.int64())) for k in (0, 1)], ["a", "b"])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(named, "doc_id").dropDuplicates(["doc_id"])
-    found = saved(texts.mapInArrow(sets, "id long, shingles binary"))
+    found = _full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
     return both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
 
 
+def _unsettled(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(bucket, id, component) of the buckets that still hold several components."""
+    members = shared.select("bucket", "id").join(grouped, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    return saved(members.join(several, "bucket"))
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-4) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -202,10 +227,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, miss
     links = saved(confirmed(_compared(pairs, distinct, bounds), documents, size, percent))
     grouped = components(links)
 
-    members = shared.join(grouped.withColumnRenamed("component", "group"), "id", "left").select("bucket", "id", "b", F.coalesce("group", "id").alias("component"))
-    several = members.where("id <> b").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    rest = members.where("id <> b").join(several, "bucket").join(distinct.select("id", "signature"), "id")
-    more = confirmed(_across(rest.select("bucket", "id", "component", "signature"), bounds), documents, size, percent)
+    members = _unsettled(shared, grouped)
+    other = members.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket")).alias("one"))
+    pairs = members.join(other, "bucket").where("component <> one.component")
+    pairs = pairs.select(F.greatest("id", "one.id").alias("a"), F.least("id", "one.id").alias("b")).distinct()
+    links = saved(links.unionByName(confirmed(_compared(pairs, distinct, bounds), documents, size, percent)))
+    grouped = components(links)
+
+    rest = _unsettled(shared, grouped)
+    sets = _full_sets(documents, rest.select(F.col("id").alias("doc_id")), size)
+    more = saved(_across(rest.join(distinct.select("id", "signature"), "id").join(sets, "id"), bounds, percent))
     grouped = components(links.unionByName(more))
 
     of_set = distinct.join(grouped, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
