@@ -110,13 +110,15 @@ class RegionScores:
         return region
 
     def text_of(self, page: str) -> str:
-        pieces = list(pieces_of(page))
-        first, last = self.best_region(pieces)
-        while first < last and first and pieces[first - 1].part == pieces[first].part:  # short blocks at either end
+        every = list(pieces_of(page))
+        first, last = self.best_region(every)
+        held, pieces = sum(not p.ruled_out for p in every[:first]), [p for p in every if not p.ruled_out]
+        first, last = held, held + sum(not p.ruled_out for p in every[first:last])
+        while 0 < first < last and pieces[first - 1].part == pieces[first].part:  # short blocks at either end
             first -= 1
         while first < last < len(pieces) and pieces[last].part == pieces[last - 1].part:
             last += 1
-        joined = "".join((" " if p.new_block else "") + html.unescape(p.text) if not p.ruled_out else " " for p in pieces[first:last])
+        joined = "".join((" " if p.new_block else "") + html.unescape(p.text) for p in pieces[first:last])
         return " ".join(joined.split())
 
 

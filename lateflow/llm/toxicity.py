@@ -128,6 +128,8 @@ def fit_examples(labelled: DataFrame, documents: DataFrame, sample: int = 8000,
     """
     taken = labelled.where("text is not null and toxic is not null and doc_id is not null").orderBy(F.xxhash64("text"), "doc_id").limit(sample).select("doc_id", "text", "toxic").toArrow()
     toxic = taken["toxic"].to_numpy().astype(float)
+    if not len(toxic):
+        return None
     owner, names, row = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     for _, bounds, data in slices(taken["text"]):
         of, found = terms_of(data, bounds)
