@@ -73,7 +73,7 @@ def classification_report(predicted: DataFrame, label: str = "label", prediction
     y, p = F.col(label), F.col(prediction)
 
     def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)
 
     counts = predicted.agg(
         n((y == 1) & (p == 1)).alias("tp"),

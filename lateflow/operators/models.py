@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,7 +81,8 @@ class LogisticModel:
         return z
 
     def probability(self, features: str = "features") -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
+        return F.when(F.isnan(p), p).otherwise(F.greatest(F.least(p, F.lit(1 - 2.0**-53)), F.lit(sys.float_info.min)))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         rows = [(name, float(w)) for name, w in zip(FEATURES, self.weights)] + [("intercept", float(self.intercept))]
@@ -131,6 +133,8 @@ def _newton_logistic(data: DataFrame, k: int, c: float, max_iter: int, tol: floa
         beta, objective, grad, hess = candidate, new_objective, new_grad, new_hess
         if np.max(np.abs(scale * step)) <= tol * (1.0 + np.max(np.abs(beta))):
             break
+    else:
+        raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
     return beta
 
 
@@ -159,7 +163,7 @@ def _fit_logistic(labelled: DataFrame, c: float, max_iter: int, tol: float, solv
         data = labelled.select(std.columns().alias("z"), F.col("label").cast("double").alias("label"))
         if data.isEmpty():
             raise ValueError("no labelled training rows")
-        beta = _newton_logistic(data, k, c, min(max_iter, 100), 1e-10)
+        beta = _newton_logistic(data, k, c, max_iter, 1e-10)
         return LogisticModel(std, tuple(float(b) for b in beta[:k]), float(beta[k]))
     n = labelled.count()
     if n == 0:
@@ -203,39 +207,27 @@ class BoostedParams:
     subsample: float = 0.9
     colsample: float = 0.9
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 256
+    partitions: int = 16
 
 
 def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("_fv", array_to_vector(F.col("features")))
 
 
-# Bytes of one cached training row (dense 7-vector and label) and the target cached partition.
-TRAINING_ROW_BYTES = 100
-TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def _sized_for_training(data: DataFrame) -> DataFrame:
-    """Fewer, fuller partitions for iterative training: every boosting level is a job over all
-    partitions, so tiny partitions cost scheduling overhead hundreds of times. The target keeps
-    one partition per core at least and about 128 MB of cached rows per partition beyond that;
-    partitions are only ever merged (no shuffle)."""
-    rows = data.count()
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    target = max(cores, -(-rows * TRAINING_ROW_BYTES // TRAINING_PARTITION_BYTES))
-    return data.coalesce(target) if data.rdd.getNumPartitions() > target else data
-
-
 def train_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> GBTClassificationModel:
     """Gradient-boosted trees on log loss over the zero-filled features; no early stopping.
 
     MLlib samples features per node (``featureSubsetStrategy``) and rows per tree without
-    replacement; scores are ``sigmoid(2·margin)``.
+    replacement; scores are ``sigmoid(2·margin)``. Which rows a tree samples depends on where they lie,
+    so rows are dealt by order_id into ``params.partitions`` sorted partitions: the same rows and
+    parameters give the same model on any cluster. Raise it with the data, to about a million rows each.
     """
     data = _vectors(train.where(F.col("label").isNotNull())).select(
+        "order_id",
         "_fv", F.col("label").cast("double").alias("label")
     )
-    data = _sized_for_training(data).persist()
+    data = data.repartition(params.partitions, "order_id").sortWithinPartitions("order_id").drop("order_id").persist()
     gbt = GBTClassifier(
         featuresCol="_fv",
         labelCol="label",

@@ -101,7 +101,7 @@ def merge_delivery_updates(
 
 def orphan_deliveries(current_deliveries: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Current deliveries whose order_id matches no staged order (exact, case-sensitive)."""
-    known = raw_orders.select("order_id").where(F.col("order_id").isNotNull())
+    known = raw_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     return current_deliveries.join(known, "order_id", "left_anti").select(
         "order_id", "promised_time", "ingested_at", "delivery_status"
     )

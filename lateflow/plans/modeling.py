@@ -7,6 +7,8 @@ reproducible.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lateflow.operators import explain, metrics, models, splits
 from lateflow.operators.features import labelled
 from lateflow.plans import inputs
 from lateflow.session import tables_root
+from lateflow.sources.store import TableStore
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +90,25 @@ def fit_boosted(spark: SparkSession, data_dir: str, params: models.BoostedParams
     return split, model
 
 
+def _model_path(spark: SparkSession, data_dir: str, params: models.BoostedParams) -> str:
+    """The folder of the model for this input and these parameters."""
+    key = hashlib.md5(f"{data_dir.rstrip('/')} {params}".encode()).hexdigest()[:10]
+    return models.model_folder(tables_root(spark), f"boosted-{key}")
+
+
+def _saved_boosted(spark: SparkSession, data_dir: str, params: models.BoostedParams) -> str:
+    """The folder of the saved model, fitted first where there is none yet."""
+    path = _model_path(spark, data_dir, params)
+    if not TableStore(spark, path).exists("metadata"):
+        models.save_model(fit_boosted(spark, data_dir, params)[1], path)
+    return path
+
+
 def train_boosted(
     spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
 ) -> DataFrame:
     split, model = fit_boosted(spark, data_dir, params)
-    models.save_model(model, models.model_folder(tables_root(spark), "boosted"))
+    models.save_model(model, _model_path(spark, data_dir, params))
     test = split.where(F.col("split") == "test")
     return models.boosted_probability(model, test).select("order_id", "label", "score")
 
@@ -99,8 +116,7 @@ def train_boosted(
 def explain_trained_model(
     spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
 ) -> DataFrame:
-    _, model = fit_boosted(spark, data_dir, params)
-    path = models.save_model(model, models.model_folder(tables_root(spark), "boosted"))
+    path = _saved_boosted(spark, data_dir, params)
     trees = explain.trees_from_saved_gbt(spark, path)
     return explain.tree_shap(_prepared(spark, data_dir), trees)
 
@@ -111,7 +127,7 @@ def model_roundtrip(
     """Score every order before saving and after reloading the saved model folder in a new
     session (sharing the cluster), as a separate scoring job would."""
     _, model = fit_boosted(spark, data_dir, params)
-    path = models.save_model(model, models.model_folder(tables_root(spark), "boosted_roundtrip"))
+    path = models.save_model(model, _model_path(spark, data_dir, params))
     loaded = models.load_model(path, spark.newSession())
     prepared = _prepared(spark, data_dir).select("order_id", "features")
     saved = models.boosted_probability(model, prepared, "score_saved")

@@ -13,8 +13,12 @@ from lateflow.sources.staged import staged_path
 from lateflow.streaming import feeds
 
 
+#: Files of the feed that one micro-batch reads at most, so that a backlog comes in bounded steps.
+FILES_PER_BATCH = 100
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.file_stream(spark, staged_path(data_dir, "stg_deliveries"), schemas.DELIVERIES)
+    return feeds.file_stream(spark, staged_path(data_dir, "stg_deliveries"), schemas.DELIVERIES, FILES_PER_BATCH)
 
 
 def stream_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:

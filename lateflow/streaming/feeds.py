@@ -150,7 +150,7 @@ class AlertState:
                 .withColumn("event", F.lit("withdrawn"))
             )
             events = raised.unionByName(withdrawn).drop("bucket").withColumn("batch_id", F.lit(batch_id))
-            self.store.overwrite_partitions(events, self.events, ["batch_id"])
+            self.store.overwrite_partitions(events, self.events, ["batch_id"], spread_by=["order_id"])
         self.store.overwrite_partitions(after, self.name, ["bucket"])
 
     def _published(self, batch_id: int) -> bool:
@@ -176,7 +176,7 @@ class CaseState:
     """Request and update logs, and the current cases folded from them, bucketed by case id."""
 
     def __init__(self, store: TableStore, scores: DataFrame, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.buckets = store, buckets
+        self.store, self.buckets = store, store.setting("case_buckets", buckets)
         self.scores = scores.select("order_id", "delay_risk_score")
 
     def current(self) -> DataFrame:

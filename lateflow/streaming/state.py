@@ -37,10 +37,10 @@ DEFAULT_BUCKETS = 8
 ROWS_PER_PARTITION = 1_000_000
 
 
-def buckets_for(rows: int, days: int, rows_per_partition: int = ROWS_PER_PARTITION, cap: int = 4096) -> int:
+def buckets_for(rows: int, days: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
     """Bucket count that keeps a (date, bucket) partition near ``rows_per_partition`` rows."""
     per_day = rows / max(1, days)
-    return int(min(cap, max(1, -(-per_day // rows_per_partition))))
+    return int(max(1, -(-per_day // rows_per_partition)))
 
 
 def bucket_of(order_id: Column | str, buckets: int) -> Column:
@@ -75,7 +75,7 @@ class DeliveryState:
     name = "current_deliveries"
 
     def __init__(self, store: TableStore, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.buckets = store, buckets
+        self.store, self.buckets = store, store.setting("delivery_buckets", buckets)
         self.schema = StructType(DELIVERIES.fields + [StructField("bucket", IntegerType())])
 
     def current(self) -> DataFrame:
@@ -104,22 +104,34 @@ class FactState:
     daily_name = "kpi_daily_ontime"
 
     def __init__(self, store: TableStore, orders: DataFrame, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.buckets = store, buckets
+        self.store, self.buckets = store, store.setting("fact_buckets", buckets)
         self.orders = orders.select("order_id", "customer_id", "order_date")
+        fact = self._fact_rows(store.spark.createDataFrame([], DELIVERIES))
+        sums = kpis.daily_sums(fact, ("bucket",))
+        self.schemas = {
+            self.fact_name: fact.schema,
+            self.sums_name: sums.schema,
+            self.reasons_name: self._reason_counts(fact).schema,
+            self.daily_name: kpis.finish_daily(kpis.combine_sums(sums, ["order_date"])).schema,
+        }
+
+    def _read(self, name: str) -> DataFrame:
+        """A stored table with its declared types; a partition column may hold nothing but NULL."""
+        return self.store.read(name, self.schemas[name])
 
     # Reading --------------------------------------------------------------------------------
 
     def fact(self) -> DataFrame:
         """The current fact, with the columns of ``delivery_fact``."""
-        return self.store.read(self.fact_name).select(*FACT_COLUMNS)
+        return self._read(self.fact_name).select(*FACT_COLUMNS)
 
     def daily(self) -> DataFrame:
         cols = ["order_date", "deliveries", "late_deliveries", "on_time_rate", "avg_delay_minutes"]
-        return self.store.read(self.daily_name).select(*cols)
+        return self._read(self.daily_name).select(*cols)
 
     def reasons(self) -> DataFrame:
         """Late deliveries per cleaned reason over the whole current fact."""
-        counts = self.store.read(self.reasons_name).where(F.col("reason").isNotNull())
+        counts = self._read(self.reasons_name).where(F.col("reason").isNotNull())
         return counts.groupBy("reason").agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
 
     # Writing --------------------------------------------------------------------------------
@@ -161,7 +173,7 @@ class FactState:
         cond = _partition_filter(touched)
         rows = new_rows
         if self.store.exists(self.fact_name):
-            rows = rows.unionByName(self.store.read(self.fact_name).where(cond).select(*new_rows.columns))
+            rows = rows.unionByName(self._read(self.fact_name).where(cond).select(*new_rows.columns))
         merged = self.store.overwrite_partitions(self._latest(rows), self.fact_name, ["order_date", "bucket"])
         part = merged.where(cond)
         self.store.overwrite_partitions(kpis.daily_sums(part, ("bucket",)), self.sums_name, ["order_date", "bucket"])
@@ -172,7 +184,7 @@ class FactState:
 
     def partitions(self, touched: list) -> DataFrame:
         """The stored fact rows of the given (order_date, bucket) partitions."""
-        return self.store.read(self.fact_name).where(_partition_filter(touched))
+        return self._read(self.fact_name).where(_partition_filter(touched))
 
     @staticmethod
     def _reason_counts(part: DataFrame) -> DataFrame:
@@ -197,6 +209,6 @@ class FactState:
         self.store.replace(kpis.finish_daily(kpis.combine_sums(sums, ["order_date"])), self.daily_name, ["order_date"])
 
     def _refresh_daily(self, days: list) -> None:
-        sums = self.store.read(self.sums_name).where(_dates_filter(days))
+        sums = self._read(self.sums_name).where(_dates_filter(days))
         daily = kpis.finish_daily(kpis.combine_sums(sums, ["order_date"]))
         self.store.overwrite_partitions(daily, self.daily_name, ["order_date"])

@@ -187,3 +187,12 @@ def test_driver_impact_order(spark):
     )
     got = [(r.feature, r.abs_impact) for r in explain.driver_impact(rows).collect()]
     assert got == [("total_items", 0.7), ("distance_km", 1.5)]
+
+
+def test_boosted_fits_repeat_and_reach_their_accuracy(spark, sf001):
+    params = models.BoostedParams(trees=40, rate=0.2)
+    first = modeling.train_boosted(spark, sf001, params)
+    scores = {r["order_id"]: r["score"] for r in first.collect()}
+    again = {r["order_id"]: r["score"] for r in modeling.train_boosted(spark, sf001, params).repartition(3).collect()}
+    assert scores == again
+    assert metrics.roc_auc(first.select("order_id", "score", "label")).first()["auc"] >= 0.70

@@ -50,3 +50,18 @@ def test_range_predicates_cover_every_value_once():
         assert sum(holds(v, p) for p in preds) == 1
     ts = range_predicates("t", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5), 2, lambda t: repr(str(t)))
     assert ts[0] == "t < '2024-01-03 00:00:00'" and ts[1] == "t >= '2024-01-03 00:00:00'"
+
+
+def test_a_stopped_write_is_finished_when_the_store_opens_again(spark, scratch_dir):
+    """The stop is made up: the table's files are gone, and only the rows stored as pending are left."""
+    store = TableStore(spark, scratch_dir)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, part string")
+    rows.write.parquet(store.path("_pending/1=kept=parts=part="))
+    reopened = TableStore(spark, scratch_dir)
+    assert sorted(r["id"] for r in reopened.read("kept").collect()) == [1, 2]
+    reopened.overwrite_partitions(reopened.read("kept", rows.schema).where("part = 'a'").limit(0).unionByName(rows.where("id = 2")), "kept", ["part"])
+    assert TableStore(spark, scratch_dir).read("kept").count() == 2
+
+
+def test_settings_keep_their_first_value(spark, scratch_dir):
+    assert TableStore(spark, scratch_dir).setting("buckets", 3) == TableStore(spark, scratch_dir).setting("buckets", 9) == 3
