@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.llm.samples import bounded_sample
 from lateflow.llm.text import NO_LETTER, mixed, slices
 
 GRAM = 5
@@ -79,7 +80,7 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
         raise ValueError("a filter table holds 32 languages at most")
     table, false_share = np.zeros(ENTRIES, np.uint32), np.zeros(len(languages))
     for k, language in enumerate(languages):
-        texts = usable.where(F.col("lang") == language).orderBy(F.xxhash64("text"), "text").limit(sample).select("text").toArrow()["text"]
+        texts = bounded_sample(usable.where(F.col("lang") == language).select("text"), sample, "text").toArrow()["text"]
         seen = []
         for _, bounds, data in slices(texts):
             names, at = grams(data, bounds)

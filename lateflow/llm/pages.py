@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.llm.samples import bounded_sample
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 RAW_END = {name: re.compile(rf"</{name}\s*>|\Z", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
 
@@ -128,7 +130,7 @@ def fit_scores(pages: DataFrame, sample: int = 500) -> RegionScores:
     A kind of part scores the log odds of its words lying in the article; a tag costs the log odds that
     the share of tags outside suggests. Without such pages, words score 1 and tags cost 1.
     """
-    marked = pages.where(F.col("html").rlike("(?i)<article[ >]")).orderBy(F.xxhash64("html"), "html").limit(sample).select("html")
+    marked = bounded_sample(pages.where(F.col("html").rlike("(?i)<article[ >]")).select("html"), sample, "html")
     inside, outside, tags = Counter(), Counter(), [1, 1]
     for row in marked.toLocalIterator():
         for piece in pieces_of(row["html"]):

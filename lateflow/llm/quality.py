@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.llm.samples import bounded_sample
 from lateflow.llm.text import NO_LETTER, hashes, slices, words
 
 _BYTE = np.arange(256)
@@ -122,7 +123,7 @@ def fit_lines(labelled: DataFrame, sample: int = 4000, rounds: int = 150) -> Lin
     text counts alike, however many lines it has. A last step fits how the weighted mean of marginals
     maps to the share of good texts. Without texts of both labels every quality is 0.5.
     """
-    taken = labelled.where("text is not null and quality is not null").orderBy(F.xxhash64("text"), "text", "quality").limit(sample).select("text", "quality").toArrow()
+    taken = bounded_sample(labelled.where("text is not null and quality is not null").select("text", "quality"), sample, "text", "quality").toArrow()
     label = taken["quality"].to_numpy().astype(float)
     if not 0 < label.sum() < len(label):
         return LineModel(np.zeros(4 * MEASURES + 1), np.zeros((2, 2)))

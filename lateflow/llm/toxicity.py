@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.llm.samples import bounded_sample
 from lateflow.llm.text import NO_LETTER, hashes, lowered, mixed, slices, words
 
 BLOCK = 64
@@ -126,7 +127,8 @@ def fit_examples(labelled: DataFrame, documents: DataFrame, sample: int = 8000,
     likelihood ratio worth ``least_lift`` standard deviations. Document counts cover all of
     ``documents``. Returns None when no labelled row has a text or no term qualifies.
     """
-    taken = labelled.where("text is not null and toxic is not null and doc_id is not null").orderBy(F.xxhash64("text"), "doc_id").limit(sample).select("doc_id", "text", "toxic").toArrow()
+    usable = labelled.where("text is not null and toxic is not null and doc_id is not null")
+    taken = bounded_sample(usable.select("doc_id", "text", "toxic"), sample, "text", "doc_id").toArrow()
     toxic = taken["toxic"].to_numpy().astype(float)
     if not len(toxic):
         return None
