@@ -1,7 +1,7 @@
 """Hold-out evaluation: ROC AUC (exact and binned), hard predictions, classification report.
 
 Every metric is a distributed aggregation that ends in a one-row (or five-row) DataFrame; only
-the exact AUC needs global ranks, which ``global_positions`` provides without a single-task sort.
+the exact AUC needs ranks, which ``total_before`` sums up over distinct scores without a single-task sort.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lateflow.operators.ranking import global_positions
+from lateflow.operators.ranking import total_before
 
 
 def predict_late(scored: DataFrame, score: str = "score", threshold: float = 0.5) -> DataFrame:
@@ -17,20 +17,18 @@ def predict_late(scored: DataFrame, score: str = "score", threshold: float = 0.5
     return scored.withColumn("prediction", (F.col(score) > F.lit(threshold)).cast("int"))
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", key: str = "order_id") -> DataFrame:
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact ROC AUC = Mann–Whitney U / (late · on-time), ties counting one half.
 
-    Rows get global positions in (score, key) order; per distinct score the midrank is
-    ``first position + (count + 1) / 2``, and the late rows' rank sum gives U. One row with
-    ``auc`` (NULL if a class is empty), ``test_rows`` and ``late_rows``.
+    Rows are counted per distinct score first. The midrank of a score is ``rows below it +
+    (its count + 1) / 2``, and the late rows' rank sum gives U. One row with ``auc`` (NULL if a
+    class is empty), ``test_rows`` and ``late_rows``.
     """
-    rows = scored.select(F.col(key).alias("_k"), F.col(score).alias("_s"), F.col(label).alias("_y"))
-    placed = global_positions(rows, ["_s", "_k"], "_pos")
-    per_score = placed.groupBy("_s").agg(
-        F.min("_pos").alias("_below"),
+    counts = scored.groupBy(F.col(score).alias("_s")).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).alias("_late"),
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_late"),
     )
+    per_score = total_before(counts, "_s", "_n", "_below")
     midrank = F.col("_below") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     totals = per_score.agg(
         F.sum(F.col("_late") * midrank).alias("_rank_sum"),

@@ -50,3 +50,19 @@ def global_positions(
     return numbered.join(F.broadcast(offsets), "_pid").select(
         *cols, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))).alias(position)
     )
+
+
+def total_before(df: DataFrame, order: str, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over all rows that come before a row in the order of ``order``.
+
+    ``order`` must be unique in ``df``. As above, only one sum per partition is broadcast.
+    """
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = cut_lineage(df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_pid").agg(F.sum(value).alias("_n"))
+    offsets = sums.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_off") + F.coalesce(F.sum(value).over(inside), F.lit(0))).alias(total)
+    )

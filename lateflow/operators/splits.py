@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lateflow.operators.features import labelled
 from lateflow.operators.ranking import global_positions
 
 _HASH_BITS = 53
+# Leading hash bits by which rows are counted before the exact cut is looked for.
+_RANGE_BITS = 12
 
 
 def seeded_uniform(key: str, seed: int) -> F.Column:
@@ -23,17 +25,35 @@ def time_split(prepared: DataFrame, train: float = 0.8) -> DataFrame:
     """Chronological split of the labelled rows: the first ``floor(train·n)`` are 'train'.
 
     Rows sort by order_date (NULL dates last), then order_id; the cut may fall inside a day.
-    Returns the labelled rows with a ``split`` column added.
+    Returns the labelled rows with a ``split`` column added. Rows are counted per day, and only the
+    order ids of the day that holds the cut are ranked.
     """
-    rows = labelled(prepared).persist()
+    rows = labelled(prepared)
+    keys = rows.select("order_date", "order_id").persist()
     try:
-        n = rows.count()
+        days = keys.groupBy("order_date").count().orderBy(F.asc_nulls_last("order_date")).collect()  # one row a day
         share = Fraction(train).limit_denominator(10**6)
-        cut = (n * share.numerator) // share.denominator
-        placed = global_positions(rows, [F.asc_nulls_last("order_date"), F.asc("order_id")], "_pos")
+        left = (sum(d["count"] for d in days) * share.numerator) // share.denominator
+        in_train = F.lit(False)
+        for day in days:
+            if not left:
+                break
+            if day["count"] > left:
+                on_day = F.col("order_date").eqNullSafe(F.lit(day["order_date"]))
+                last = _row_at(keys.where(on_day).select("order_id"), left - 1)
+                in_train = in_train | (on_day & (F.col("order_id") <= last["order_id"]))
+                break
+            left -= day["count"]
+            before = F.lit(True) if day["order_date"] is None else F.col("order_date") <= F.lit(day["order_date"])
+            in_train = F.coalesce(before, F.lit(False))
     finally:
-        rows.unpersist()
-    return placed.withColumn("split", F.when(F.col("_pos") < cut, "train").otherwise("test")).drop("_pos")
+        keys.unpersist()
+    return rows.withColumn("split", F.when(in_train, "train").otherwise("test"))
+
+
+def _row_at(rows: DataFrame, position: int) -> Row:
+    """The row at a 0-based position when ``rows`` are sorted by all their columns."""
+    return global_positions(rows, rows.columns, "_pos").where(F.col("_pos") == position).first()
 
 
 def stratified_quota(class_counts: dict[int, int], test: float) -> dict[int, int]:
@@ -60,31 +80,30 @@ def stratified_split(prepared: DataFrame, test: float = 0.25, seed: int = 42) ->
     """Seeded split of the labelled rows keeping the class shares; exactly ``ceil(test·n)`` test rows.
 
     Within each class the rows with the smallest seeded hash of order_id are 'test', so the
-    result depends only on the seed and the data. Returns the labelled rows with ``split``.
+    result depends only on the seed and the data. Returns the labelled rows with ``split``. Rows are
+    counted per class and range of hashes, and only those of the range that holds the cut are ranked.
     """
-    rows = labelled(prepared).persist()
+    rows = labelled(prepared)
+    hashed = F.xxhash64(F.lit(seed), F.col("order_id"))
+    keys = rows.select("label", hashed.alias("_h"), "order_id").persist()
     try:
-        return _stratified(rows, test, seed)
+        part = F.shiftright("_h", 64 - _RANGE_BITS)
+        ranges = keys.groupBy("label", part.alias("part")).count().orderBy("label", "part").collect()  # 2**_RANGE_BITS a class
+        counts: dict[int, int] = {}
+        for r in ranges:
+            counts[r["label"]] = counts.get(r["label"], 0) + r["count"]
+        is_test = F.lit(False)
+        for label, left in stratified_quota(counts, test).items():
+            for r in (r for r in ranges if r["label"] == label):
+                if 0 < left <= r["count"]:
+                    inside = keys.where((F.col("label") == label) & (part == r["part"]))
+                    last = _row_at(inside.select("_h", "order_id"), left - 1)
+                    below = (hashed < last["_h"]) | ((hashed == last["_h"]) & (F.col("order_id") <= last["order_id"]))
+                    is_test = is_test | ((F.col("label") == label) & below)
+                left -= r["count"]
     finally:
-        rows.unpersist()
-
-
-def _stratified(rows: DataFrame, test: float, seed: int) -> DataFrame:
-    counts = {int(r["label"]): int(r["n"]) for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = stratified_quota(counts, test)
-    start, offsets = 0, {}
-    for c in sorted(counts):
-        offsets[c] = start
-        start += counts[c]
-    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("order_id")))
-    placed = global_positions(hashed, ["label", "_h", "order_id"], "_pos")
-    first = F.lit(None).cast("bigint")
-    limit = F.lit(None).cast("bigint")
-    for c in sorted(counts):
-        first = F.when(F.col("label") == c, F.lit(offsets[c])).otherwise(first)
-        limit = F.when(F.col("label") == c, F.lit(quota[c])).otherwise(limit)
-    is_test = (F.col("_pos") - first) < limit
-    return placed.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_h", "_pos")
+        keys.unpersist()
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def approx_stratified_split(prepared: DataFrame, test: float = 0.25, seed: int = 42) -> DataFrame:
