@@ -96,6 +96,7 @@ def first_deliveries(fact: DataFrame) -> DataFrame:
     ).alias("_d")
     return fact.groupBy("order_id").agg(first).select(
         "order_id",
+        F.col("_d.promised_time").alias("promised_time"),
         F.col("_d.order_date").alias("order_date"),
         F.col("_d.store_id").alias("store_id"),
         F.col("_d.delivery_partner_id").alias("delivery_partner_id"),

@@ -20,6 +20,7 @@ from lateflow.functions.expressions import (
     round_ratio,
 )
 from lateflow.operators.facts import late_deliveries
+from lateflow.session import cut_lineage
 
 _WIDE = DecimalType(38, 0)
 
@@ -92,6 +93,48 @@ def store_scorecard(fact: DataFrame, rate_digits: int = 4) -> DataFrame:
     )
 
 
+def intervention_outcomes(orders: DataFrame, banded: DataFrame, created: DataFrame) -> DataFrame:
+    """Late rate per risk band and timing of the first case: do the bands hold, and do cases help?
+
+    ``orders`` are first deliveries, ``banded`` gives each order's risk band, ``created`` the cases.
+    An order's intervention is 'none' without a case, 'unknown' without a promised time, 'in time'
+    if its first case was created before that time, else 'too late'.
+    """
+    first_case = created.groupBy("order_id").agg(F.count("*").alias("cases"), F.min("created_at").alias("created_at"))
+    timing = (
+        F.when(F.col("cases").isNull(), "none")
+        .when(F.col("promised_time").isNull(), "unknown")
+        .when(F.col("created_at") < F.col("promised_time"), "in time")
+        .otherwise("too late")
+    )
+    rows = orders.join(banded.select("order_id", "risk_band"), "order_id").join(first_case, "order_id", "left")
+    sums = rows.groupBy("risk_band", timing.alias("intervention")).agg(
+        F.count("*").alias("orders"),
+        F.count("is_late").alias("known_outcomes"),
+        F.sum(F.coalesce("is_late", F.lit(0))).cast("bigint").alias("late_sum"),
+    )
+    return sums.select("risk_band", "intervention", "orders", "known_outcomes", _late_rate().alias("late_rate"))
+
+
+def sla_breach_forecast(fact: DataFrame, days: int = 28) -> DataFrame:
+    """Late deliveries per store and date, each forecast from earlier dates only, and the coming day's forecast.
+
+    The forecast is the (lower) median of the store's counts on its last ``days`` dates with
+    deliveries, NULL on its first one. The coming day follows the last date of all stores; its own
+    count is NULL. Deliveries without a date are left out.
+    """
+    late = F.count_if(F.col("is_late") == 1).alias("late_deliveries")
+    past = cut_lineage(fact.where(F.col("order_date").isNotNull()).groupBy("store_id", "order_date").agg(late))
+    last = past.agg(F.max("order_date")).first()[0]
+    coming = past.select("store_id").distinct().select(
+        "store_id", F.date_add(F.lit(last).cast("date"), 1).alias("order_date"), F.lit(None).cast("bigint").alias("late_deliveries")
+    )
+    earlier = Window.partitionBy("store_id").orderBy("order_date").rowsBetween(-days, -1)
+    counts = F.sort_array(F.collect_list("late_deliveries").over(earlier))
+    median = F.get(counts, F.floor((F.size(counts) - 1) / 2).cast("int"))
+    return past.unionByName(coming).withColumn("expected_late_deliveries", median.cast("double"))
+
+
 def partner_scorecard(fact: DataFrame, rate_digits: int = 4) -> DataFrame:
     """Per delivery partner: as the store scorecard, plus mean distance to 2 places.
 

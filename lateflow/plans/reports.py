@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateflow.operators import facts, features as feat, kpis, risk, staging
+from lateflow.functions.expressions import round_score
+from lateflow.operators import cases, facts, features as feat, kpis, risk, staging
 from lateflow.plans import inputs
-from lateflow.sources.staged import read_deliveries, read_order_items, read_orders
+from lateflow.sources.staged import read_case_requests, read_deliveries, read_order_items, read_orders
 
 # Staging ------------------------------------------------------------------------------------
 
@@ -54,6 +55,19 @@ def _with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.fact(spark, data_dir, inputs.REASON_COLUMNS)
 
 
+def intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = _outcomes(spark, data_dir)
+    scores = inputs.scores(spark, data_dir, fact)
+    banded = risk.risk_bands(scores.select("order_id", round_score("delay_risk_score").alias("risk_score")))
+    requests = read_case_requests(spark, data_dir)
+    created = cases.create_cases(requests, inputs.scores_of(spark, data_dir, requests)).clean
+    return kpis.intervention_outcomes(feat.first_deliveries(fact), banded, created)
+
+
+def sla_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.sla_breach_forecast(_outcomes(spark, data_dir))
+
+
 def late_delivery_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.late_delivery_list(_with_reasons(spark, data_dir))
 
