@@ -17,13 +17,13 @@ from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
 from lateflow.llm.quality import fit_lines, quality
 from lateflow.llm.queries import table
+from lateflow.llm.samples import labelled_texts
 from lateflow.llm.storage import saved
 
 
 def good_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose lines are mostly good, as the labelled ones show."""
-    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    learnt = documents.select("doc_id", "text").join(labels, "doc_id").select("text", F.col("label").alias("quality"))
+    learnt = labelled_texts(documents, table(spark, data_dir, "labels"), "quality", size=4000)
     return documents.where(quality(F.col("text"), fit_lines(learnt)) >= 0.3)
 
 

@@ -13,6 +13,7 @@ from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
 from lateflow.llm.pages import fit_scores, main_text
 from lateflow.llm.quality import fit_lines, quality
+from lateflow.llm.samples import labelled_texts
 from lateflow.llm.sharding import reshard
 from lateflow.llm.toxicity import fit_examples, toxicity
 from lateflow.llm.urls import judge, parse_rule
@@ -67,7 +68,7 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; labels of held-out documents are not learnt from."""
     documents = table(spark, data_dir, "documents")
-    learnt = documents.where(~held_out(5, 0)).select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
+    learnt = labelled_texts(documents, table(spark, data_dir, "labels").where(~held_out(5, 0)), "quality", size=4000)
     model = fit_lines(learnt.select("text", "quality"))
     scores = documents.select("doc_id", held_out(5, 0).alias("held_out"), quality(F.col("text"), model).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
@@ -76,7 +77,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document with its nearest labelled examples; held-out documents are not among them."""
     documents = table(spark, data_dir, "documents")
-    learnt = documents.where(~held_out(5, 0)).select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
+    learnt = labelled_texts(documents, table(spark, data_dir, "labels").where(~held_out(5, 0)), "toxic", size=8000)
     scores = toxicity(documents, fit_examples(learnt.select("doc_id", "text", "toxic"), documents))
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 

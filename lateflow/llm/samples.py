@@ -18,3 +18,13 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     bound = min(steps, math.ceil(2 * size / max(1, rows.count()) * steps))
     mark = F.xxhash64(*key)
     return rows.where(F.pmod(mark, F.lit(steps)) < bound).orderBy(F.pmod(mark, F.lit(steps)), *key).limit(size)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``size`` labels, taken by hash of the document's id.
+
+    The labels are chosen before they meet the texts, so what is broadcast has ``size`` rows at most and
+    no text is shuffled.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label)
+    return documents.select("doc_id", "text").join(F.broadcast(bounded_sample(known, size, "doc_id", label)), "doc_id")
