@@ -63,9 +63,10 @@ def daily_sums(fact: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     return fact.groupBy("order_date", *extra_keys).agg(*_outcome_sums())
 
 
-def finish_daily(sums: DataFrame) -> DataFrame:
+def finish_daily(sums: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Daily KPI columns from ``daily_sums``: rates rounded to 4 places, delay to 2."""
     return sums.select(
+        *extra_keys,
         "order_date",
         "deliveries",
         F.when(F.col("known_outcomes") > 0, F.col("late_sum")).cast("bigint").alias("late_deliveries"),

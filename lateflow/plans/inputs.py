@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lateflow.operators.facts import delivery_fact
 from lateflow.operators.features import basket_features, delay_features, prepare_features
-from lateflow.operators.risk import standin_scores
+from lateflow.operators.risk import risk_queue, standin_scores
 from lateflow.operators.staging import ingest_orders, merge_delivery_updates
 from lateflow.sources.staged import read_case_requests, read_deliveries, read_order_items, read_orders
 
@@ -52,6 +52,12 @@ def scores(spark: SparkSession, data_dir: str, fact_df: DataFrame | None = None)
     return standin_scores(features(spark, data_dir, fact_df))
 
 
+def queue(spark: SparkSession, data_dir: str, ordered: bool) -> DataFrame:
+    """Every fact row of a scored order with its stand-in score."""
+    delivered = fact(spark, data_dir, OUTCOME_COLUMNS)
+    return risk_queue(scores(spark, data_dir, delivered), delivered, ordered=ordered)
+
+
 def case_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_case_requests(spark, data_dir).select("order_id")
 
@@ -73,6 +79,13 @@ def scores_of(spark: SparkSession, data_dir: str, order_ids: DataFrame) -> DataF
     return standin_scores(delay_features(f, basket_features(items)))
 
 
+def feed_buckets(spark: SparkSession, data_dir: str) -> int:
+    """Bucket count for state kept per delivery, about a million rows of the feed each."""
+    from lateflow.streaming.state import buckets_for
+
+    return buckets_for(read_deliveries(spark, data_dir).count(), 1)
+
+
 def state_buckets(spark: SparkSession, data_dir: str) -> int:
     """Bucket count for incremental fact state, sized so that the busiest order date's
     partitions stay near the target size (a hot day must not overfill its partitions)."""

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow import __version__
-from lateflow.operators import cases, explain, facts, kpis, metrics, models, splits, staging
+from lateflow.operators import cases, explain, facts, features, kpis, metrics, models, splits, staging
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_orders
-from lateflow.sources.store import TableStore, register_views
+from lateflow.sources.store import TableStore, init_tables, register_views
 from lateflow.streaming.state import FactState
 
 
@@ -62,13 +62,15 @@ def incremental_daily_kpis(
 
     The fold rewrites only the (date, bucket) partitions and the dates the new rows touch, so
     dates untouched by new rows keep their stored rows; the result equals ``daily_ontime``
-    over all rows. Rerunning rebuilds and refolds, giving the same table.
+    over all rows. A later run goes on from the stored table and folds the rows in again, which
+    changes nothing but what new rows touch.
     """
     store = store or job_store(spark, "incremental_kpis", data_dir)
     feed = read_deliveries(spark, data_dir)
     at = F.lit(dt.datetime.fromisoformat(cutoff).isoformat(sep=" ")).cast("timestamp_ntz")
     state = FactState(store, inputs.clean_orders(spark, data_dir), buckets or inputs.state_buckets(spark, data_dir))
-    state.rebuild(feed.where(F.col("ingested_at") < at))
+    if not store.exists(state.daily_name):  # the last table that a rebuild writes
+        state.rebuild(feed.where(F.col("ingested_at") < at))
     state.apply(feed.where(F.col("ingested_at") >= at))
     return state.daily()
 
@@ -82,7 +84,7 @@ def logistic_job(spark: SparkSession, data_dir: str, store: TableStore | None =
     Writes ``delivery_risk_scores`` (without the split), the hold-out AUC and classification
     report, and re-registers the queue views. Returns one row per order with its split.
     """
-    store = store or job_store(spark, "logistic", data_dir)
+    store = store or job_store(spark, "ops", data_dir)
     prepared = inputs.model_input(spark, data_dir)
     split = splits.stratified_split(prepared).select("order_id", "split")
     with_split = prepared.join(split, "order_id", "left")
@@ -115,8 +117,12 @@ def boosted_job(
     ``delivery_risk_explanations`` and ``shap_global_importance`` and the hold-out AUC.
     Returns the explanation rows.
     """
-    store = store or job_store(spark, "boosted", data_dir)
-    prepared = inputs.model_input(spark, data_dir)
+    store = store or job_store(spark, "ops", data_dir)
+    return _publish_boosted(store, inputs.model_input(spark, data_dir), params)
+
+
+def _publish_boosted(store: TableStore, prepared: DataFrame, params: models.BoostedParams) -> DataFrame:
+    spark = store.spark
     split = splits.time_split(prepared)
     model = models.train_boosted(split.where(F.col("split") == "train"), params)
     path = models.save_model(model, models.model_folder(store.root, "boosted"))
@@ -132,6 +138,60 @@ def boosted_job(
     return explanations
 
 
+def ops_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    params: models.BoostedParams = models.BoostedParams(),
+) -> DataFrame:
+    """The whole day's work over one set of tables: refresh, features, boosted scores, explanations, views.
+
+    Each step reads what the one before it stored. Returns the banded queue as a new session reads it
+    from the published view.
+    """
+    store = store or job_store(spark, "ops", data_dir)
+    init_tables(store)
+    fact = ops_refresh(spark, data_dir, store)
+    table = store.replace(features.delay_features(fact, inputs.basket(spark, data_dir)), "ml_delay_features_noleak")
+    _publish_boosted(store, features.prepare_features(table), params)
+    register_views(store)
+    return spark.newSession().table("v_today_risk_queue_banded")
+
+
+def retrain_job(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    params: models.BoostedParams = models.BoostedParams(),
+) -> DataFrame:
+    """Fit a candidate on newer orders and publish its scores if it does at least as well as the current model.
+
+    The current model knows the first 60 per cent of the labelled orders, the candidate the first 80;
+    both are judged by AUC on the rest. Without a defined AUC the current model stays. Writes both AUCs
+    to ``retrain_auc``, saves the model kept and reloads ``delivery_risk_scores``.
+    """
+    store = store or job_store(spark, "ops", data_dir)
+    prepared = store.replace(inputs.model_input(spark, data_dir), "retrain_input")
+    split = splits.time_split(prepared, 0.8)
+    fitted = {
+        "current": models.train_boosted(splits.time_split(prepared, 0.6).where("split = 'train'"), params),
+        "candidate": models.train_boosted(split.where("split = 'train'"), params),
+    }
+    scored = prepared.join(split.select("order_id", "split"), "order_id", "left")
+    for name, model in fitted.items():
+        scored = models.boosted_probability(model, scored, f"{name}_score")
+    scored = store.replace(scored.drop("features"), "retrain_scored")
+    test = scored.where("split = 'test'")
+    found = [metrics.roc_auc(test, f"{name}_score").select(F.lit(name).alias("model"), "*") for name in fitted]
+    auc = {row["model"]: row["auc"] for row in store.replace(found[0].unionByName(found[1]), "retrain_auc").collect()}
+    better = auc["candidate"] is not None and auc["candidate"] >= auc["current"]
+    kept = "candidate" if better else "current"
+    models.save_model(fitted[kept], models.model_folder(store.root, "boosted"))
+    published = scored.withColumn("delay_risk_score", F.col(f"{kept}_score"))
+    store.reload(published.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"), "delivery_risk_scores")
+    return published.select("order_id", "label", "split", "current_score", "candidate_score", "delay_risk_score")
+
+
 # Cases -----------------------------------------------------------------------------------------
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateflow.operators import cases, staging
+from lateflow.operators import cases, risk, staging
 from lateflow.plans import inputs, modeling, reports
 from lateflow.plans.jobs import job_store
-from lateflow.sources.staged import read_case_requests, read_case_updates, read_order_items, read_orders
+from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_order_items, read_orders
+from lateflow.streaming.state import DeliveryState
 
 
 def _kept(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
@@ -30,6 +31,13 @@ def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(spark, data_dir, "staged_order_items", staged.clean)
 
 
+def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the stored current deliveries; running it again changes nothing."""
+    state = DeliveryState(job_store(spark, "ops", data_dir), inputs.feed_buckets(spark, data_dir))
+    state.apply(read_deliveries(spark, data_dir))
+    return state.current()
+
+
 def entity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(spark, data_dir, "map_order_entities", reports.entity_map(spark, data_dir))
 
@@ -71,6 +79,23 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(spark, data_dir, "shap_global_importance", modeling.global_importance(spark, data_dir))
 
 
+def _queue_view(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Store a queue of stand-in scores and publish it as a lasting view beside those of trained scores."""
+    kept = _kept(spark, data_dir, name, rows)
+    path = job_store(spark, "ops", data_dir).path(name)
+    spark.sql(f"CREATE OR REPLACE VIEW v_{name} AS SELECT * FROM parquet.`{path}`")
+    return kept.orderBy(*risk.queue_order())
+
+
+def risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _queue_view(spark, data_dir, "standin_risk_queue", inputs.queue(spark, data_dir, ordered=False))
+
+
+def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    banded = risk.risk_bands(inputs.queue(spark, data_dir, ordered=False))
+    return _queue_view(spark, data_dir, "standin_risk_queue_banded", banded)
+
+
 def create_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_case_requests(spark, data_dir)
     created = cases.create_cases(requests, inputs.scores_of(spark, data_dir, requests))

@@ -142,21 +142,16 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Risk queue -------------------------------------------------------------------------------
 
 
-def _queue(spark: SparkSession, data_dir: str, ordered: bool) -> DataFrame:
-    fact = _outcomes(spark, data_dir)
-    return risk.risk_queue(inputs.scores(spark, data_dir, fact), fact, ordered=ordered)
-
-
 def risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _queue(spark, data_dir, ordered=True)
+    return inputs.queue(spark, data_dir, ordered=True)
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.risk_bands(_queue(spark, data_dir, ordered=True))
+    return risk.risk_bands(inputs.queue(spark, data_dir, ordered=True))
 
 
 def filter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.filter_queue(risk.risk_bands(_queue(spark, data_dir, ordered=False)))
+    return risk.filter_queue(risk.risk_bands(inputs.queue(spark, data_dir, ordered=False)))
 
 
 def highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +159,7 @@ def highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drilldown_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.drilldown_candidates(_queue(spark, data_dir, ordered=False))
+    return risk.drilldown_candidates(inputs.queue(spark, data_dir, ordered=False))
 
 
 def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +167,7 @@ def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.queue_facets(_queue(spark, data_dir, ordered=False))
+    return risk.queue_facets(inputs.queue(spark, data_dir, ordered=False))
 
 
 def order_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lateflow import schemas
 from lateflow.plans import inputs
 from lateflow.plans.jobs import job_store
 from lateflow.sources.staged import staged_path
-from lateflow.streaming import feeds
+from lateflow.streaming import changes, feeds
 
 
 #: Files of the feed that one micro-batch reads at most, so that a backlog comes in bounded steps.
@@ -23,7 +23,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_delivery_merge", data_dir)
-    return feeds.delivery_merge_stream(_feed(spark, data_dir), store, feeds.progress_folder(store, "feed"))
+    return feeds.delivery_merge_stream(
+        _feed(spark, data_dir), store, feeds.progress_folder(store, "feed"), inputs.feed_buckets(spark, data_dir)
+    )
 
 
 def stream_daily_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,32 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kpi_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rows of the daily KPI each day of arrivals changed, for consumers that keep their own copy."""
+    store = job_store(spark, "kpi_daily_changes", data_dir)
+    orders = store.replace(inputs.clean_orders(spark, data_dir), "clean_orders")
+    return changes.daily_changes_stream(
+        _feed(spark, data_dir), orders, store, feeds.progress_folder(store, "feed"), inputs.feed_buckets(spark, data_dir)
+    )
+
+
+def stream_risk_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk alerts raised and withdrawn per day of arrivals, deliveries and their corrections together."""
+    store = job_store(spark, "stream_risk_alert_events", data_dir)
+    orders = store.replace(inputs.clean_orders(spark, data_dir), "clean_orders")
+    basket = store.replace(inputs.basket(spark, data_dir), "basket_features")
+    corrections = feeds.file_stream(spark, staged_path(data_dir, "delivery_corrections"), schemas.DELIVERIES, FILES_PER_BATCH)
+    return changes.alert_events_stream(
+        _feed(spark, data_dir),
+        corrections,
+        orders,
+        basket,
+        store,
+        feeds.progress_folder(store, "feed"),
+        inputs.feed_buckets(spark, data_dir),
+    )
+
+
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_case_status", data_dir)
     named = inputs.case_order_ids(spark, data_dir)
