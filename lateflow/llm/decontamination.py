@@ -4,7 +4,7 @@ Documents become overlapping passages over the benchmark's words; those with too
 rarest words for any match are left out. A randomised singular value
 decomposition of the TF-IDF matrix of passages and items, computed on Spark, gives a latent space in
 which passages are compared with all items; candidates must then share a long enough common
-subsequence of words with the item, and most of the item's answer.
+subsequence of words with the item and, where its answer is known, most of that.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SPARE = 16
 
 @dataclass
 class Items:
-    """Benchmark items as sequences of term numbers, with their answers' terms."""
+    """Benchmark items as sequences of term numbers, with their answers' terms (none where no answer is known)."""
 
     ids: np.ndarray
     vocabulary: np.ndarray
@@ -47,9 +47,8 @@ def _named(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def read_items(block: pa.Table) -> Items:
-    """Items (item_id, text, answer) that have any word; a null answer means the last quarter of the text."""
+    """Items (item_id, text, answer) that have any word."""
     names, answers = _named(block["text"]), _named(block["answer"])
-    answers = [a if len(a) else n[-max(1, len(n) // 4) :] for n, a in zip(names, answers)]
     used = [i for i, n in enumerate(names) if len(n)]
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(names[i] for i in used), *(answers[i] for i in used)]))
     number = lambda own: np.searchsorted(vocabulary, own)
@@ -57,7 +56,7 @@ def read_items(block: pa.Table) -> Items:
 
 
 def _document_share(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The share of all documents that holds each term; tasks send one count a term."""
+    """The share of all documents that holds each term, of at least one document; tasks send one count a term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(vocabulary) + 1, np.int64)
@@ -73,7 +72,7 @@ def _document_share(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(vocabulary) + 1)
     for term, n in documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").sum("n").collect():
         sums[term] = n
-    return sums[:-1] / max(1, sums[-1])
+    return np.maximum(1, sums[:-1]) / max(1, sums[-1])
 
 
 def _looked_up(names: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,10 +234,10 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
 def contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 64, cosine: float = 0.3, subsequence: float = 0.7, answer: float = 0.5) -> DataFrame:
     """(doc_id, item_id, start, cosine, subsequence) for each document and benchmark item found in it.
 
-    ``benchmark`` has item_id, text and, where known, answer (else the text's last quarter stands for
-    it). A passage of a document holds an item if their cosine in the latent space reaches ``cosine``,
-    the longest common subsequence covers ``subsequence`` of the item's words, and ``answer`` of the
-    answer's words occur. ``start`` is the word where the best passage begins; ties go to the first.
+    ``benchmark`` has item_id, text and, where known, answer. A passage of a document holds an item if
+    their cosine in the latent space reaches ``cosine``, the longest common subsequence covers
+    ``subsequence`` of the item's words, and ``answer`` of the answer's words occur; items without an
+    answer, or with one without words, are judged by the other two. ``start`` is the word where the best passage begins; ties go to the first.
     Words are runs of letters, Latin capitals lower-cased. Items and texts without words are never found. Items of
     more than ``window`` words are searched with a window of their own length. Repeated rows of a
     document count once.
@@ -277,7 +276,7 @@ def _search(documents: DataFrame, items: Items, window: int, kinds: str, cosine:
                 hits = []
                 for i, k in np.argwhere(near >= cosine):
                     item = items.terms[k]
-                    if np.isin(item, own[i]).sum() < subsequence * len(item) or np.isin(items.answers[k], own[i]).mean() < answer:
+                    if np.isin(item, own[i]).sum() < subsequence * len(item) or np.isin(items.answers[k], own[i]).sum() < answer * len(items.answers[k]):
                         continue
                     share_found = common_subsequence(item, own[i]) / len(item)
                     if share_found >= subsequence:

@@ -216,6 +216,14 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert common_subsequence(np.array([1, 2, 3, 4, 5]), np.array([2, 9, 4, 1, 5])) == 3
 
 
+def test_benchmark_items_are_found_when_the_quote_breaks_off(spark):
+    items = [(i, prose(1000 + i, 40), None) for i in range(10)] + [(20, prose(1020, 40), "never quoted"), (21, prose(1021, 40), "12")]
+    texts = [f"{prose(i, 50)} {' '.join(items[k][1].split()[:30])} {prose(50 + i, 50)}" for i, k in enumerate((0, 7, 10, 11))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 7), (3, 21)}
+
+
 def test_url_rules_and_distrust(spark):
     link = '<a href="https://bad.test/de/x">x</a>'
     rows = [(1, "http://WWW.ok.org/a?b", None), (2, "https://bad.test/de/x#y", ""), (3, "http://near.net/", link), (4, "http://far.net/en", "<p>"), (5, None, None), (6, "no-host", link)]
