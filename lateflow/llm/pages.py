@@ -26,13 +26,20 @@ RAW_END = {name: re.compile(rf"</{name}\s*>|\Z", re.I) for name in ("script", "s
 #: Elements that never hold article text.
 OUTSIDE = frozenset("nav header footer aside form menu dialog button select head".split())
 
-#: Words in class, id or role attributes of parts that are no article text.
+#: Class names, ids and roles of parts that are no article text. Names joined from these, such as
+#: ``cookie-banner``, count too; ``has-comments`` tells something else about its element.
 BOILERPLATE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo"
     " cookie cookies consent disclaimer footer header menu nav navbar navigation newsletter notice notices popup promo"
     " promotion related reply replies search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
 
+#: Elements that hold the article whatever their class says.
+CONTENT = frozenset("body main article".split())
+
+#: The value of a class, id or role attribute, quoted or not.
+MARKS = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
+
 #: Elements that end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote br body caption center dd details div dl dt fieldset figcaption figure footer form"
@@ -76,6 +83,8 @@ def pieces_of(page: str) -> Iterator[Piece]:
             continue
         tags += 1
         new_block |= name in BLOCKS
+        if name == "svg" and tag["rest"].endswith("/"):
+            continue
         if name in RAW_END and not tag["close"]:
             at = RAW_END[name].search(page, at).end()
         elif name in PARTS and tag["close"]:
@@ -83,8 +92,10 @@ def pieces_of(page: str) -> Iterator[Piece]:
             if depth:
                 del parts[depth:]
         elif name in PARTS and name not in VOID and not tag["rest"].endswith("/"):
-            marks = set(re.findall(r"[a-z]+", " ".join(re.findall(r"""(?:class|id|role)\s*=\s*["']?([^"'>]*)""", tag["rest"].lower()))))
-            out = parts[-1][2] or name in OUTSIDE and not (name == "header" and parts[-1][3]) or bool(marks & BOILERPLATE)
+            names = " ".join("".join(found) for found in MARKS.findall(tag["rest"].lower())).split()
+            marks = set(re.findall(r"[a-z]+", " ".join(names)))
+            framing = name not in CONTENT and any(BOILERPLATE.issuperset(re.split("[-_]+", own.strip("-_"))) for own in names)
+            out = parts[-1][2] or name in OUTSIDE and not (name == "header" and parts[-1][3]) or framing
             label = name if name not in ("div", "section", "ul", "ol", "dl", "table") else f"{name} {' '.join(sorted(marks))}".strip()
             parts.append((name, label if marks or name not in ("div", "section", "ul", "ol", "dl", "table") else parts[-1][1], out, parts[-1][3] or name == "article"))
 

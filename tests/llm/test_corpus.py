@@ -20,7 +20,7 @@ from lateflow.llm.fingerprints import fingerprint, likeness
 from lateflow.llm.languages import fit_filters, language
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import best_fit_plan, pack_documents
-from lateflow.llm.pages import fit_scores, main_text
+from lateflow.llm.pages import RegionScores, fit_scores, main_text
 from lateflow.llm.quality import fit_lines, marginals, quality
 from lateflow.llm.sharding import cheapest_flow, reshard
 from lateflow.llm.text import hashes, slices, words
@@ -244,6 +244,18 @@ def test_main_text_leaves_the_frame_out(spark):
     assert found == {1: "Short It is bold & fine, with many more words to read. End.", 2: "", 3: "", 4: "plain text"}
 
 
+def test_main_text_survives_classes_and_icons_that_only_sound_like_a_frame(spark):
+    text = "A long enough text with many words to read."
+    pages = [
+        f"<body class='no-sidebar'><p>{text}</p></body>",
+        f"<body class='search'><main id=comments><article class='related'><p>{text}</p></article></main></body>",
+        f"<body><div class='content has-comments'><p>{text}</p></div><div class='wide cookie-banner'>We use them</div></body>",
+        f"<body><p>A long enough text <svg class='icon' viewBox='0 0 1 1'/>with many words to read.</p><svg><title>x</title></svg></body>",
+    ]
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert [r["text"] for r in main_text(rows, RegionScores({}, 1.0, -1.0)).orderBy("page_id").collect()] == [text] * 4
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, quality int, item_id long")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
