@@ -2,7 +2,8 @@
 
 Personalised PageRank spreads trust from hosts that the rules allow along links, and distrust from
 hosts that they block against the links' direction (who links to bad hosts is suspect). A host is
-blocked when its distrust exceeds its trust by a threshold.
+blocked when its distrust exceeds its trust by a threshold. Every seed starts with a score of 1, so a
+host's scores depend on the links around it and not on how many seeds there are elsewhere.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def judge(pages: DataFrame, rules: list[Rule], threshold: float = 1e-9) -> DataF
     A page with a matching rule follows it. Other pages follow their host: blocked when its distrust
     exceeds its trust by more than ``threshold``, else allowed, also when no link reaches it or the url
     has no host. Seeds are hosts most of whose pages the
-    rules allow, or block; they weigh alike. Null urls have an empty host
+    rules allow, or block; each starts with 1, the unit of trust, distrust and ``threshold``. Null urls have an empty host
     and path, null html has no links, repeated rows are judged each.
     """
     named = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -94,14 +95,13 @@ def judge(pages: DataFrame, rules: list[Rule], threshold: float = 1e-9) -> DataF
     decided = F.when(F.col("rule").isNull(), 0).when(allowed, 1).otherwise(-1)
     sides = judged.groupBy("host").agg(F.avg(decided).alias("side")).where("abs(side) > 0.5")
     seeds = saved(sides)
-    totals = seeds.agg(F.count_if(F.col("side") > 0), F.count_if(F.col("side") < 0)).first()
     links = saved(host_links(pages))
     out = links.groupBy("a").agg(F.sum("links").alias("all"))
     into = links.groupBy("b").agg(F.sum("links").alias("all"))
     forward = links.join(out, "a").select("a", "b", (F.col("links") / F.col("all")).alias("share"))
     backward = links.join(into, "b").select(F.col("b").alias("a"), F.col("a").alias("b"), (F.col("links") / F.col("all")).alias("share"))
-    trust = propagated(saved(forward), seeds.where("side > 0").select("host", F.lit(1 / (totals[0] or 1)).alias("score")))
-    distrust = propagated(saved(backward), seeds.where("side < 0").select("host", F.lit(1 / (totals[1] or 1)).alias("score")))
+    trust = propagated(saved(forward), seeds.where("side > 0").select("host", F.lit(1.0).alias("score")))
+    distrust = propagated(saved(backward), seeds.where("side < 0").select("host", F.lit(1.0).alias("score")))
     both = trust.select("host", F.col("score").alias("trust"), F.lit(0.0).alias("distrust")).unionByName(distrust.select("host", F.lit(0.0).alias("trust"), F.col("score").alias("distrust")))
     hosts = saved(both.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
     known = judged.join(hosts, "host", "left").fillna(0.0, ["trust", "distrust"])

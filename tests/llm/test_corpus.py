@@ -233,6 +233,17 @@ def test_url_rules_and_distrust(spark):
     assert found[3][2:] == (None, "block") and found[4][2:] == (None, "allow") and found[5] == found[6] == ("", "", None, "allow")
 
 
+def test_distrust_does_not_depend_on_the_number_of_seeds(spark):
+    link = lambda host: f'<a href="http://{host}/">x</a>'
+    near = [("http://bad.test/", ""), ("http://first.net/", link("bad.test")), ("http://second.net/", link("first.net"))]
+    near += [(f"http://{k}.{host}.info/", link(f"{host}.{end}")) for k in range(99) for host, end in (("bad", "test"), ("first", "net"))]
+    for others in (0, 20_000):
+        rows = near + [(f"http://{k}.test/", "") for k in range(others)]
+        pages = spark.createDataFrame(rows, "url string, html string").withColumn("page_id", F.monotonically_increasing_id())
+        found = {r["host"]: r["verdict"] for r in judge(pages, [parse_rule("test/", False)]).where("host like '%.net'").collect()}
+        assert found == {"first.net": "block", "second.net": "block"}
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = (
         "<html><head><title>t</title><script>if (a<b) x('</p>')</script></head><body><nav><a href=/>Home</a> <a href=/b>More</a></nav>"
