@@ -1,8 +1,8 @@
 """Language identification with bit-sliced n-gram filters.
 
 Every language has a Bloom filter of its frequent byte n-grams. The filters lie side by side: one
-table whose entries hold a bit for each language, so that a few look-ups return all languages that
-contain an n-gram. A text's language is the one that contains most of its n-grams, after the hits
+table whose entries hold a bit for each language, in as many 32-bit words as that takes, so that a few
+look-ups return all languages that contain an n-gram. A text's language is the one that contains most of its n-grams, after the hits
 expected from false positives are taken off.
 """
 
@@ -58,12 +58,13 @@ class LanguageFilters:
         """For each row the n-grams that each language contains, and all its n-grams."""
         names, at = grams(data, bounds)
         first, *others = _entries(names)
-        masks = self.table[first]
-        for more in others:
-            masks &= self.table[more]
         hits = np.empty((len(bounds) - 1, len(self.languages)))
         for k in range(len(self.languages)):
-            hits[:, k] = np.diff(np.concatenate([[0], np.cumsum((masks >> np.uint32(k)) & np.uint32(1), dtype=np.int64)])[at])
+            if k % 32 == 0:
+                masks = self.table[k // 32][first]
+                for more in others:
+                    masks &= self.table[k // 32][more]
+            hits[:, k] = np.diff(np.concatenate([[0], np.cumsum((masks >> np.uint32(k % 32)) & np.uint32(1), dtype=np.int64)])[at])
         return hits, np.diff(at)
 
 
@@ -72,13 +73,11 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
 
     The sample is taken by hash of the text, so it doesn't depend on the table's layout. A language's filter
     holds its ``frequent`` commonest n-grams, each text counting an n-gram once, so that stray foreign
-    passages don't enter. Up to 32 languages.
+    passages don't enter.
     """
     usable = labelled.where("text is not null and lang is not null")
     languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())  # one row a language
-    if len(languages) > 32:
-        raise ValueError("a filter table holds 32 languages at most")
-    table, false_share = np.zeros(ENTRIES, np.uint32), np.zeros(len(languages))
+    table, false_share = np.zeros((-(-len(languages) // 32), ENTRIES), np.uint32), np.zeros(len(languages))
     for k, language in enumerate(languages):
         texts = bounded_sample(usable.where(F.col("lang") == language).select("text"), sample, "text").toArrow()["text"]
         seen = []
@@ -86,9 +85,10 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
             names, at = grams(data, bounds)
             seen += [np.unique(names[a:b]) for a, b in zip(at[:-1], at[1:])]
         names, counts = np.unique(np.concatenate(seen), return_counts=True)
+        own_table, bit = table[k // 32], np.uint32(k % 32)
         for entries in _entries(names[np.argsort(-counts, kind="stable")[:frequent]]):
-            table[entries] |= np.uint32(1 << k)
-        false_share[k] = ((table >> np.uint32(k)) & np.uint32(1)).mean() ** LOOKUPS
+            own_table[entries] |= np.uint32(1) << bit
+        false_share[k] = ((own_table >> bit) & np.uint32(1)).mean() ** LOOKUPS
     return LanguageFilters(languages, table, false_share)
 
 

@@ -160,6 +160,14 @@ def test_languages_and_unknown_texts(spark):
     assert [r[0]["lang"] for r in rows.select(language(F.col("text"), filters)).collect()] == ["aa", "bb", "und", "und", "und"]
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    text = lambda k, seed: " ".join("".join(random.Random(seed * 99 + w).choices([chr(0x4E00 + 5 * k + i) for i in range(5)], k=3)) for w in range(40))
+    names = [f"l{k:02}" for k in range(35)]
+    filters = fit_filters(spark.createDataFrame([(text(k, i), name) for k, name in enumerate(names) for i in range(8)], "text string, lang string").coalesce(1))
+    rows = spark.createDataFrame([(k, text(k, 50)) for k in range(35)], "k int, text string")
+    assert [r[0]["lang"] for r in rows.orderBy("k").select(language(F.col("text"), filters)).collect()] == names
+
+
 def test_marginals_equal_enumeration():
     emission, transition = np.array([0.3, -1.0, 0.7]), np.array([[0.5, -0.2], [0.1, 0.4]])
     good, total = np.zeros(3), 0.0
