@@ -2,8 +2,9 @@
 
 Every language has a Bloom filter of its frequent byte n-grams. The filters lie side by side: one
 table whose entries hold a bit for each language, in as many 32-bit words as that takes, so that a few
-look-ups return all languages that contain an n-gram. A text's language is the one that contains most of its n-grams, after the hits
-expected from false positives are taken off.
+look-ups return all languages that contain an n-gram. A text's language is the one that contains most
+of its n-grams, after the hits expected from false positives are taken off. If that language contains
+far fewer of them than of its own texts' n-grams, the text is in none of the languages.
 """
 
 from __future__ import annotations
@@ -50,9 +51,12 @@ def _entries(names: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
+    """``table`` has a row for every 32 languages; ``least`` is the share of n-grams that a language's texts exceed."""
+
     languages: list[str]
     table: np.ndarray
     false_share: np.ndarray
+    least: np.ndarray
 
     def counts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row the n-grams that each language contains, and all its n-grams."""
@@ -73,44 +77,55 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
 
     The sample is taken by hash of the text, so it doesn't depend on the table's layout. A language's filter
     holds its ``frequent`` commonest n-grams, each text counting an n-gram once, so that stray foreign
-    passages don't enter.
+    passages don't enter. A language's least share is half of what all but the lowest hundredth of its
+    texts reach with n-grams that other texts of the language hold too; one with a single text has none.
     """
     usable = labelled.where("text is not null and lang is not null")
     languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())  # one row a language
-    table, false_share = np.zeros((-(-len(languages) // 32), ENTRIES), np.uint32), np.zeros(len(languages))
+    table = np.zeros((-(-len(languages) // 32), ENTRIES), np.uint32)
+    false_share, least = np.zeros(len(languages)), np.zeros(len(languages))
     for k, language in enumerate(languages):
         texts = bounded_sample(usable.where(F.col("lang") == language).select("text"), sample, "text").toArrow()["text"]
         seen = []
         for _, bounds, data in slices(texts):
             names, at = grams(data, bounds)
-            seen += [np.unique(names[a:b]) for a, b in zip(at[:-1], at[1:])]
-        names, counts = np.unique(np.concatenate(seen), return_counts=True)
+            seen += [names[a:b] for a, b in zip(at[:-1], at[1:])]
+        names, counts = np.unique(np.concatenate([np.unique(own) for own in seen]), return_counts=True)
+        kept = np.argsort(-counts, kind="stable")[:frequent]
         own_table, bit = table[k // 32], np.uint32(k % 32)
-        for entries in _entries(names[np.argsort(-counts, kind="stable")[:frequent]]):
+        for entries in _entries(names[kept]):
             own_table[entries] |= np.uint32(1) << bit
         false_share[k] = ((own_table >> bit) & np.uint32(1)).mean() ** LOOKUPS
-    return LanguageFilters(languages, table, false_share)
+        common = names[kept[counts[kept] > 1]]
+        least[k] = np.quantile([np.isin(own, common).mean() for own in seen if len(own)] or [0.0], 0.01) / 2
+    return LanguageFilters(languages, table, false_share, least)
 
 
 def language(text: Column, filters: LanguageFilters) -> Column:
-    """The language of a text as a struct of ``lang`` and ``score`` (the winner's share of corrected hits, 0 to 1).
+    """The language of a text as a struct of ``lang``, ``score`` and ``share``.
 
-    A null text and one without any letter are `und` with score 0, as is any text of an unfitted model.
+    ``score`` is the winner's share of all languages' corrected hits, ``share`` the part of the text's
+    n-grams that the winner contains; both go from 0 to 1. A text with no more than the winner's least
+    share is `und`. A null text and one without any letter are `und` with score and share 0, as is any
+    text of an unfitted model.
     Ties go to the first language in alphabetical order.
     """
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("share"))
     if not filters.languages:
         return unknown
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, share double")
     def predict(texts: pa.Array) -> pa.Array:
-        winners, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+        winners, scores, shares = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
         for _, bounds, data in slices(texts):
             hits, total = filters.counts(data, bounds)
             right = np.maximum(hits - total[:, None] * filters.false_share, 0) / (1 - filters.false_share)
-            winners.append(right.argmax(1))
+            share = np.clip(right.max(1) / np.maximum(total, 1), 0, 1)
+            winner = right.argmax(1)
+            winners.append(np.where(share > filters.least[winner], winner, len(filters.languages)))
+            shares.append(share)
             scores.append(np.clip(right.max(1) / np.maximum(right.sum(1), 1e-9), 0, 1))
-        found = pa.array(filters.languages, pa.string()).take(pa.array(np.concatenate(winners)))
-        return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores))], ["lang", "score"])
+        found = pa.array([*filters.languages, UNKNOWN], pa.string()).take(pa.array(np.concatenate(winners)))
+        return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores)), pa.array(np.concatenate(shares))], ["lang", "score", "share"])
 
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)

@@ -168,6 +168,16 @@ def test_more_languages_than_a_word_has_bits(spark):
     assert [r[0]["lang"] for r in rows.orderBy("k").select(language(F.col("text"), filters)).collect()] == names
 
 
+def test_texts_in_no_fitted_language_are_unknown(spark):
+    text = lambda letters, seed: " ".join("".join(random.Random(seed * 99 + k).choices(letters, k=6)) for k in range(60))
+    filters = fit_filters(spark.createDataFrame([(text(k, i), k) for k in ("abcde", "fghij") for i in range(40)], "text string, lang string"))
+    mixed = text("klmno", 1) + " " + text("abcde", 2)[:40]
+    rows = spark.createDataFrame([(text("klmno", 77),), (mixed,), ("日本語のテキスト",), (text("fghij", 78),)], "text string")
+    found = [r[0] for r in rows.select(language(F.col("text"), filters)).collect()]
+    assert [r["lang"] for r in found] == ["und", "und", "und", "fghij"]
+    assert found[0]["share"] < 0.05 and found[3]["share"] > 0.3
+
+
 def test_marginals_equal_enumeration():
     emission, transition = np.array([0.3, -1.0, 0.7]), np.array([[0.5, -0.2], [0.1, 0.4]])
     good, total = np.zeros(3), 0.0
