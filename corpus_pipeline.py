@@ -34,9 +34,16 @@ def known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def without_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    copies = near_duplicates(documents, size=5, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Of rows with equal doc_id and text one stays. A document without a doc_id gets one from its text, above
+    2 ** 62, so that it is compared like any other, gives way to a copy that has its own, and can be told
+    apart in later stages.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = documents.withColumn("doc_id", F.coalesce("doc_id", made))
+    copies = near_duplicates(named, size=5, percent=80).where(~F.col("kept")).select("doc_id").distinct()
+    return named.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

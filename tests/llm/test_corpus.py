@@ -294,6 +294,14 @@ def test_operators_take_empty_tables(spark):
     assert toxicity(empty, fit_examples(empty, empty)).count() == 0
 
 
+def test_one_document_of_each_group_of_copies_remains(spark):
+    near = lambda seed: " ".join([*prose(seed, 60).split()[:58], "changed", "ending"])
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60)), (3, prose(3, 60)), (None, near(3)), (None, prose(4, 60)), (None, prose(4, 60)), (None, near(4)), (None, prose(5, 60))]
+    found = corpus_pipeline.without_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    groups = sorted(next(k for k in (1, 3, 4, 5) if r["text"].startswith(prose(k, 50))) for r in found)
+    assert groups == [1, 3, 4, 5] and {1, 3} < {r["doc_id"] for r in found} and all(r["doc_id"] for r in found)
+
+
 def test_pipeline_drops_bad_copied_and_leaked_documents(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     packed = corpus_pipeline.run(spark, sf0001)
