@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateflow.llm.collocations import collocations
 from lateflow.llm.decontamination import contaminated
+from lateflow.llm.hard_negatives import hard_negatives, scaled
 from lateflow.llm.languages import fit_filters, language
+from lateflow.llm.mixing import mix, word_count
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import pack_documents
 from lateflow.llm.pages import fit_scores, main_text
@@ -106,3 +109,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, data_dir, "pages")
     return main_text(pages, fit_scores(pages)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document enter a mix of half as many words again, with sources weighing 5, 2 and 1 in turn."""
+    mixed = mix(table(spark, data_dir, "documents"), word_count(F.col("text")), weights=[5, 2, 1], share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every 50th vector; every seventh row has the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), scaled(F.col("embedding")).alias("vector"))
+    return hard_negatives(rows, F.col("id") % 50 == 0)
