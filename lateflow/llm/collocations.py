@@ -23,8 +23,11 @@ from lateflow.llm.text import EXACT, gathered, hashes, mixed, slices, words
 #: Occurrences of suffixes that one group holds on average; a prefix with more is extended.
 GROUP_SUFFIXES = 1_000_000
 
-#: Bytes of text whose equal suffixes are counted together before they are sent.
-SLICE = 1 << 23
+#: Different names that a task counts before it sends their counts on.
+HELD = 500_000
+
+#: Texts whose equal suffixes are counted together before they are sent on.
+TOGETHER = 1000
 
 #: Largest filter of frequent prefixes, in bits. Beyond it more suffixes are sent; counts stay exact.
 FILTER_BITS = 1 << 27
@@ -68,7 +71,7 @@ def _seeds(languages: pa.Array) -> np.ndarray:
 def pieces_of(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[int, Pieces]]:
     """(first row, words) of whole texts, a slice at a time."""
     seeds = _seeds(languages)
-    for first_row, bounds, data in slices(texts, SLICE):
+    for first_row, bounds, data in slices(texts):
         starts, ends, first = words(data, bounds, GAP)
         row = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
         breaks = np.concatenate([[0], np.cumsum(PIECE_END[data])])
@@ -105,65 +108,95 @@ def filter_of(names: DataFrame) -> Filter:
     return Filter(bits)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """lang, phrase (one word), n and name over all texts."""
+def tallied(parts: Iterator[np.ndarray], held: int = HELD) -> Iterator[pa.RecordBatch]:
+    """name and n over all parts, as few rows as about ``held`` counters allow."""
+    names, n, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, found in pieces_of(batch.column(0), batch.column(1)):
-                every = np.arange(len(found.start))
-                names, one, n = np.unique(found.names(every, every), return_index=True, return_counts=True)
-                languages = batch.column(1).take(pa.array(row + found.row[one]))
-                yield pa.RecordBatch.from_arrays([languages, found.texts(one, one), pa.array(names.view(np.int64)), pa.array(n)], ["lang", "phrase", "name", "n"])
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        every, place = np.unique(np.concatenate([names, *(x for x, _ in waiting)]), return_inverse=True)
+        return every, np.bincount(place, np.concatenate([n, *(x for _, x in waiting)]), len(every)).astype(np.int64)
 
-    return texts.mapInArrow(count, "lang string, phrase string, name long, n long").groupBy("lang", "phrase", "name").agg(F.sum("n").alias("n"))
+    for part in parts:
+        waiting.append(np.unique(part, return_counts=True))
+        size += len(waiting[-1][0])
+        if size > held:
+            (names, n), waiting, size = merged(), [], 0
+            if len(names) > held:
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
+                names, n = names[:0], n[:0]
+    names, n = merged()
+    yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
 
 
-def _pair_counts(texts: DataFrame, frequent: Filter) -> DataFrame:
-    """name and n of all pairs of frequent words that follow each other in a piece."""
+def _prefix_counts(texts: DataFrame, frequent: Filter | None = None) -> DataFrame:
+    """name and n of all words, or with ``frequent`` of all pairs of such words that follow each other in a piece."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for _, found in pieces_of(batch.column(0), batch.column(1)):
                 every = np.arange(len(found.start))
-                known = frequent.holds(found.names(every, every))
-                first = np.flatnonzero(found.followed[:-1] & known[:-1] & known[1:])
-                names, n = np.unique(found.names(first, first + 1), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
-
+                own = found.names(every, every)
+                if frequent is None:
+                    yield own
+                else:
+                    known = frequent.holds(own)
+                    first = np.flatnonzero(found.followed[:-1] & known[:-1] & known[1:])
+                    yield found.names(first, first + 1)
+
+    count = lambda batches: tallied(names(batches))
     return texts.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
 
 
-def _suffixes(texts: DataFrame, frequent: Filter, extended: np.ndarray, groups: int, longest: int) -> DataFrame:
-    """group, lang, phrase and n: suffixes that begin with a frequent pair and go on as long as pairs are frequent."""
+def _suffixes(texts: DataFrame, words_kept: Filter, pairs_kept: Filter, extended: np.ndarray, groups: int, longest: int) -> DataFrame:
+    """group, lang, phrase and n: suffixes that begin with a frequent pair and go on as long as pairs are frequent.
+
+    Frequent words stand among them by themselves, and an empty phrase counts all words of a language.
+    """
+
+    def rows_of(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+        """Name, prefix, row, phrase and count of the different suffixes of each slice."""
+        for row, found in pieces_of(texts, languages):
+            every = np.arange(len(found.start))
+            names, one, n = np.unique(found.names(every, every), return_index=True, return_counts=True)
+            kept = words_kept.holds(names)
+            yield names[kept], names[kept], row + found.row[one[kept]], found.texts(one[kept], one[kept]), n[kept]
+
+            before = np.flatnonzero(found.followed)
+            pairs = np.zeros(len(found.start) + longest, np.uint64)
+            goes_on = np.zeros(len(pairs), bool)
+            pairs[before] = found.names(before, before + 1)
+            goes_on[before] = pairs_kept.holds(pairs[before])
+            first = np.flatnonzero(goes_on)
+            last, more = first + 1, np.ones(len(first), bool)
+            for k in range(1, longest - 1):
+                more &= goes_on[first + k]
+                last = last + more
+            names, one, n = np.unique(found.names(first, last), return_index=True, return_counts=True)
+            first, last = first[one], last[one]
+            prefix = pairs[first]
+            longer = np.isin(prefix, extended) & (last > first + 1)
+            prefix[longer] = found.names(first[longer], first[longer] + 2)
+            yield names, prefix, row + found.row[first], found.texts(first, last), n
+
+            languages_in, one, n = np.unique(found.seed, return_index=True, return_counts=True)
+            yield languages_in, languages_in, row + found.row[one], pa.array([""] * len(one), pa.string()), n
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, found in pieces_of(batch.column(0), batch.column(1)):
-                before = np.flatnonzero(found.followed)
-                pairs = np.zeros(len(found.start) + longest, np.uint64)
-                goes_on = np.zeros(len(pairs), bool)
-                pairs[before] = found.names(before, before + 1)
-                goes_on[before] = frequent.holds(pairs[before])
-                first = np.flatnonzero(goes_on)
-                last, more = first + 1, np.ones(len(first), bool)
-                for k in range(1, longest - 1):
-                    more &= goes_on[first + k]
-                    last = last + more
-                names, one, n = np.unique(found.names(first, last), return_index=True, return_counts=True)
-                first, last = first[one], last[one]
-                prefix = pairs[first]
-                longer = np.isin(prefix, extended) & (last > first + 1)
-                prefix[longer] = found.names(first[longer], first[longer] + 2)
-                languages = batch.column(1).take(pa.array(row + found.row[first]))
-                group = pa.array((prefix % np.uint64(groups)).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([group, languages, found.texts(first, last), pa.array(n)], ["group", "lang", "phrase", "n"])
+        for batch in (whole.slice(a, TOGETHER) for whole in batches for a in range(0, whole.num_rows, TOGETHER)):
+            parts = list(rows_of(batch.column(0), batch.column(1)))
+            if parts:
+                name, prefix, row, n = (np.concatenate([part[k] for part in parts]) for k in (0, 1, 2, 4))
+                _, one, place = np.unique(name, return_index=True, return_inverse=True)
+                phrases = pa.concat_arrays([part[3] for part in parts]).take(pa.array(one))
+                group = pa.array((prefix[one] % np.uint64(groups)).astype(np.int64))
+                total = pa.array(np.bincount(place, n, len(one)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([group, batch.column(1).take(pa.array(row[one])), phrases, total], ["group", "lang", "phrase", "n"])
 
     return texts.mapInArrow(cut, "group long, lang string, phrase string, n long")
 
 
 def _subtrees(suffixes: DataFrame, extended: np.ndarray, least: int, longest: int) -> DataFrame:
-    """lang, phrase and n of the nodes of all groups' subtrees, from two words down, that occur ``least`` times.
+    """lang, phrase and n of the nodes of all groups' subtrees that occur ``least`` times.
 
     A prefix that was extended has suffixes in several groups, so its parts are returned whatever they hold.
     """
@@ -172,41 +205,39 @@ def _subtrees(suffixes: DataFrame, extended: np.ndarray, least: int, longest: in
         languages, n = group["lang"].combine_chunks(), group["n"].to_numpy()
         seeds = _seeds(languages)
         phrases, counts, owners = [], [], []
-        for row, bounds, data in slices(group["phrase"], 1 << 62):
+        for _, bounds, data in slices(group["phrase"], 1 << 62):
             blanks = np.append(np.flatnonzero(data == 32), len(data))
             before = np.searchsorted(blanks, bounds[:-1])
             inside = np.searchsorted(blanks[:-1], bounds[1:]) - before  # blanks of each suffix
-            for size in range(2, longest + 1):
-                rows = np.flatnonzero(inside >= size - 1)
+            for size in range(1, longest + 1):
+                rows = np.flatnonzero(inside >= size - 1 if size > 1 else inside == 0)  # words were counted by themselves
                 start = bounds[rows]
                 end = np.where(inside[rows] >= size, blanks[np.minimum(before[rows] + size - 1, len(blanks) - 1)], bounds[rows + 1])
                 names, one, node = np.unique(mixed(hashes(data, start, end, EXACT) + seeds[rows]), return_index=True, return_inverse=True)
-                total = np.zeros(len(names), np.int64)
-                np.add.at(total, node, n[rows])
-                kept = (total >= least) | np.isin(names, extended)
+                total = np.bincount(node, n[rows], len(names)).astype(np.int64)
+                kept = (total >= least) | np.isin(names, extended) | (start[one] == end[one])
                 phrases.append(_strings(data, start[one[kept]], end[one[kept]]))
                 owners.append(languages.take(pa.array(rows[one[kept]])))
                 counts.append(pa.array(total[kept]))
-        return pa.table([pa.chunked_array(x) for x in (owners, phrases, counts)], ["lang", "phrase", "n"])
+        return pa.table([pa.chunked_array(x, kind) for x, kind in ((owners, pa.string()), (phrases, pa.string()), (counts, pa.int64()))], ["lang", "phrase", "n"])
 
     nodes = suffixes.groupBy("group").applyInArrow(build, "lang string, phrase string, n long")
-    return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
-def phrase_counts(texts: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to ``longest`` words that occur ``least`` times (lang, phrase, n), and each language's words (lang, n).
+def phrase_counts(texts: DataFrame, least: int = 30, longest: int = 4) -> DataFrame:
+    """All phrases of up to ``longest`` words that occur ``least`` times: lang, phrase, n.
 
-    ``texts`` has text and lang, neither null. Occurrences may overlap; none goes across the end of a piece.
+    The empty phrase counts all words of a language. ``texts`` has text and lang, neither null. Occurrences
+    may overlap; none goes across the end of a piece.
     """
-    every_word = saved(_word_counts(texts))
-    frequent = every_word.where(F.col("n") >= least)
-    pairs = saved(_pair_counts(texts, filter_of(frequent)).where(F.col("n") >= least))
+    single = filter_of(saved(_prefix_counts(texts).where(F.col("n") >= least)))
+    pairs = saved(_prefix_counts(texts, single).where(F.col("n") >= least))
     total = pairs.agg(F.sum("n")).first()[0] or 0
     above = pairs.where(F.col("n") > GROUP_SUFFIXES).select("name").toArrow()["name"]  # at most total / GROUP_SUFFIXES
     extended = above.to_numpy().astype(np.int64).view(np.uint64)
-    suffixes = _suffixes(texts, filter_of(pairs), extended, 2 * total // GROUP_SUFFIXES + 64, longest)
-    phrases = _subtrees(suffixes, extended, least, longest).unionByName(frequent.drop("name"))
-    return saved(phrases), every_word.groupBy("lang").agg(F.sum("n").alias("n"))
+    suffixes = _suffixes(texts, single, filter_of(pairs), extended, 2 * total // GROUP_SUFFIXES + 64, longest)
+    return saved(_subtrees(suffixes, extended, least, longest))
 
 
 def _parts(words_of: str, sizes: str) -> str:
@@ -224,7 +255,8 @@ def collocations(documents: DataFrame, least: int = 30, longest: int = 4, top: i
     often as they occur. Languages without such phrases, and empty tables, give no rows.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    counts, totals = phrase_counts(texts, least, longest)
+    counts = phrase_counts(texts, least, longest)
+    totals = counts.where("phrase = ''").select("lang", "n")
     found = counts.where(F.instr("phrase", " ") > 0).select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
     cuts = F.expr(

@@ -10,6 +10,7 @@ import pytest
 
 from lateflow.llm import collocations as module
 from lateflow.llm.collocations import collocations
+from lateflow.llm.text import slices
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -57,6 +58,7 @@ def invented(n: int) -> list[tuple]:
 @pytest.mark.parametrize("group_suffixes, longest", [(1_000_000, 4), (40, 4), (40, 3)])
 def test_equals_a_direct_count(spark, monkeypatch, group_suffixes, longest):
     monkeypatch.setattr(module, "GROUP_SUFFIXES", group_suffixes)
+    monkeypatch.setattr(module, "slices", lambda texts, limit=500: slices(texts, limit))  # many slices a batch
     rows = invented(300)
     documents = spark.createDataFrame([(*row, "other") for row in rows], "text string, lang string, n string").repartition(5)
     found = collocations(documents, least=10, longest=longest, top=40)
