@@ -85,19 +85,3 @@ def feed_buckets(spark: SparkSession, data_dir: str) -> int:
 
     return buckets_for(read_deliveries(spark, data_dir).count(), 1)
 
-
-def state_buckets(spark: SparkSession, data_dir: str) -> int:
-    """Bucket count for incremental fact state, sized so that the busiest order date's
-    partitions stay near the target size (a hot day must not overfill its partitions)."""
-    from pyspark.sql import functions as F
-
-    from lateflow.streaming.state import buckets_for
-
-    orders = read_orders(spark, data_dir)
-    per_day = orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("n"))
-    busiest = per_day.agg(F.max("n").alias("n"), F.sum("n").alias("total")).first()
-    if not busiest or not busiest["total"]:
-        return 1
-    feed_rows = read_deliveries(spark, data_dir).count()
-    rows_on_busiest_day = busiest["n"] * feed_rows / busiest["total"]
-    return buckets_for(rows_on_busiest_day, 1)

@@ -18,7 +18,7 @@ from lateflow import __version__
 from lateflow.operators import cases, explain, facts, features, kpis, metrics, models, splits, staging
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_orders
-from lateflow.sources.store import TableStore, init_tables, register_views
+from lateflow.sources.store import TableStore, init_tables, publish_queue
 from lateflow.streaming.state import FactState
 
 
@@ -56,7 +56,6 @@ def incremental_daily_kpis(
     data_dir: str,
     cutoff: str = "2024-03-01 00:00:00",
     store: TableStore | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Build the daily table from rows ingested before ``cutoff``, then fold in the rest.
 
@@ -68,7 +67,7 @@ def incremental_daily_kpis(
     store = store or job_store(spark, "incremental_kpis", data_dir)
     feed = read_deliveries(spark, data_dir)
     at = F.lit(dt.datetime.fromisoformat(cutoff).isoformat(sep=" ")).cast("timestamp_ntz")
-    state = FactState(store, inputs.clean_orders(spark, data_dir), buckets or inputs.state_buckets(spark, data_dir))
+    state = FactState(store, inputs.clean_orders(spark, data_dir))
     if not store.exists(state.daily_name):  # the last table that a rebuild writes
         state.rebuild(feed.where(F.col("ingested_at") < at))
     state.apply(feed.where(F.col("ingested_at") >= at))
@@ -82,7 +81,7 @@ def logistic_job(spark: SparkSession, data_dir: str, store: TableStore | None =
     """Stratified split, fit on 'train', evaluate on 'test', score every order, publish.
 
     Writes ``delivery_risk_scores`` (without the split), the hold-out AUC and classification
-    report, and re-registers the queue views. Returns one row per order with its split.
+    report, and publishes the queue. Returns one row per order with its split.
     """
     store = store or job_store(spark, "ops", data_dir)
     prepared = inputs.model_input(spark, data_dir)
@@ -101,10 +100,17 @@ def logistic_job(spark: SparkSession, data_dir: str, store: TableStore | None =
         "delivery_risk_scores",
     )
     store.replace(inputs.fact(spark, data_dir), "fact_delivery_enriched")
-    register_views(store)
+    publish_queue(store)
     return scored.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score", "split")
 
 
+def _publish_scores(store: TableStore, scores: DataFrame) -> None:
+    """Reload the score table, and the queue that follows from it wherever there is a fact to rank."""
+    store.reload(scores, "delivery_risk_scores")
+    if store.exists("fact_delivery_enriched"):
+        publish_queue(store)
+
+
 def boosted_job(
     spark: SparkSession,
     data_dir: str,
@@ -131,7 +137,7 @@ def _publish_boosted(store: TableStore, prepared: DataFrame, params: models.Boos
     scores = models.boosted_probability(model, prepared, "delay_risk_score").select(
         "order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"
     )
-    store.reload(scores, "delivery_risk_scores")
+    _publish_scores(store, scores)
     shap_rows = explain.tree_shap(prepared, explain.trees_from_saved_gbt(spark, path))
     explanations = store.replace(explain.top_drivers(shap_rows), "delivery_risk_explanations")
     store.replace(explain.global_importance(explanations), "shap_global_importance")
@@ -154,7 +160,6 @@ def ops_daily_run(
     fact = ops_refresh(spark, data_dir, store)
     table = store.replace(features.delay_features(fact, inputs.basket(spark, data_dir)), "ml_delay_features_noleak")
     _publish_boosted(store, features.prepare_features(table), params)
-    register_views(store)
     return spark.newSession().table("v_today_risk_queue_banded")
 
 
@@ -188,7 +193,7 @@ def retrain_job(
     kept = "candidate" if better else "current"
     models.save_model(fitted[kept], models.model_folder(store.root, "boosted"))
     published = scored.withColumn("delay_risk_score", F.col(f"{kept}_score"))
-    store.reload(published.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"), "delivery_risk_scores")
+    _publish_scores(store, published.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"))
     return published.select("order_id", "label", "split", "current_score", "candidate_score", "delay_risk_score")
 
 

@@ -17,7 +17,7 @@ from lateflow.operators import explain, metrics, models, splits
 from lateflow.operators.features import labelled
 from lateflow.plans import inputs
 from lateflow.session import tables_root
-from lateflow.sources.store import TableStore
+from lateflow.sources.store import path_exists
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def _model_path(spark: SparkSession, data_dir: str, params: models.BoostedParams
 def _saved_boosted(spark: SparkSession, data_dir: str, params: models.BoostedParams) -> str:
     """The folder of the saved model, fitted first where there is none yet."""
     path = _model_path(spark, data_dir, params)
-    if not TableStore(spark, path).exists("metadata"):
+    if not path_exists(spark, f"{path}/metadata"):
         models.save_model(fit_boosted(spark, data_dir, params)[1], path)
     return path
 

@@ -33,7 +33,7 @@ def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored current deliveries; running it again changes nothing."""
-    state = DeliveryState(job_store(spark, "ops", data_dir), inputs.feed_buckets(spark, data_dir))
+    state = DeliveryState(job_store(spark, "ops", data_dir))
     state.apply(read_deliveries(spark, data_dir))
     return state.current()
 
@@ -82,8 +82,7 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _queue_view(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
     """Store a queue of stand-in scores and publish it as a lasting view beside those of trained scores."""
     kept = _kept(spark, data_dir, name, rows)
-    path = job_store(spark, "ops", data_dir).path(name)
-    spark.sql(f"CREATE OR REPLACE VIEW v_{name} AS SELECT * FROM parquet.`{path}`")
+    job_store(spark, "ops", data_dir).create_view(f"v_{name}", name, kept.columns)
     return kept.orderBy(*risk.queue_order())
 
 

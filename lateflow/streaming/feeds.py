@@ -26,7 +26,7 @@ from lateflow.operators import cases as case_ops
 from lateflow.operators.features import first_deliveries
 from lateflow.schemas import CASE_REQUESTS, CASE_UPDATES, DELAY_CASES
 from lateflow.sources.store import TableStore
-from lateflow.streaming.state import DEFAULT_BUCKETS, DeliveryState, FactState, bucket_of
+from lateflow.streaming.state import DEFAULT_BUCKETS, ROWS_PER_PARTITION, DeliveryState, FactState, bucket_of
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
@@ -56,20 +56,20 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 def delivery_merge_stream(
-    feed: DataFrame, store: TableStore, progress: str, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, store: TableStore, progress: str, rows_per_bucket: int = ROWS_PER_PARTITION
 ) -> DataFrame:
     """Upsert the feed into ``current_deliveries`` by delivery key; returns the final table."""
-    state = DeliveryState(store, buckets)
+    state = DeliveryState(store, rows_per_bucket)
     run_available(feed, lambda batch, _id: state.apply(batch), progress)
     return state.current()
 
 
 def daily_ontime_stream(
-    feed: DataFrame, orders: DataFrame, store: TableStore, progress: str, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, orders: DataFrame, store: TableStore, progress: str, rows_per_bucket: int = ROWS_PER_PARTITION
 ) -> DataFrame:
     """Keep the daily on-time table current; every batch also publishes the new rows of the
     dates it changed to ``kpi_daily_changes`` (one partition per batch id)."""
-    state = FactState(store, orders, buckets)
+    state = FactState(store, orders, rows_per_bucket)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = state.apply(batch)
@@ -86,11 +86,11 @@ def daily_ontime_stream(
 
 
 def delay_reasons_stream(
-    feed: DataFrame, orders: DataFrame, store: TableStore, progress: str, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, orders: DataFrame, store: TableStore, progress: str, rows_per_bucket: int = ROWS_PER_PARTITION
 ) -> DataFrame:
     """Keep late-delivery reason counts current; a delivery that stops being late leaves its
     old reason's count."""
-    state = FactState(store, orders, buckets)
+    state = FactState(store, orders, rows_per_bucket)
     run_available(feed, lambda batch, _id: state.apply(batch), progress)
     return state.reasons()
 
@@ -101,8 +101,8 @@ class AlertState:
     name = "risk_alerts"
     events = "risk_alert_events"
 
-    def __init__(self, store: TableStore, facts: FactState, basket: DataFrame):
-        self.store, self.facts = store, facts
+    def __init__(self, store: TableStore, facts: FactState, basket: DataFrame, buckets: int = DEFAULT_BUCKETS):
+        self.store, self.facts, self.buckets = store, facts, store.setting("alert_buckets", buckets)
         self.basket = basket.select("order_id", "total_items")
 
     def current(self) -> DataFrame:
@@ -116,7 +116,6 @@ class AlertState:
         touched = self.facts.apply(batch)
         if not touched:
             return
-        buckets = self.facts.buckets
         orders = batch.select("order_id").distinct()
         rows = self.facts.partitions(touched).join(orders, "order_id", "left_semi")
         first = first_deliveries(rows).join(self.basket, "order_id", "left")
@@ -126,8 +125,8 @@ class AlertState:
             "delivery_partner_id",
             round_score(standin_score("distance_km", "total_items")).alias("risk_score"),
         )
-        high = scored.where(risk_band("risk_score") == "High").withColumn("bucket", bucket_of("order_id", buckets))
-        hit = sorted({int(r[1]) for r in touched})
+        high = scored.where(risk_band("risk_score") == "High").withColumn("bucket", bucket_of("order_id", self.buckets))
+        hit = sorted(r[0] for r in orders.select(bucket_of("order_id", self.buckets)).distinct().collect())
         before = (
             self.store.read(self.name).where(F.col("bucket").isin(hit) & F.col("order_id").isNotNull())
             if self.store.exists(self.name)
@@ -167,7 +166,7 @@ def risk_alerts_stream(
 ) -> DataFrame:
     """Raise an alert while an order's stand-in score is in the High band, withdraw it when the
     order's first delivery changes and the score drops; returns the current alerts."""
-    alerts = AlertState(store, FactState(store, orders, buckets), basket)
+    alerts = AlertState(store, FactState(store, orders), basket, buckets)
     run_available(feed, alerts.apply, progress)
     return alerts.current()
 

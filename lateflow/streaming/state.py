@@ -4,7 +4,7 @@ Two stored tables carry the state, both partitioned so that a batch rewrites onl
 touches:
 
 * ``current_deliveries``: the latest version of every delivery attempt, partitioned by a hash
-  bucket of order_id.
+  bucket of its key.
 * ``fact_state``: the current fact rows (with the ingested_at of their version), partitioned
   by (order_date, bucket), and beside it ``kpi_daily_sums`` and ``kpi_reason_counts``, the
   additive KPI sums and late-reason counts of each of those partitions.
@@ -14,11 +14,15 @@ older than the stored one never overwrites it), recomputes the sums of exactly t
 partitions from their merged rows, and rewrites the daily rows of the touched dates from the
 stored sums. Every step is recomputed from stored state rather than adjusted by deltas, so
 replaying a batch after a stop part-way changes nothing: no row is counted twice or lost.
+
+State starts with one bucket and grows by extendible hashing: a bucket that has become too large is
+split by further bits of the hash, and all others stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +31,70 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from lateflow.functions.expressions import clean_reason, delay_minutes, late_flag, partner_key, store_key
 from lateflow.operators import kpis
 from lateflow.operators.facts import FACT_COLUMNS
-from lateflow.operators.staging import merge_delivery_updates
+from lateflow.operators.staging import DELIVERY_KEY, merge_delivery_updates
 from lateflow.schemas import DELIVERIES
 from lateflow.session import cut_lineage
 from lateflow.sources.store import TableStore
 
 DEFAULT_BUCKETS = 8
-# Target size of one (order_date, bucket) partition of the fact state, in rows.
+# Size at which a bucket is split, in rows.
 ROWS_PER_PARTITION = 1_000_000
+# Most hash bits by which buckets are told apart; rows of one key can't be split further.
+MOST_BITS = 24
+
+
+class GrowingBuckets:
+    """Buckets of a stored table, read from its partitions (the last partition column is ``bucket``).
+
+    Bucket 1 holds every hash. A bucket that is split gives way to two that also look at the next bit:
+    bucket ``2**bits + rest`` holds the hashes whose last ``bits`` bits are ``rest``. ``group`` names the
+    partition column, if any, within which a table has buckets of its own.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: Sequence[str], group: str | None = None):
+        self.store, self.name, self.key, self.group = store, name, list(key), group
+        self.split: set[str] = set()
+        if store.exists(name):
+            for part in store.contents(name).parts:
+                if part:
+                    above, bucket = self.parse(part)
+                    self._mark_above(above, bucket)
+
+    @staticmethod
+    def parse(part: str) -> tuple[str, int]:
+        """The group (as in a partition path) and the bucket of a partition."""
+        above, bucket = part.rsplit("bucket=", 1)
+        return above.rstrip("/").split("=", 1)[-1], int(bucket)
+
+    def _mark_above(self, group: str, bucket: int) -> None:
+        bits = bucket.bit_length() - 1
+        for k in range(bits):
+            self.split.add(f"{group}/{(1 << k) + (bucket & ((1 << k) - 1))}")
+
+    def mark_split(self, group: str, bucket: int, rows: int, limit: int) -> None:
+        """Split a bucket by as many bits as bring its rows below the limit on average."""
+        bits = bucket.bit_length() - 1
+        wanted = min(MOST_BITS, bits + max(1, (-(-rows // limit) - 1).bit_length()))
+        rest = bucket - (1 << bits)
+        for more in range(1 << (wanted - bits)):
+            self._mark_above(group, (1 << wanted) + (more << bits) + rest)
+
+    def column(self) -> Column:
+        """The bucket of a row: the first one on the way down that has not been split."""
+        hashed = F.xxhash64(*self.key)
+        group = F.coalesce(F.col(self.group).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) if self.group else F.lit("")
+        levels: dict[int, list[str]] = {}
+        for node in self.split:
+            levels.setdefault(int(node.rsplit("/", 1)[1]).bit_length() - 1, []).append(node)
+        found = F.lit(None).cast("int")
+        for bits in range(len(levels), -1, -1):
+            bucket = (hashed.bitwiseAND(F.lit((1 << bits) - 1)) + F.lit(1 << bits)).cast("int")
+            if bits in levels:
+                inside = F.concat(group, F.lit("/"), bucket.cast("string")).isin(sorted(levels[bits]))
+                found = F.when(~inside, bucket).otherwise(found)
+            else:
+                found = bucket
+        return found
 
 
 def buckets_for(rows: int, days: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
@@ -60,6 +120,16 @@ def _partition_filter(rows: list, date_col: str = "order_date") -> Column:
     return cond
 
 
+def _folder(day: dt.date | None) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+
+
+def _pair(part: str) -> tuple[dt.date | None, int]:
+    """The order date and bucket of a partition path."""
+    day, bucket = GrowingBuckets.parse(part)
+    return (None if day == _folder(None) else dt.date.fromisoformat(day)), bucket
+
+
 def _dates_filter(days: Iterable, date_col: str = "order_date") -> Column:
     days = list(days)
     dated = [d for d in days if d is not None]
@@ -74,15 +144,19 @@ class DeliveryState:
 
     name = "current_deliveries"
 
-    def __init__(self, store: TableStore, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.buckets = store, store.setting("delivery_buckets", buckets)
+    def __init__(self, store: TableStore, rows_per_bucket: int = ROWS_PER_PARTITION):
+        self.store, self.limit = store, rows_per_bucket
         self.schema = StructType(DELIVERIES.fields + [StructField("bucket", IntegerType())])
 
     def current(self) -> DataFrame:
         return self.store.read(self.name, self.schema).drop("bucket")
 
+    def _buckets(self) -> GrowingBuckets:
+        return GrowingBuckets(self.store, self.name, DELIVERY_KEY)
+
     def apply(self, batch: DataFrame) -> None:
-        b = batch.withColumn("bucket", bucket_of("order_id", self.buckets))
+        buckets = self._buckets()
+        b = batch.withColumn("bucket", buckets.column())
         touched = [int(r[0]) for r in b.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -90,9 +164,15 @@ class DeliveryState:
         if self.store.exists(self.name):
             stored = self.store.read(self.name, self.schema).where(F.col("bucket").isin(touched)).drop("bucket")
         merged = merge_delivery_updates(b.drop("bucket"), stored)
-        self.store.overwrite_partitions(
-            merged.withColumn("bucket", bucket_of("order_id", self.buckets)), self.name, ["bucket"]
-        )
+        written = self.store.overwrite_partitions(merged.withColumn("bucket", buckets.column()), self.name, ["bucket"])
+        sizes = written.where(F.col("bucket").isin(touched)).groupBy("bucket").count()
+        full = sizes.where((F.col("count") > self.limit) & (F.col("bucket") < 1 << MOST_BITS)).collect()
+        if full:
+            for r in full:
+                buckets.mark_split("", r["bucket"], r["count"], self.limit)
+            moved = written.where(F.col("bucket").isin([r["bucket"] for r in full])).withColumn("bucket", buckets.column())
+            self.store.overwrite_partitions(moved, self.name, ["bucket"], replaces=[f"bucket={r['bucket']}" for r in full])
+        self.store.remove_replaced(self.name)
 
 
 class FactState:
@@ -103,8 +183,9 @@ class FactState:
     reasons_name = "kpi_reason_counts"
     daily_name = "kpi_daily_ontime"
 
-    def __init__(self, store: TableStore, orders: DataFrame, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.buckets = store, store.setting("fact_buckets", buckets)
+    def __init__(self, store: TableStore, orders: DataFrame, rows_per_bucket: int = ROWS_PER_PARTITION):
+        self.store, self.limit = store, rows_per_bucket
+        self.buckets = GrowingBuckets(store, self.fact_name, ["order_id"], "order_date")
         self.orders = orders.select("order_id", "customer_id", "order_date")
         fact = self._fact_rows(store.spark.createDataFrame([], DELIVERIES))
         sums = kpis.daily_sums(fact, ("bucket",))
@@ -154,7 +235,7 @@ class FactState:
             delay_minutes().alias("delay_minutes"),
             late_flag().alias("is_late"),
             "ingested_at",
-            bucket_of("order_id", self.buckets).alias("bucket"),
+            self.buckets.column().alias("bucket"),
         )
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -166,22 +247,54 @@ class FactState:
 
     def apply(self, batch: DataFrame) -> list:
         """Fold a batch of feed rows in; returns the touched (order_date, bucket) partitions."""
+        self._follow([])
         new_rows = cut_lineage(self._fact_rows(merge_delivery_updates(batch)))
-        touched = new_rows.select("order_date", "bucket").distinct().collect()
+        touched = [tuple(r) for r in new_rows.select("order_date", "bucket").distinct().collect()]  # partitions, not rows
         if not touched:
             return []
         cond = _partition_filter(touched)
         rows = new_rows
         if self.store.exists(self.fact_name):
             rows = rows.unionByName(self._read(self.fact_name).where(cond).select(*new_rows.columns))
-        merged = self.store.overwrite_partitions(self._latest(rows), self.fact_name, ["order_date", "bucket"])
-        part = merged.where(cond)
-        self.store.overwrite_partitions(kpis.daily_sums(part, ("bucket",)), self.sums_name, ["order_date", "bucket"])
-        self.store.overwrite_partitions(self._reason_counts(part), self.reasons_name, ["order_date", "bucket"])
+        self.store.overwrite_partitions(self._latest(rows), self.fact_name, ["order_date", "bucket"])
+        self._follow(touched)
         days = sorted({r[0] for r in touched}, key=lambda d: (d is None, d))
         self._refresh_daily(days)
+        touched = self._split(touched)
+        for name in (self.fact_name, self.sums_name, self.reasons_name, self.daily_name):
+            self.store.remove_replaced(name)
         return touched
 
+    def _follow(self, touched: list) -> None:
+        """Bring sums and reason counts in line with the fact: touched partitions, and those that a split
+        made or removed (also one in an earlier run that stopped before it came here)."""
+        if not self.store.exists(self.fact_name):
+            return
+        now = set(self.store.contents(self.fact_name).parts) - {""}
+        for name, count in ((self.sums_name, lambda part: kpis.daily_sums(part, ("bucket",))), (self.reasons_name, self._reason_counts)):
+            held = set(self.store.contents(name).parts) - {""} if self.store.exists(name) else set()
+            due = {*touched, *map(_pair, now - held)}
+            if due or held - now:
+                part = self._read(self.fact_name).where(_partition_filter(list(due)))
+                self.store.overwrite_partitions(count(part), name, ["order_date", "bucket"], replaces=sorted(held - now))
+
+    def _split(self, touched: list) -> list:
+        """Split the touched partitions that hold too many rows; returns the partitions that now hold theirs."""
+        sums = self._read(self.sums_name).where(_partition_filter(touched) & (F.col("deliveries") > self.limit))
+        full = {(r["order_date"], r["bucket"]): r["deliveries"] for r in sums.collect()}
+        full = {pair: rows for pair, rows in full.items() if pair[1] < 1 << MOST_BITS}
+        if not full:
+            return touched
+        for (day, bucket), rows in full.items():
+            self.buckets.mark_split(_folder(day), bucket, rows, self.limit)
+        moved = self._read(self.fact_name).where(_partition_filter(list(full))).withColumn("bucket", self.buckets.column())
+        gone = [f"order_date={_folder(day)}/bucket={bucket}" for day, bucket in full]
+        before = set(self.store.contents(self.fact_name).parts)
+        self.store.overwrite_partitions(moved, self.fact_name, ["order_date", "bucket"], replaces=gone)
+        self._follow([])
+        made = set(self.store.contents(self.fact_name).parts) - before
+        return [pair for pair in touched if pair not in full] + [_pair(part) for part in made]
+
     def partitions(self, touched: list) -> DataFrame:
         """The stored fact rows of the given (order_date, bucket) partitions."""
         return self._read(self.fact_name).where(_partition_filter(touched))
@@ -202,10 +315,12 @@ class FactState:
 
     def rebuild(self, feed: DataFrame) -> None:
         """Replace all state with the fold of ``feed`` (a full recomputation)."""
+        self.buckets.split.clear()
         rows = self._fact_rows(merge_delivery_updates(feed))
         fact = self.store.replace(rows, self.fact_name, ["order_date", "bucket"])
         sums = self.store.replace(kpis.daily_sums(fact, ("bucket",)), self.sums_name, ["order_date", "bucket"])
         self.store.replace(self._reason_counts(fact), self.reasons_name, ["order_date", "bucket"])
+        self._split([_pair(part) for part in self.store.contents(self.fact_name).parts if part])
         self.store.replace(kpis.finish_daily(kpis.combine_sums(sums, ["order_date"])), self.daily_name, ["order_date"])
 
     def _refresh_daily(self, days: list) -> None:

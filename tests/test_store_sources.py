@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import threading
 
 from lateflow import schemas
 from lateflow.sources.jdbc import range_predicates
-from lateflow.sources.store import TableStore, init_tables, register_views
+from lateflow.sources.store import TableStore, init_tables, publish_queue
 
 
 def test_reload_keeps_schema_and_views_survive(spark, scratch_dir):
@@ -22,11 +24,15 @@ def test_reload_keeps_schema_and_views_survive(spark, scratch_dir):
     scores = spark.createDataFrame([("o1", "2024-01-01", "s", "p", 0.91234)], "order_id string, order_date string, store_id string, delivery_partner_id string, delay_risk_score double")
     store.reload(scores, "delivery_risk_scores")
     assert store.read("delivery_risk_scores").schema == schemas.RISK_SCORES
-    register_views(store)
+    publish_queue(store)
     assert [tuple(r) for r in spark.sql("SELECT order_id, risk_score, risk_band FROM v_today_risk_queue_banded").collect()] == [
         ("o1", 0.9123, "High")
     ]
     store.reload(scores.withColumn("delay_risk_score", scores.delay_risk_score - 0.5), "delivery_risk_scores")
+    publish_queue(store, database="north")
+    assert spark.sql("SELECT risk_band FROM north.v_today_risk_queue_banded").first()[0] == "Low"
+    assert spark.sql("SELECT risk_band FROM v_today_risk_queue_banded").first()[0] == "High"
+    publish_queue(store)
     assert spark.sql("SELECT risk_band FROM v_today_risk_queue_banded").first()[0] == "Low"
     init_tables(store)
     assert store.read("delivery_risk_scores").count() == 1
@@ -52,15 +58,68 @@ def test_range_predicates_cover_every_value_once():
     assert ts[0] == "t < '2024-01-03 00:00:00'" and ts[1] == "t >= '2024-01-03 00:00:00'"
 
 
-def test_a_stopped_write_is_finished_when_the_store_opens_again(spark, scratch_dir):
-    """The stop is made up: the table's files are gone, and only the rows stored as pending are left."""
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, scratch_dir):
+    """The stop is made up: rows of a further version lie in the table's folder, but it was never published."""
     store = TableStore(spark, scratch_dir)
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, part string")
-    rows.write.parquet(store.path("_pending/1=kept=parts=part="))
-    reopened = TableStore(spark, scratch_dir)
-    assert sorted(r["id"] for r in reopened.read("kept").collect()) == [1, 2]
-    reopened.overwrite_partitions(reopened.read("kept", rows.schema).where("part = 'a'").limit(0).unionByName(rows.where("id = 2")), "kept", ["part"])
-    assert TableStore(spark, scratch_dir).read("kept").count() == 2
+    store.replace(rows, "kept", ["part"])
+    rows.write.partitionBy("part").parquet(store.path("kept", "99999999999999999999-stopped"))
+    assert sorted(map(tuple, TableStore(spark, scratch_dir).read("kept").collect())) == [(1, "a"), (2, "b")]
+
+
+def test_versions_stay_readable_and_partitions_are_replaced_alone(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, part string")
+    store.replace(rows, "kept", ["part"])
+    (first,) = store.versions("kept")
+    b_files = {f for f in store.read("kept").inputFiles() if "part=b" in f}
+    stored = store.read("kept")
+    store.overwrite_partitions(stored.where("part = 'a'").selectExpr("id + 10 AS id", "part"), "kept", ["part"])  # reads the table it goes to
+    store.overwrite_partitions(rows.limit(0), "kept", ["part"])
+    assert sorted(r.id for r in store.read("kept").collect()) == [2, 3, 11]
+    assert sorted(r.id for r in store.read("kept", version=first).collect()) == [1, 2, 3]
+    assert b_files <= set(store.read("kept").inputFiles())
+    store.overwrite_partitions(rows.where("id = 2").selectExpr("id", "'c' AS part"), "kept", ["part"], replaces=["part=b"])
+    assert sorted((r.id, r.part or "") for r in store.read("kept").collect()) == [(2, "c"), (3, ""), (11, "a")]
+    store.remove_replaced("kept", keep=1)
+    assert sorted(r.id for r in store.read("kept").collect()) == [2, 3, 11]
+    store.replace(rows.limit(0), "kept", ["part"])
+    assert store.read("kept").schema == rows.schema and store.read("kept").count() == 0
+
+
+def test_other_sessions_see_whole_versions_while_a_table_is_written(spark, scratch_dir):
+    TableStore(spark, scratch_dir).replace(spark.range(20_000), "busy")
+    seen, failed, done = [], [], threading.Event()
+
+    def look() -> None:
+        try:
+            while not done.is_set():
+                seen.append(TableStore(spark.newSession(), scratch_dir).read("busy").count())
+        except Exception as error:  # shown by the assertion below
+            failed.append(error)
+
+    reader = threading.Thread(target=look)
+    reader.start()
+    for k in range(1, 9):
+        TableStore(spark, scratch_dir).replace(spark.range(20_000 + k), "busy")
+    done.set()
+    reader.join()
+    assert not failed and set(seen) <= {20_000 + k for k in range(9)} and seen == sorted(seen)
+    assert TableStore(spark, scratch_dir).read("busy").count() == 20_008
+
+
+def test_two_writers_of_different_partitions_both_count(spark, scratch_dir):
+    rows = spark.createDataFrame([(k, k % 4) for k in range(40)], "id int, part int")
+    TableStore(spark, scratch_dir).replace(rows, "shared", ["part"])
+    stores = [TableStore(spark, scratch_dir) for _ in range(4)]
+    write = lambda k: stores[k].overwrite_partitions(rows.where(f"part = {k}").selectExpr("id + 100 AS id", "part"), "shared", ["part"])
+    writers = [threading.Thread(target=write, args=(k,)) for k in range(4)]
+    for writer in writers:
+        writer.start()
+    for writer in writers:
+        writer.join()
+    assert sorted(r.id for r in TableStore(spark, scratch_dir).read("shared").collect()) == list(range(100, 140))
+    assert len(os.listdir(os.path.join(scratch_dir, "shared", "_versions"))) >= 5
 
 
 def test_settings_keep_their_first_value(spark, scratch_dir):
