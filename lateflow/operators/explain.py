@@ -23,9 +23,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.operators.boosting import BoostedModel
 from lateflow.schemas import FEATURES, SHAP_ROWS
 
 
@@ -217,56 +218,23 @@ def pinned_trees() -> list[Tree]:
     return [tree0, tree1]
 
 
-def trees_from_saved_gbt(spark: SparkSession, model_path: str) -> list[Tree]:
-    """Read a saved MLlib boosted model's trees, leaf values converted to log-odds.
-
-    MLlib's probability is ``sigmoid(2·Σ wₜ·treeₜ(x))``, so a leaf's log-odds value is
-    ``2·wₜ·prediction``; a node's cover is its training weight ``impurityStats[0]``.
-    """
-    meta = spark.read.parquet(f"{model_path}/treesMetadata")
-    if "treeID" in meta.columns:
-        meta = meta.select("treeID", "weights")
-    else:  # stored as an unnamed (tree id, metadata, weight) tuple
-        cols = meta.columns
-        meta = meta.select(F.col(cols[0]).alias("treeID"), F.col(cols[2]).alias("weights"))
-    weights = {int(r["treeID"]): float(r["weights"]) for r in meta.collect()}
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.impurityStats",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.split.featureIndex",
-        "nodeData.split.leftCategoriesOrThreshold",
-    )
-    trees: dict[int, Tree] = {}
-    for r in nodes.collect():
-        tid = int(r["treeID"])
-        leaf = int(r["leftChild"]) < 0
-        thresholds = r["leftCategoriesOrThreshold"] or [0.0]
-        trees.setdefault(tid, {})[int(r["id"])] = Node(
-            cover=float(r["impurityStats"][0]),
-            value=2.0 * weights[tid] * float(r["prediction"]) if leaf else 0.0,
-            feature=-1 if leaf else int(r["featureIndex"]),
-            threshold=float(thresholds[0]),
-            left=int(r["leftChild"]),
-            right=int(r["rightChild"]),
-        )
-    return [_reindex(trees[t]) for t in sorted(trees)]
-
-
-def _reindex(tree: Tree) -> Tree:
-    """Renumber nodes so the root is 0 (MLlib stores the root with the smallest id)."""
-    root = min(tree)
-    if root == 0:
-        return tree
-    out = {}
-    for nid, n in tree.items():
-        out[nid - root] = Node(
-            n.cover, n.value, n.feature, n.threshold, n.left - root if n.left >= 0 else -1, n.right - root if n.right >= 0 else -1
-        )
-    return out
+def trees_of(model: BoostedModel) -> list[Tree]:
+    """The trees of a fitted model; a node's cover is the number of training rows that reached it."""
+    trees = []
+    for fitted in model.trees:
+        tree = {}
+        for k in np.flatnonzero(fitted.rows):
+            inner = bool(fitted.feature[k] >= 0)
+            tree[int(k) - 1] = Node(
+                cover=float(fitted.rows[k]),
+                value=0.0 if inner else float(fitted.value[k]),
+                feature=int(fitted.feature[k]),
+                threshold=float(fitted.threshold[k]),
+                left=2 * int(k) - 1 if inner else -1,
+                right=2 * int(k) if inner else -1,
+            )
+        trees.append(tree)
+    return trees
 
 
 # Explanation tables ----------------------------------------------------------------------

@@ -92,3 +92,26 @@ def late_delivery_list(fact: DataFrame) -> DataFrame:
         "delay_minutes",
         clean_reason().alias("reason"),
     )
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Deliveries that one version of the fact adds to or changes in the one before.
+
+    A delivery is (order_id, promised_time), a NULL promise being a value of its own; NULL equals NULL and
+    NaN equals NaN. ``changed_columns`` keeps the fact's column order and is empty for 'added'.
+    """
+    old = before.select(*[F.col(c).alias(f"_{c}") for c in FACT_COLUMNS])
+    same_delivery = (F.col("order_id") == F.col("_order_id")) & F.col("promised_time").eqNullSafe(F.col("_promised_time"))
+    both = after.join(old, same_delivery, "left")
+    known = F.col("_order_id").isNotNull()
+    differing = F.array_compact(F.array(*[F.when(known & ~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in FACT_COLUMNS]))
+    return both.withColumn("changed_columns", differing).where(~known | (F.size("changed_columns") > 0)).select(
+        "order_id",
+        "promised_time",
+        F.when(known, "changed").otherwise("added").alias("change"),
+        "changed_columns",
+        F.col("_is_late").alias("late_before"),
+        F.col("is_late").alias("late_after"),
+        F.col("_delay_minutes").alias("delay_before"),
+        F.col("delay_minutes").alias("delay_after"),
+    )

@@ -1,7 +1,7 @@
-"""Late-delivery models on MLlib: standardized L2 logistic regression and boosted trees.
+"""Late-delivery model: standardized L2 logistic regression.
 
 Training reads the feature frame on the executors; only fitted parameters (a handful of
-numbers, or the trees) reach the driver. Scoring with the logistic model is a plain column
+numbers) reach the driver. Scoring with the logistic model is a plain column
 expression, so it stays inside whole-stage codegen.
 """
 
@@ -14,8 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,78 +196,6 @@ def score_with(model: LogisticModel, prepared: DataFrame) -> DataFrame:
     )
 
 
-# Boosted trees -------------------------------------------------------------------------------
-
-
-@dataclass(frozen=True)
-class BoostedParams:
-    trees: int = 300
-    depth: int = 4
-    rate: float = 0.05
-    subsample: float = 0.9
-    colsample: float = 0.9
-    seed: int = 42
-    max_bins: int = 256
-    partitions: int = 16
-
-
-def _vectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("_fv", array_to_vector(F.col("features")))
-
-
-def train_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> GBTClassificationModel:
-    """Gradient-boosted trees on log loss over the zero-filled features; no early stopping.
-
-    MLlib samples features per node (``featureSubsetStrategy``) and rows per tree without
-    replacement; scores are ``sigmoid(2·margin)``. Which rows a tree samples depends on where they lie,
-    so rows are dealt by order_id into ``params.partitions`` sorted partitions: the same rows and
-    parameters give the same model on any cluster. Raise it with the data, to about a million rows each.
-    """
-    data = _vectors(train.where(F.col("label").isNotNull())).select(
-        "order_id",
-        "_fv", F.col("label").cast("double").alias("label")
-    )
-    data = data.repartition(params.partitions, "order_id").sortWithinPartitions("order_id").drop("order_id").persist()
-    gbt = GBTClassifier(
-        featuresCol="_fv",
-        labelCol="label",
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.rate,
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(params.colsample),
-        seed=params.seed,
-        maxBins=params.max_bins,
-        lossType="logistic",
-    )
-    try:
-        return gbt.fit(data)
-    finally:
-        data.unpersist()
-
-
-def boosted_probability(model: GBTClassificationModel, df: DataFrame, out: str = "score") -> DataFrame:
-    """Append the predicted probability of late delivery to every row of ``df``."""
-    m = model.copy()
-    m.setFeaturesCol("_fv").setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
-    scored = m.transform(_vectors(df))
-    return scored.withColumn(out, vector_to_array(F.col("_prob"))[1]).drop("_fv", "_prob", "_raw", "_pred")
-
-
-def save_model(model: GBTClassificationModel, path: str) -> str:
-    """Write the model folder, replacing any earlier one."""
-    model.write().overwrite().save(path)
-    return path
-
-
-def load_model(path: str, session: SparkSession | None = None) -> GBTClassificationModel:
-    """Load a saved model, optionally through another session (for example a new one)."""
-    reader = GBTClassificationModel.read()
-    if session is not None:
-        reader = reader.session(session)
-    return reader.load(path)
-
-
 def model_folder(root: str, name: str) -> str:
     return os.path.join(root.rstrip("/"), "models", name)
 

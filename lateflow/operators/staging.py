@@ -99,6 +99,12 @@ def merge_delivery_updates(
     )
 
 
+def merge_corrected(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Latest versions over the feed and its corrections together; of versions that tie, the correction is newer."""
+    own, later = (rows.select(F.lit(k).alias("_correction"), "*") for k, rows in enumerate((feed, corrections)))
+    return merge_delivery_updates(own.unionByName(later)).drop("_correction")
+
+
 def orphan_deliveries(current_deliveries: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Current deliveries whose order_id matches no staged order (exact, case-sensitive)."""
     known = raw_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()

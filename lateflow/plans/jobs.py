@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lateflow import __version__
 from lateflow.operators import cases, explain, facts, features, kpis, metrics, models, splits, staging
+from lateflow.operators.boosting import BoostedParams, fit_boosted, save_boosted
 from lateflow.plans import inputs
-from lateflow.sources.staged import read_case_requests, read_case_updates, read_deliveries, read_orders
+from lateflow.sources.staged import read_case_requests, read_case_updates, read_corrections, read_deliveries, read_orders
 from lateflow.sources.store import TableStore, init_tables, publish_queue
 from lateflow.streaming.state import FactState
 
@@ -51,6 +52,20 @@ def ops_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = N
     return fact
 
 
+def fact_revisions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the fact from the feed alone and then with the rider app's corrections; returns what changed.
+
+    Both are versions of one table, and the comparison reads them as published.
+    """
+    store = store or job_store(spark, "revisions", data_dir)
+    orders, feed = inputs.clean_orders(spark, data_dir), read_deliveries(spark, data_dir)
+    store.replace(facts.delivery_fact(orders, staging.merge_delivery_updates(feed)), "delivery_fact")
+    first = store.versions("delivery_fact")[-1]
+    corrected = staging.merge_corrected(feed, read_corrections(spark, data_dir))
+    after = store.replace(facts.delivery_fact(orders, corrected), "delivery_fact")
+    return facts.fact_changes(store.read("delivery_fact", version=first), after)
+
+
 def incremental_daily_kpis(
     spark: SparkSession,
     data_dir: str,
@@ -115,7 +130,7 @@ def boosted_job(
     spark: SparkSession,
     data_dir: str,
     store: TableStore | None = None,
-    params: models.BoostedParams = models.BoostedParams(),
+    params: BoostedParams = BoostedParams(),
 ) -> DataFrame:
     """Time split, fit, evaluate, save the model, score, explain the top five, publish.
 
@@ -124,22 +139,18 @@ def boosted_job(
     Returns the explanation rows.
     """
     store = store or job_store(spark, "ops", data_dir)
-    return _publish_boosted(store, inputs.model_input(spark, data_dir), params)
+    return _publish_boosted(store, store.replace(inputs.model_input(spark, data_dir), "ml_model_input"), params)
 
 
-def _publish_boosted(store: TableStore, prepared: DataFrame, params: models.BoostedParams) -> DataFrame:
-    spark = store.spark
+def _publish_boosted(store: TableStore, prepared: DataFrame, params: BoostedParams) -> DataFrame:
     split = splits.time_split(prepared)
-    model = models.train_boosted(split.where(F.col("split") == "train"), params)
-    path = models.save_model(model, models.model_folder(store.root, "boosted"))
-    test = models.boosted_probability(model, split.where(F.col("split") == "test"))
-    store.replace(metrics.roc_auc(test.select("order_id", "score", "label")), "boosted_holdout_auc")
-    scores = models.boosted_probability(model, prepared, "delay_risk_score").select(
-        "order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"
-    )
+    model = fit_boosted(split.where(F.col("split") == "train"), params)
+    save_boosted(model, store.spark, models.model_folder(store.root, "boosted"))
+    scores = prepared.select("order_id", "order_date", "store_id", "delivery_partner_id", model.probability().alias("delay_risk_score"))
     _publish_scores(store, scores)
-    shap_rows = explain.tree_shap(prepared, explain.trees_from_saved_gbt(spark, path))
-    explanations = store.replace(explain.top_drivers(shap_rows), "delivery_risk_explanations")
+    test = split.where(F.col("split") == "test").select("order_id", "label", model.probability().alias("score"))
+    store.replace(metrics.roc_auc(test), "boosted_holdout_auc")
+    explanations = store.replace(explain.top_drivers(explain.tree_shap(prepared, explain.trees_of(model))), "delivery_risk_explanations")
     store.replace(explain.global_importance(explanations), "shap_global_importance")
     return explanations
 
@@ -148,7 +159,7 @@ def ops_daily_run(
     spark: SparkSession,
     data_dir: str,
     store: TableStore | None = None,
-    params: models.BoostedParams = models.BoostedParams(),
+    params: BoostedParams = BoostedParams(),
 ) -> DataFrame:
     """The whole day's work over one set of tables: refresh, features, boosted scores, explanations, views.
 
@@ -159,7 +170,7 @@ def ops_daily_run(
     init_tables(store)
     fact = ops_refresh(spark, data_dir, store)
     table = store.replace(features.delay_features(fact, inputs.basket(spark, data_dir)), "ml_delay_features_noleak")
-    _publish_boosted(store, features.prepare_features(table), params)
+    _publish_boosted(store, store.replace(features.prepare_features(table), "ml_model_input"), params)
     return spark.newSession().table("v_today_risk_queue_banded")
 
 
@@ -167,7 +178,7 @@ def retrain_job(
     spark: SparkSession,
     data_dir: str,
     store: TableStore | None = None,
-    params: models.BoostedParams = models.BoostedParams(),
+    params: BoostedParams = BoostedParams(),
 ) -> DataFrame:
     """Fit a candidate on newer orders and publish its scores if it does at least as well as the current model.
 
@@ -179,19 +190,18 @@ def retrain_job(
     prepared = store.replace(inputs.model_input(spark, data_dir), "retrain_input")
     split = splits.time_split(prepared, 0.8)
     fitted = {
-        "current": models.train_boosted(splits.time_split(prepared, 0.6).where("split = 'train'"), params),
-        "candidate": models.train_boosted(split.where("split = 'train'"), params),
+        "current": fit_boosted(splits.time_split(prepared, 0.6).where("split = 'train'"), params),
+        "candidate": fit_boosted(split.where("split = 'train'"), params),
     }
     scored = prepared.join(split.select("order_id", "split"), "order_id", "left")
-    for name, model in fitted.items():
-        scored = models.boosted_probability(model, scored, f"{name}_score")
+    scored = scored.withColumns({f"{name}_score": model.probability() for name, model in fitted.items()})
     scored = store.replace(scored.drop("features"), "retrain_scored")
     test = scored.where("split = 'test'")
     found = [metrics.roc_auc(test, f"{name}_score").select(F.lit(name).alias("model"), "*") for name in fitted]
     auc = {row["model"]: row["auc"] for row in store.replace(found[0].unionByName(found[1]), "retrain_auc").collect()}
     better = auc["candidate"] is not None and auc["candidate"] >= auc["current"]
     kept = "candidate" if better else "current"
-    models.save_model(fitted[kept], models.model_folder(store.root, "boosted"))
+    save_boosted(fitted[kept], spark, models.model_folder(store.root, "boosted"))
     published = scored.withColumn("delay_risk_score", F.col(f"{kept}_score"))
     _publish_scores(store, published.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"))
     return published.select("order_id", "label", "split", "current_score", "candidate_score", "delay_risk_score")

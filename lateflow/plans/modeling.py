@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from lateflow.functions.expressions import standin_score_from_features
 from lateflow.operators import explain, metrics, models, splits
+from lateflow.operators.boosting import BoostedModel, BoostedParams, fit_boosted, load_boosted, save_boosted
 from lateflow.operators.features import labelled
 from lateflow.plans import inputs
 from lateflow.session import tables_root
-from lateflow.sources.store import path_exists
+from lateflow.sources.store import TableStore, path_exists
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,56 +84,53 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Boosted trees ---------------------------------------------------------------------------
 
 
-def fit_boosted(spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()):
-    """Time split of the model input, and the boosted model fitted on its 'train' rows."""
-    split = splits.time_split(_prepared(spark, data_dir))
-    model = models.train_boosted(split.where(F.col("split") == "train"), params)
-    return split, model
+def _stored_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input, stored once for splitting, fitting, scoring and explaining."""
+    folder = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return TableStore.for_session(spark, f"modeling-{folder}").replace(_prepared(spark, data_dir), "model_input")
 
 
-def _model_path(spark: SparkSession, data_dir: str, params: models.BoostedParams) -> str:
+def _model_path(spark: SparkSession, data_dir: str, params: BoostedParams) -> str:
     """The folder of the model for this input and these parameters."""
     key = hashlib.md5(f"{data_dir.rstrip('/')} {params}".encode()).hexdigest()[:10]
     return models.model_folder(tables_root(spark), f"boosted-{key}")
 
 
-def _saved_boosted(spark: SparkSession, data_dir: str, params: models.BoostedParams) -> str:
-    """The folder of the saved model, fitted first where there is none yet."""
-    path = _model_path(spark, data_dir, params)
-    if not path_exists(spark, f"{path}/metadata"):
-        models.save_model(fit_boosted(spark, data_dir, params)[1], path)
-    return path
+def _fitted(prepared: DataFrame, path: str, params: BoostedParams) -> tuple[DataFrame, BoostedModel]:
+    """Time split of the stored model input, and the model fitted on its 'train' rows and saved."""
+    split = splits.time_split(prepared)
+    model = fit_boosted(split.where(F.col("split") == "train"), params)
+    save_boosted(model, prepared.sparkSession, path)
+    return split, model
 
 
-def train_boosted(
-    spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
-) -> DataFrame:
-    split, model = fit_boosted(spark, data_dir, params)
-    models.save_model(model, _model_path(spark, data_dir, params))
-    test = split.where(F.col("split") == "test")
-    return models.boosted_probability(model, test).select("order_id", "label", "score")
+def train_boosted(spark: SparkSession, data_dir: str, params: BoostedParams = BoostedParams()) -> DataFrame:
+    split, model = _fitted(_stored_input(spark, data_dir), _model_path(spark, data_dir, params), params)
+    return split.where(F.col("split") == "test").select("order_id", "label", model.probability().alias("score"))
+
+
+def boosted_model_trees(spark: SparkSession, data_dir: str, params: BoostedParams = BoostedParams()) -> DataFrame:
+    """The nodes of the fitted model's trees, as they are saved."""
+    path = _model_path(spark, data_dir, params)
+    _fitted(_stored_input(spark, data_dir), path, params)
+    return load_boosted(spark, path).nodes(spark)
 
 
-def explain_trained_model(
-    spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
-) -> DataFrame:
-    path = _saved_boosted(spark, data_dir, params)
-    trees = explain.trees_from_saved_gbt(spark, path)
-    return explain.tree_shap(_prepared(spark, data_dir), trees)
+def explain_trained_model(spark: SparkSession, data_dir: str, params: BoostedParams = BoostedParams()) -> DataFrame:
+    """Contributions under the saved model, which is fitted first where there is none yet."""
+    path, prepared = _model_path(spark, data_dir, params), _stored_input(spark, data_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        _fitted(prepared, path, params)
+    return explain.tree_shap(prepared, explain.trees_of(load_boosted(spark, path)))
 
 
-def model_roundtrip(
-    spark: SparkSession, data_dir: str, params: models.BoostedParams = models.BoostedParams()
-) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, params: BoostedParams = BoostedParams()) -> DataFrame:
     """Score every order before saving and after reloading the saved model folder in a new
     session (sharing the cluster), as a separate scoring job would."""
-    _, model = fit_boosted(spark, data_dir, params)
-    path = models.save_model(model, _model_path(spark, data_dir, params))
-    loaded = models.load_model(path, spark.newSession())
-    prepared = _prepared(spark, data_dir).select("order_id", "features")
-    saved = models.boosted_probability(model, prepared, "score_saved")
-    reloaded = models.boosted_probability(loaded, saved, "score_loaded")
-    return reloaded.select("order_id", "score_saved", "score_loaded")
+    path, prepared = _model_path(spark, data_dir, params), _stored_input(spark, data_dir)
+    _, model = _fitted(prepared, path, params)
+    loaded = load_boosted(spark.newSession(), path)
+    return prepared.select("order_id", model.probability().alias("score_saved"), loaded.probability().alias("score_loaded"))
 
 
 # Explanations with the pinned ensemble ------------------------------------------------------

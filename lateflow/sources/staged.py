@@ -30,6 +30,10 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, staged_path(data_dir, "stg_deliveries"), schemas.DELIVERIES)
 
 
+def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, staged_path(data_dir, "delivery_corrections"), schemas.DELIVERIES)
+
+
 def read_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, staged_path(data_dir, "order_items"), schemas.ORDER_ITEMS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import itertools
 import math
 import random
@@ -12,9 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateflow.operators import explain, metrics, models, splits
+from lateflow.operators.boosting import BoostedParams, BoostedTree, best_splits, fit_boosted, load_boosted, save_boosted
 from lateflow.operators.explain import Node
 from lateflow.operators.features import labelled
 from lateflow.plans import inputs, modeling
+from lateflow.schemas import FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -133,13 +136,13 @@ def test_random_trees_match_brute_force():
 
 def test_trained_model_explanations(spark, prepared, scratch_dir):
     split = splits.time_split(prepared)
-    params = models.BoostedParams(trees=15)
-    model = models.train_boosted(split.where(F.col("split") == "train"), params)
-    path = models.save_model(model, f"{scratch_dir}/model")
-    trees = explain.trees_from_saved_gbt(spark, path)
+    params = BoostedParams(trees=15)
+    path = save_boosted(fit_boosted(split.where(F.col("split") == "train"), params), spark, f"{scratch_dir}/model")
+    model = load_boosted(spark, path)
+    trees = explain.trees_of(model)
     assert len(trees) == 15
     shap = explain.tree_shap(prepared, trees)
-    scored = models.boosted_probability(models.load_model(path), shap.join(prepared.select("order_id", "features"), "order_id"))
+    scored = shap.join(prepared.select("order_id", "features"), "order_id").withColumn("score", model.probability())
     rows = scored.collect()
     assert len(rows) == prepared.count()
     for r in rows:
@@ -152,9 +155,9 @@ def test_trained_model_explanations(spark, prepared, scratch_dir):
 
 
 def test_model_roundtrip_scores_equal(spark, sf0001):
-    rows = modeling.model_roundtrip(spark, sf0001, models.BoostedParams(trees=5)).collect()
+    rows = modeling.model_roundtrip(spark, sf0001, BoostedParams(trees=5)).collect()
     assert rows and all(r.score_saved == r.score_loaded and 0.0 <= r.score_saved <= 1.0 for r in rows)
-    again = modeling.model_roundtrip(spark, sf0001, models.BoostedParams(trees=5)).collect()
+    again = modeling.model_roundtrip(spark, sf0001, BoostedParams(trees=5)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
@@ -190,9 +193,61 @@ def test_driver_impact_order(spark):
 
 
 def test_boosted_fits_repeat_and_reach_their_accuracy(spark, sf001):
-    params = models.BoostedParams(trees=40, rate=0.2)
+    params = BoostedParams(trees=40, rate=0.2)
     first = modeling.train_boosted(spark, sf001, params)
     scores = {r["order_id"]: r["score"] for r in first.collect()}
     again = {r["order_id"]: r["score"] for r in modeling.train_boosted(spark, sf001, params).repartition(3).collect()}
     assert scores == again
     assert metrics.roc_auc(first.select("order_id", "score", "label")).first()["auc"] >= 0.70
+
+
+def test_boosted_trees_follow_their_rows(spark, prepared):
+    """Row counts and leaf values of every tree, recomputed row by row with plain numpy."""
+    train = labelled(prepared)
+    model = fit_boosted(train, BoostedParams(trees=12))
+    nodes = {(r.tree, r.node): r for r in model.nodes(spark).collect()}
+    rows = train.collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows], float)
+    total = np.zeros(len(rows))
+    for t in range(1, 13):
+        digests = [int(hashlib.md5(f"{r.order_id}:{t}".encode()).hexdigest()[:8], 16) for r in rows]
+        own, p = np.array(digests) % 10 != 0, 1 / (1 + np.exp(-total))
+        reached, leaf = {1: np.ones(len(rows), bool)}, np.zeros(len(rows))
+        assert len({r.feature for (tree, _), r in nodes.items() if tree == t} - {None}) <= 6
+        for node in sorted(n for tree, n in nodes if tree == t):
+            found, here = nodes[t, node], reached[node]
+            assert found.rows == (here & own).sum()
+            if found.feature is None:
+                at = here & own
+                assert found.value == pytest.approx(0.05 * (y - p)[at].sum() / (1 + (p * (1 - p))[at].sum()), abs=1e-6)
+                leaf[here] = found.value
+            else:
+                low = x[:, FEATURES.index(found.feature)] <= found.threshold
+                reached[2 * node], reached[2 * node + 1] = here & low, here & ~low
+        total += leaf
+    again = fit_boosted(train.repartition(7), BoostedParams(trees=12))
+    assert again.nodes(spark).exceptAll(model.nodes(spark)).count() == 0
+
+
+def test_best_split_is_the_best_of_all():
+    draw = np.random.default_rng(4)
+    sums = np.stack([draw.integers(-50, 50, (3, 2, 6)), draw.integers(1, 30, (3, 2, 6)), draw.integers(1, 9, (3, 2, 6))])
+    sums[:, 1:] = sums[:, :1]  # every feature adds up to the same node
+    sums[:, 1:] = sums[:, 1:, :, ::-1] + 0
+    unit = float(1 << 30)
+    found = best_splits((sums * unit).astype(np.int64), np.array([1, 2]), 1.0, 1.0)
+    for node, (feature, at, left) in enumerate(found):
+        worth = lambda part: part[0] ** 2 / (part[1] + 1)
+        gain = {}
+        for f in (1, 2):
+            for k in range(5):
+                a, b = sums[:, f, node, : k + 1].sum(1), sums[:, f, node, k + 1 :].sum(1)
+                gain[f, k] = worth(a) + worth(b) - worth(a + b)
+        assert gain[feature, at] == pytest.approx(max(gain.values()))
+        assert list(left / unit) == list(sums[:, feature, node, : at + 1].sum(1))
+
+
+def test_a_tree_without_a_gain_is_one_leaf(spark):
+    rows = spark.createDataFrame([(f"o{k}", [1.0] * 7, 1) for k in range(30)], "order_id string, features array<double>, label int")
+    (tree,) = fit_boosted(rows, BoostedParams(trees=1)).trees
+    assert isinstance(tree, BoostedTree) and list(np.flatnonzero(tree.rows)) == [1] and tree.value[1] > 0
