@@ -53,8 +53,8 @@ def without_benchmark(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def packed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The remaining texts as pieces of 1024-token sequences, with their token ids."""
-    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The remaining texts as pieces of 1024-token sequences, with their token ids; no text can end a document early."""
+    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special_as_text=True)
 
 
 STAGES = [

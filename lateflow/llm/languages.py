@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateflow.llm.samples import bounded_sample
+from lateflow.llm.samples import sampled_by_group
 from lateflow.llm.text import NO_LETTER, mixed, slices
 
 GRAM = 5
@@ -84,8 +85,9 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
     languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())  # one row a language
     table = np.zeros((-(-len(languages) // 32), ENTRIES), np.uint32)
     false_share, least = np.zeros(len(languages)), np.zeros(len(languages))
+    taken = sampled_by_group(usable, sample, "lang").toArrow()  # at most ``sample`` texts a language
     for k, language in enumerate(languages):
-        texts = bounded_sample(usable.where(F.col("lang") == language).select("text"), sample, "text").toArrow()["text"]
+        texts = taken.filter(pc.equal(taken["lang"], language))["text"]
         seen = []
         for _, bounds, data in slices(texts):
             names, at = grams(data, bounds)
@@ -102,30 +104,32 @@ def fit_filters(labelled: DataFrame, sample: int = 400, frequent: int = 4000) ->
 
 
 def language(text: Column, filters: LanguageFilters) -> Column:
-    """The language of a text as a struct of ``lang``, ``score`` and ``share``.
+    """The language of a text as a struct of ``lang``, ``score``, ``share`` and ``nearest``.
 
     ``score`` is the winner's share of all languages' corrected hits, ``share`` the part of the text's
     n-grams that the winner contains; both go from 0 to 1. A text with no more than the winner's least
-    share is `und`. A null text and one without any letter are `und` with score and share 0, as is any
+    share is `und`; ``nearest`` names the winner all the same. A null text and one without any letter are `und` with score and share 0, as is any
     text of an unfitted model.
     Ties go to the first language in alphabetical order.
     """
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("share"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("share"), F.lit(UNKNOWN).alias("nearest"))
     if not filters.languages:
         return unknown
 
-    @F.arrow_udf("lang string, score double, share double")
+    @F.arrow_udf("lang string, score double, share double, nearest string")
     def predict(texts: pa.Array) -> pa.Array:
-        winners, scores, shares = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
+        winners, nearest, scores, shares = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
         for _, bounds, data in slices(texts):
             hits, total = filters.counts(data, bounds)
             right = np.maximum(hits - total[:, None] * filters.false_share, 0) / (1 - filters.false_share)
             share = np.clip(right.max(1) / np.maximum(total, 1), 0, 1)
             winner = right.argmax(1)
             winners.append(np.where(share > filters.least[winner], winner, len(filters.languages)))
+            nearest.append(winner)
             shares.append(share)
             scores.append(np.clip(right.max(1) / np.maximum(right.sum(1), 1e-9), 0, 1))
-        found = pa.array([*filters.languages, UNKNOWN], pa.string()).take(pa.array(np.concatenate(winners)))
-        return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores)), pa.array(np.concatenate(shares))], ["lang", "score", "share"])
+        names = pa.array([*filters.languages, UNKNOWN], pa.string())
+        found, best = (names.take(pa.array(np.concatenate(x))) for x in (winners, nearest))
+        return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores)), pa.array(np.concatenate(shares)), best], ["lang", "score", "share", "nearest"])
 
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)

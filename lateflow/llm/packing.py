@@ -43,9 +43,9 @@ class WordTokens:
     characters, whatever surrounds them, so the parts between such places can be looked up.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, special_as_text: bool):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.forget()
 
     def forget(self) -> None:
@@ -128,21 +128,22 @@ class WordTokens:
 
 
 @cache
-def _words_of(tokenizer_file: str) -> WordTokens:
+def _words_of(tokenizer_file: str, special_as_text: bool) -> WordTokens:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return WordTokens(tokenizer_file)
+    return WordTokens(tokenizer_file, special_as_text)
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, window: int, closing: int = 0) -> DataFrame:
+def tokenize(documents: DataFrame, tokenizer_file: str, window: int, closing: int = 0, special_as_text: bool = False) -> DataFrame:
     """Pieces of at most ``window`` ids of every text: doc_id, start, length, doc_tokens, ids.
 
     ``ids`` holds little-endian unsigned 32-bit values. A null text counts as empty and gives the
-    closing id alone. The tokenizer file must lie at the same path on every machine.
+    closing id alone. Strings of the tokenizer's special tokens get those tokens' ids, as in a plain call of
+    the tokenizer; with ``special_as_text`` they are text like any other. The tokenizer file must lie at the same path on every machine.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _words_of(tokenizer_file)
+        encoder = _words_of(tokenizer_file, special_as_text)
         for batch in batches:
             for row, bounds, data in slices(batch.column(1)):
                 ids, at = encoder.encode(data, bounds, closing)
@@ -270,12 +271,12 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024, closing: int = 0, carry: dict[str, Column] | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 1024, closing: int = 0, carry: dict[str, Column] | None = None, special_as_text: bool = False) -> DataFrame:
     """Tokenise and pack all documents; one row for each piece.
 
     ``carry`` names what each piece takes along, as columns over the pieces of `tokenize`; by default
     its ``ids``. Carrying a digest instead keeps the tokens out of the shuffle.
     """
     carry = {"ids": F.col("ids")} if carry is None else carry
-    pieces = tokenize(documents, tokenizer_file, window, closing)
+    pieces = tokenize(documents, tokenizer_file, window, closing, special_as_text)
     return pack(saved(pieces.select("doc_id", "start", "length", *(c.alias(n) for n, c in carry.items()), "doc_tokens")), window)

@@ -2,7 +2,8 @@
 
 Every word and tag of a page has a score: words score by the element that they stand in, tags cost. The
 scores are log odds, learnt from pages whose mark-up itself names the article. One scan finds the
-contiguous region with the largest sum; what is no article text inside it is left out.
+contiguous region with the largest sum. Parts that are never article text are left out before, so that
+neither their words nor their tags part what stands around them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ BOILERPLATE = frozenset(
     " promotion related reply replies search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
 
+#: Elements and names among these that may also stand around a whole page. An article inside them counts.
+AROUND = frozenset("form dialog banner newsletter notice notices popup promo promotion search share sharing social subscribe toolbar widget".split())
+
 #: Elements that hold the article whatever their class says.
 CONTENT = frozenset("body main article".split())
 
@@ -64,16 +68,20 @@ class Piece:
     new_block: bool
 
 
-def pieces_of(page: str) -> Iterator[Piece]:
-    """The page's texts in order. Unclosed elements end with the part around them."""
-    parts: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+def pieces_of(page: str, around: frozenset[str] = frozenset()) -> Iterator[Piece]:
+    """The page's texts in order. Unclosed elements end with the part around them.
+
+    An ``article`` or ``main`` counts even inside a part that only `AROUND` rules out; with ``around``
+    given, those names rule nothing out.
+    """
+    parts: list[tuple[str, str, str, bool]] = [("", "", "", False)]  # third: ruled out "never", "around" or not at all
     at, tags, new_block = 0, 0, True
     while at < len(page):
         tag = TOKEN.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text:
             _, label, out, article = parts[-1]
-            yield Piece(text, label, out, article, tags, new_block)
+            yield Piece(text, label, bool(out), article, tags, new_block)
             tags, new_block = 0, False
         if not tag:
             return
@@ -94,8 +102,14 @@ def pieces_of(page: str) -> Iterator[Piece]:
         elif name in PARTS and name not in VOID and not tag["rest"].endswith("/"):
             names = " ".join("".join(found) for found in MARKS.findall(tag["rest"].lower())).split()
             marks = set(re.findall(r"[a-z]+", " ".join(names)))
-            framing = name not in CONTENT and any(BOILERPLATE.issuperset(re.split("[-_]+", own.strip("-_"))) for own in names)
-            out = parts[-1][2] or name in OUTSIDE and not (name == "header" and parts[-1][3]) or framing
+            reasons = {name} & OUTSIDE - ({"header"} if parts[-1][3] else set())
+            if name not in CONTENT:
+                framing = [re.split("[-_]+", own.strip("-_")) for own in names]
+                reasons |= {word for own in framing if BOILERPLATE.issuperset(own) for word in own}
+            reasons -= around
+            out = "never" if parts[-1][2] == "never" or reasons - AROUND else "around" if reasons or parts[-1][2] else ""
+            if out == "around" and name in ("article", "main"):
+                out = ""
             label = name if name not in ("div", "section", "ul", "ol", "dl", "table") else f"{name} {' '.join(sorted(marks))}".strip()
             parts.append((name, label if marks or name not in ("div", "section", "ul", "ol", "dl", "table") else parts[-1][1], out, parts[-1][3] or name == "article"))
 
@@ -113,7 +127,7 @@ class RegionScores:
         best, region, total, first = 0.0, (0, 0), 0.0, 0
         for k, piece in enumerate(pieces):
             words = len(piece.text.split())
-            value = -3.0 if piece.ruled_out else self.parts.get(piece.part, self.other)
+            value = self.parts.get(piece.part, self.other)
             total += self.tag * piece.tags
             if total <= 0:
                 total, first = 0.0, k
@@ -123,13 +137,14 @@ class RegionScores:
         return region
 
     def text_of(self, page: str) -> str:
-        every = list(pieces_of(page))
-        first, last = self.best_region(every)
-        held, pieces = sum(not p.ruled_out for p in every[:first]), [p for p in every if not p.ruled_out]
-        first, last = held, held + sum(not p.ruled_out for p in every[first:last])
-        while 0 < first < last and pieces[first - 1].part == pieces[first].part:  # short blocks at either end
+        pieces = [p for p in pieces_of(page) if not p.ruled_out]
+        if not any(p.text.strip() for p in pieces):  # all of the page stands inside a form or the like
+            pieces = [p for p in pieces_of(page, AROUND) if not p.ruled_out]
+        first, last = self.best_region(pieces)
+        together = lambda a, b: a.part == b.part or a.in_article and b.in_article
+        while 0 < first < last and together(pieces[first - 1], pieces[first]):  # short blocks at either end
             first -= 1
-        while first < last < len(pieces) and pieces[last].part == pieces[last - 1].part:
+        while first < last < len(pieces) and together(pieces[last], pieces[last - 1]):
             last += 1
         joined = "".join((" " if p.new_block else "") + html.unescape(p.text) for p in pieces[first:last])
         return " ".join(joined.split())

@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     filters = fit_filters(documents.where(~held_out(3, 1)).select("text", "lang"))
     found = documents.select("doc_id", held_out(3, 1).alias("held_out"), language(F.col("text"), filters).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return found.select("doc_id", "held_out", F.col("found.nearest").alias("lang_pred"), "found.score")
 
 
 def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:

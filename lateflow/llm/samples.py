@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,19 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, size: in
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label)
     return documents.select("doc_id", "text").join(F.broadcast(bounded_sample(known, size, "doc_id", label)), "doc_id")
+
+
+def sampled_by_group(rows: DataFrame, size: int, group: str) -> DataFrame:
+    """(text, group) of at most ``size`` rows of each group, those with the smallest hashes of their text.
+
+    All groups are sampled in one pass. Each has its own bound on the hash, from its number of rows, so that
+    a group of any size sends about twice its sample.
+    """
+    steps = 1 << 40
+    mark = F.pmod(F.xxhash64("text"), F.lit(steps))
+    share = F.least(F.lit(1.0), F.lit(2.0 * size) / F.count("*"))
+    bounds = rows.groupBy(group).agg(F.ceil(share * steps).alias("__bound"))
+    # one row a group is broadcast, and no text is shuffled that isn't near its group's sample
+    near = rows.select("text", group, mark.alias("__mark")).join(F.broadcast(bounds), group).where(F.col("__mark") < F.col("__bound"))
+    first = Window.partitionBy(group).orderBy("__mark", "text")
+    return near.withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") <= size).select("text", group)

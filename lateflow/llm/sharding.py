@@ -2,7 +2,8 @@
 
 How many bytes go from each present shard to each new one is a minimum-cost flow over shard sizes:
 bytes that stay cost nothing, bytes that move cost one each. Every present shard is then laid out on
-a byte axis, equal texts next to each other, and cut at the flow's amounts.
+a byte axis and cut at the flow's amounts. Equal texts are laid out as one and never cut apart, so all copies
+of a text go to one shard; only a text with more copies than one task should hold is spread.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lateflow.llm.storage import saved
 
-#: Ranges of text hashes that each present shard is laid out by.
+#: Ranges of text hashes that each present shard is laid out by, at least.
 RANGES = 64
 
-#: Documents of one range (say, copies of one text) that are numbered together.
+#: Documents that are numbered together, and copies of one text that stay together, at most on average.
 GROUP_ROWS = 1_000_000
 
 
@@ -62,18 +63,20 @@ def reshard(documents: DataFrame, present: Column, shards: int, share: list[floa
 
     ``present`` is the shard (from 0, the same for no more than a few thousand values) where a row lies
     now; ``share`` gives the new shards' relative capacities, equal by default. A row weighs the UTF-8
-    bytes of its text plus one; a null text weighs one. Shard sizes miss their share by less than a
-    document for each cut. Documents of shards that gain or lose any are written anew, once; those of
-    untouched shards are left where they are. Columns named shard or slot are replaced.
+    bytes of its text plus one; a null text weighs one. Copies of a text count to the lowest shard that has
+    one. Shard sizes miss their share by less than the copies of one text for each cut. Columns named shard
+    or slot are replaced. `rewrite` stores the shards that change.
     """
     own = [c for c in documents.columns if c not in ("shard", "slot")]
-    salts = max(RANGES, documents.count() // GROUP_ROWS)
+    ranges = max(RANGES, documents.count() // GROUP_ROWS)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    put = documents.withColumns({
-        "__from": present.cast("long"),
-        "__size": size,
-        "__range": F.pmod(F.xxhash64("text"), F.lit(RANGES)),
-        "__salt": F.pmod(F.xxhash64("doc_id"), F.lit(salts)),
+    named = documents.withColumns({"__here": present.cast("long"), "__size": size, "__text": F.xxhash64("text", F.lit(1))})
+    # copies beyond a task's worth are told apart by their document, as many ways as it takes
+    copies = named.groupBy("__text").agg(F.count("*").alias("__copies"), F.min("__here").alias("__home")).where("__copies > 1")
+    put = named.join(saved(copies), "__text", "left").withColumns({
+        "__from": F.coalesce("__home", "__here"),
+        "__range": F.pmod("__text", F.lit(ranges)),
+        "__salt": F.coalesce(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("__copies") / GROUP_ROWS)), F.lit(0)),
     })
     group = ["__from", "__range", "__salt"]
     sizes = saved(put.groupBy(*group).agg(F.sum("__size").alias("bytes")))
@@ -97,9 +100,11 @@ def reshard(documents: DataFrame, present: Column, shards: int, share: list[floa
 
     before = Window.partitionBy("__from").orderBy("__range", "__salt").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select(*group, F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("__shift"))
-    inside = Window.partitionBy(*group).orderBy(F.xxhash64("text"), "doc_id")
+    inside = Window.partitionBy(*group).orderBy("__text", "doc_id")
     up_to = F.sum("__size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    placed = put.withColumn("__end", up_to).join(shifts, group).withColumn("__middle", F.col("__shift") + F.col("__end") - F.col("__size") / 2)
+    placed = put.withColumn("__end", up_to).join(shifts, group)
+    bounds = Window.partitionBy(*group, "__text")
+    placed = placed.withColumn("__middle", F.col("__shift") + (F.max("__end").over(bounds) + F.min(F.col("__end") - F.col("__size")).over(bounds)) / 2)
     placed = placed.withColumn("shard", target).withColumn("__own", F.row_number().over(Window.partitionBy(*group, "shard").orderBy("__end")) - 1)
     placed = placed.select(*own, *group, "shard", "__own")
 
@@ -111,3 +116,17 @@ def reshard(documents: DataFrame, present: Column, shards: int, share: list[floa
     earlier = Window.partitionBy("shard").orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
     slots = counts.select("shard", *group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__first"))
     return written.join(slots, ["shard", *group]).withColumn("slot", F.col("__first") + F.col("__own")).select(*own, "shard", "slot")
+
+
+def rewrite(placed: DataFrame, present: Column, folder: str) -> list[int]:
+    """Store every shard that gains or loses a row as ``folder/shard=...``, in the order of its slots.
+
+    ``placed`` comes from `reshard`, with the column behind ``present`` among its own. Returns the shards
+    written; the files of all others stay right as they are. The folder must not exist yet.
+    """
+    placed = saved(placed.withColumn("__here", present))
+    ends = placed.where(F.col("__here") != F.col("shard")).select(F.explode(F.array("__here", F.col("shard").cast("long"))).alias("shard"))
+    changed = sorted(r["shard"] for r in ends.distinct().collect())  # one row a shard
+    rows = placed.drop("__here").where(F.col("shard").isin(changed))
+    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return changed

@@ -20,9 +20,9 @@ from lateflow.llm.fingerprints import fingerprint, likeness
 from lateflow.llm.languages import fit_filters, language
 from lateflow.llm.near_duplicates import near_duplicates
 from lateflow.llm.packing import best_fit_plan, pack_documents
-from lateflow.llm.pages import RegionScores, fit_scores, main_text
+from lateflow.llm.pages import Piece, RegionScores, fit_scores, main_text
 from lateflow.llm.quality import fit_lines, marginals, quality
-from lateflow.llm.sharding import cheapest_flow, reshard
+from lateflow.llm.sharding import cheapest_flow, reshard, rewrite
 from lateflow.llm.text import hashes, slices, words
 from lateflow.llm.toxicity import Examples, fit_examples, toxicity
 from lateflow.llm.urls import judge, parse_rule
@@ -103,13 +103,14 @@ def test_plan_packs_like_one_piece_at_a_time():
         assert sorted(capacity - sum(s for _, s in held) for held in used.values()) == sorted(rooms)
 
 
-def test_packed_ids_give_the_texts_back(documents):
+@pytest.mark.parametrize("special_as_text", [True, False])
+def test_packed_ids_give_the_texts_back(documents, special_as_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     once = documents.dropDuplicates(["doc_id"])
     pieces, sequences = {}, {}
-    for r in pack_documents(once, path, window=64).collect():
+    for r in pack_documents(once, path, window=64, special_as_text=special_as_text).collect():
         ids = np.frombuffer(r["ids"], "<u4").tolist()
         assert len(ids) == r["length"]
         pieces.setdefault(r["doc_id"], {})[r["start"]] = ids
@@ -145,6 +146,20 @@ def test_reshard_keeps_every_row_and_numbers_slots(documents):
     assert max(sizes) - min(sizes) < 1200
 
 
+def test_copies_stay_together_and_changed_shards_are_stored(spark, scratch_dir):
+    rows = [(i, prose(i % 70, 20), i % 3) for i in range(400)] + [(1000 + i, None, 3) for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, file long")
+    placed = reshard(table, F.col("file"), shards=5)
+    found = placed.collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(r[0] for r in rows)
+    assert len({(r["text"], r["shard"]) for r in found}) == 71
+    folder = os.path.join(scratch_dir, "shards")
+    changed = rewrite(placed, F.col("file"), folder)
+    stored = spark.read.parquet(folder).collect()
+    assert {(r["doc_id"], r["shard"], r["slot"]) for r in stored} == {(r["doc_id"], r["shard"], r["slot"]) for r in found if r["shard"] in changed}
+    assert all(r["shard"] == r["file"] for r in found if r["shard"] not in changed)
+
+
 def test_fingerprints_follow_shared_text(spark):
     first, second = prose(1, 800), prose(2, 800)
     rows = spark.createDataFrame([(first, "x" + first), (first, first[:2500] + second[:2000]), (first, second), ("", None), (first, first)], "a string, b string")
@@ -176,6 +191,7 @@ def test_texts_in_no_fitted_language_are_unknown(spark):
     found = [r[0] for r in rows.select(language(F.col("text"), filters)).collect()]
     assert [r["lang"] for r in found] == ["und", "und", "und", "fghij"]
     assert found[0]["share"] < 0.05 and found[3]["share"] > 0.3
+    assert {found[0]["nearest"], found[1]["nearest"]} <= {"abcde", "fghij"} and found[1]["nearest"] == "abcde"
 
 
 def test_marginals_equal_enumeration():
@@ -285,6 +301,31 @@ def test_main_text_survives_classes_and_icons_that_only_sound_like_a_frame(spark
     assert [r["text"] for r in main_text(rows, RegionScores({}, 1.0, -1.0)).orderBy("page_id").collect()] == [text] * 4
 
 
+def test_main_text_is_whole_in_odd_frames(spark):
+    long = "A long enough text with many words to read."
+    pages = {
+        f"<body><form id=page><nav>Home</nav><article><p>{long}</p></article></form></body>": long,
+        f"<body><div class='search'><article><h1>Top</h1><p>{long}</p></article></div></body>": f"Top {long}",
+        f"<body><article><div class=a><p>{long}</p></div><aside>{'word ' * 90}</aside><div class=b><p>{long}</p></div></article></body>": f"{long} {long}",
+        f"<body><article><h1>No</h1><div><div><div><div><div><p>{long}</p></div></div></div></div></div></article></body>": f"No {long}",
+        f"<body><form><div><p>{long}</p></div></form></body>": long,
+        f"<body><article><p>{long}</p></article><section class=comments><article><p>First!</p></article></section></body>": long,
+    }
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert [r["text"] for r in main_text(rows, RegionScores({}, 1.0, -1.0)).orderBy("page_id").collect()] == list(pages.values())
+
+
+def test_the_best_region_is_the_best_of_all():
+    draw = random.Random(8)
+    scores = RegionScores({"a": 0.5, "b": -0.7, "c": 2.0}, 1.0, -0.9)
+    for _ in range(200):
+        pieces = [Piece("w " * draw.randrange(6), draw.choice("abcd"), False, False, draw.randrange(4), True) for _ in range(draw.randrange(1, 9))]
+        worth = lambda a, b: sum(len(p.text.split()) * scores.parts.get(p.part, 1.0) - 0.9 * p.tags * (k > 0) for k, p in enumerate(pieces[a:b]))
+        first, last = scores.best_region(pieces)
+        best = max([0.0, *(worth(a, b) for a in range(len(pieces)) for b in range(a + 1, len(pieces) + 1))])
+        assert worth(first, last) == pytest.approx(best)
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, quality int, item_id long")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
