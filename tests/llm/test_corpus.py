@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lateflow.llm import toxicity as toxicity_module
 from lateflow.llm.components import components
 from lateflow.llm.decontamination import common_subsequence, contaminated
 from lateflow.llm.fingerprints import fingerprint, likeness
@@ -24,7 +25,7 @@ from lateflow.llm.pages import Piece, RegionScores, fit_scores, main_text
 from lateflow.llm.quality import fit_lines, marginals, quality
 from lateflow.llm.sharding import cheapest_flow, reshard, rewrite
 from lateflow.llm.text import hashes, slices, words
-from lateflow.llm.toxicity import Examples, fit_examples, toxicity
+from lateflow.llm.toxicity import fit_examples, indexed, toxicity
 from lateflow.llm.urls import judge, parse_rule
 
 #: Invented texts with what tends to break text code: nulls, blanks, other scripts, one very long text.
@@ -213,22 +214,29 @@ def test_quality_tells_symbol_spam_from_prose(spark):
     assert found[0] > 0.8 and found[1] < 0.2 and all(0 <= x <= 1 for x in found)
 
 
-def test_nearest_examples_equal_full_scan():
+@pytest.mark.parametrize("common", [20, 10_000])
+def test_nearest_examples_equal_full_scan(monkeypatch, common):
+    monkeypatch.setattr(toxicity_module, "COMMON", common)
     draw = np.random.default_rng(2)
-    rows = np.where(draw.random((300, 8)) < 0.4, draw.random((300, 8)), 0)
-    rows = rows[rows.any(1)]
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    postings = []
-    for t in range(8):
-        docs = np.flatnonzero(rows[:, t])
-        docs = docs[np.argsort(-rows[docs, t], kind="stable")]
-        postings.append((docs, rows[docs, t], np.maximum.reduceat(rows[docs, t], np.arange(0, len(docs), 64))))
-    index = Examples(np.arange(8, dtype=np.uint64), np.ones(8), np.arange(len(rows)), np.zeros(len(rows)), 0.1, 0.0, postings)
-    for _ in range(40):
-        terms = np.sort(draw.choice(8, 3, replace=False))
-        weights = draw.random(3) + 0.1
-        expected = np.sort(rows[:, terms] @ weights)[::-1][:10]
-        assert np.allclose(index.nearest(terms, weights, 10)[1], expected)
+    examples = np.where(draw.random((300, 40)) < np.linspace(0.02, 0.5, 40), draw.random((300, 40)), 0)
+    examples[examples.any(1)] /= np.linalg.norm(examples[examples.any(1)], axis=1, keepdims=True)
+    rows, terms = np.nonzero(examples)
+    index = indexed(np.arange(40, dtype=np.uint64), np.ones(40), np.arange(300), np.zeros(300), rows, terms, examples[rows, terms])
+    queries = np.where(draw.random((50, 40)) < 0.2, draw.random((50, 40)) + 0.1, 0)
+    queries[:, 0] += 0.1
+    asked, of = np.nonzero(queries)
+    best, score = index.nearest(asked, of, queries[asked, of], 10)
+    every = queries @ examples.T
+    assert np.allclose(score, -np.sort(-every, 1)[:, :10], atol=1e-5)
+    assert np.allclose(np.take_along_axis(every, index.ids[best], 1)[score > 0], score[score > 0], atol=1e-5)
+
+
+def test_a_rare_toxic_word_finds_both_examples(spark):
+    labelled = [(i, prose(i, 40) + (" zzslur" if i in (7, 20) else ""), int(i in (7, 20) or i % 9 == 1)) for i in range(150)]
+    examples = fit_examples(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"), spark.createDataFrame(labelled, "doc_id long, text string, toxic int"))
+    assert set(range(150)) <= set(examples.ids.tolist())
+    query = spark.createDataFrame([(900, "zzslur " + prose(900, 10))], "doc_id long, text string")
+    assert {7, 20} <= set(toxicity(query, examples).first()["evidence"])
 
 
 def test_toxicity_learns_words_and_stems(spark):
