@@ -28,6 +28,9 @@ COMMON = 200
 #: Least part of a word's weight that doesn't depend on the label.
 FLOOR = 0.05
 
+#: Terms of single texts after which their totals are merged.
+MERGED = 1_000_000
+
 #: Texts that are compared with the examples at once.
 TOGETHER = 256
 
@@ -102,7 +105,12 @@ class Examples:
             if not len(open_rows):
                 continue
             own = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = np.concatenate([score[open_rows], asked[open_rows] @ self.table[own].T + partial[open_rows, own]], 1)
+            here = asked[open_rows] @ self.table[own].T + partial[open_rows, own]
+            better = here.max(1) > score[open_rows, -1] - np.float32(1e-6)
+            if not better.any():
+                continue
+            open_rows = open_rows[better]
+            found = np.concatenate([score[open_rows], here[better]], 1)
             number = np.concatenate([best[open_rows], np.broadcast_to(np.arange(own.start, own.stop), (len(open_rows), BLOCK))], 1)
             order = np.lexsort((number, -np.round(found, 6)), axis=1)[:, :k]
             best[open_rows], score[open_rows] = np.take_along_axis(number, order, 1), np.take_along_axis(found, order, 1)
@@ -145,6 +153,29 @@ def _document_counts(documents: DataFrame, vocabulary: np.ndarray) -> tuple[int,
     return int(found[-1]), found[:-1]
 
 
+def _term_totals(texts: pa.ChunkedArray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each term of the texts with how many texts and toxic texts hold it, and whether it is a stem.
+
+    Totals are merged as they come, so memory follows the number of different terms.
+    """
+    names, totals, waiting, size, row = np.zeros(0, np.uint64), np.zeros((3, 0)), [], 0, 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        found, place = np.unique(np.concatenate([names, *(x for x, _ in waiting)]), return_inverse=True)
+        values = np.concatenate([totals, *(x for _, x in waiting)], 1)
+        return found, np.stack([np.bincount(place, v, len(found)) for v in values])
+
+    for _, bounds, data in slices(texts):
+        of, found, whole = terms_of(data, bounds)
+        _, once = np.unique(mixed(found + mixed(of.astype(np.uint64) + np.uint64(1))), return_index=True)  # once a text
+        waiting.append((found[once], np.stack([np.ones(len(once)), toxic[of[once] + row], (once >= whole).astype(float)])))
+        size, row = size + len(once), row + len(bounds) - 1
+        if size > MERGED:
+            (names, totals), waiting, size = merged(), [], 0
+    names, totals = merged()
+    return names, totals[0], totals[1], totals[2]
+
+
 def fit_examples(labelled: DataFrame, documents: DataFrame, sample: int = 8000, full_lift: float = 5.0) -> Examples | None:
     """Index at most ``sample`` labelled rows (doc_id, text, toxic), taken by hash of the text.
 
@@ -155,22 +186,14 @@ def fit_examples(labelled: DataFrame, documents: DataFrame, sample: int = 8000,
     usable = labelled.where("text is not null and toxic is not null and doc_id is not null")
     taken = bounded_sample(usable.select("doc_id", "text", "toxic"), sample, "text", "doc_id").toArrow()
     toxic = taken["toxic"].to_numpy().astype(float)
-    owner, names, stem, row = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)], 0
-    for _, bounds, data in slices(taken["text"]):
-        of, found, whole = terms_of(data, bounds)
-        both = np.unique(np.stack([(of + row).astype(np.uint64), found, (np.arange(len(of)) >= whole).astype(np.uint64)], 1), axis=0)
-        owner, names, stem = [*owner, both[:, 0].astype(np.int64)], [*names, both[:, 1]], [*stem, both[:, 2] > 0]
-        row += len(bounds) - 1
-    owner, names, stem = np.concatenate(owner), np.concatenate(names), np.concatenate(stem)
-    if not len(names):
+    every, both, inside, stems = _term_totals(taken["text"], toxic)
+    if not len(every):
         return None
-    every, one, term = np.unique(names, return_index=True, return_inverse=True)
-    inside, both = np.bincount(term, toxic[owner], len(every)), np.bincount(term, minlength=len(every))
     expected = both * toxic.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = [np.where(n > 0, n * np.log(n / e), 0) for n, e in ((inside, expected), (both - inside, both - expected))]
     lift = np.where(inside > expected, np.sqrt(2 * np.maximum(gain[0] + gain[1], 0)), 0)
-    kept = ~stem[one] | (lift > full_lift)
+    kept = (stems == 0) | (lift > full_lift)
     vocabulary, tie = every[kept], np.clip(lift[kept] / full_lift, 0, 1) ** 3
     total, held = _document_counts(documents, vocabulary)
     weight = np.log((1 + total) / (1 + held)) + 1e-3
