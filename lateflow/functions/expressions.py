@@ -145,7 +145,7 @@ def risk_band(score: Column | str, high: float = 0.85, medium: float = 0.60) ->
 
 
 def exact_km_units(distance_km: Column | str = "distance_km") -> Column:
-    """A distance as an exact integer count of 1e-9 km, read from its decimal form; unknown from 1e18 km on."""
+    """A distance as an exact integer count of 1e-9 km, read from its decimal form; NULL from 1e18 km on."""
     x = col_or(distance_km)
     d = F.when(F.isnan(x), F.lit(None)).otherwise(x).try_cast(DecimalType(27, 9))
     return (d * F.lit(DISTANCE_UNITS_PER_KM)).cast(_WIDE)

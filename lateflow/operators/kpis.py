@@ -140,24 +140,53 @@ def partner_scorecard(fact: DataFrame, rate_digits: int = 4) -> DataFrame:
     """Per delivery partner: as the store scorecard, plus mean distance to 2 places.
 
     Each distance is read in its shortest decimal form and summed exactly, so 2.37 counts as
-    2.37; sentinel and implausible distances count as given.
+    2.37; sentinel and implausible distances count as given. Those from 1e18 km on are summed as doubles.
     """
     units = exact_km_units()
+    far = F.when(units.isNull() & ~F.isnan("distance_km"), F.col("distance_km"))
+    exact_mean = round_ratio(F.col("_km_sum"), F.col("_km_n").cast(_WIDE) * F.lit(DISTANCE_UNITS_PER_KM), 2)
+    near_sum = F.coalesce(F.col("_km_sum").cast("double") / DISTANCE_UNITS_PER_KM, F.lit(0.0))
+    far_mean = F.round((near_sum + F.col("_far_sum")) / (F.col("_km_n") + F.col("_far_n")), 2)
     return (
         fact.groupBy("delivery_partner_id")
-        .agg(*_outcome_sums(), F.sum(units).alias("_km_sum"), F.count(units).alias("_km_n"))
+        .agg(*_outcome_sums(), F.sum(units).alias("_km_sum"), F.count(units).alias("_km_n"), F.sum(far).alias("_far_sum"), F.count(far).alias("_far_n"))
         .select(
             "delivery_partner_id",
             "deliveries",
             _late_rate(digits=rate_digits).alias("late_rate"),
             _mean_delay().alias("avg_delay_minutes"),
-            round_ratio(
-                F.col("_km_sum"), F.col("_km_n").cast(_WIDE) * F.lit(DISTANCE_UNITS_PER_KM), 2
-            ).alias("avg_distance_km"),
+            F.when(F.col("_far_n") > 0, far_mean).otherwise(exact_mean).alias("avg_distance_km"),
         )
     )
 
 
+def partner_peer_comparison(fact: DataFrame) -> DataFrame:
+    """Each partner's late deliveries against those expected from the other partners of its store on the same dates.
+
+    A delivery's expectation is the share of late ones among its peers: the known outcomes of the other
+    partners with its store and date. Deliveries without peers, outcome or date are left out. The ratio is
+    NULL where no late delivery was expected.
+    """
+    known = fact.where(F.col("is_late").isNotNull() & F.col("order_date").isNotNull())
+    days = known.groupBy("store_id", "order_date", "delivery_partner_id").agg(
+        F.count("*").alias("n"), F.sum("is_late").cast("bigint").alias("late")
+    )
+    everyone = Window.partitionBy("store_id", "order_date")  # one row per partner, however many deliveries
+    peers = F.sum("n").over(everyone) - F.col("n")
+    late_peers = F.sum("late").over(everyone) - F.col("late")
+    compared = days.select("*", peers.alias("peers"), late_peers.alias("late_peers")).where("peers > 0")
+    expected = F.col("expected_late_deliveries")
+    return (
+        compared.groupBy("delivery_partner_id", "store_id")
+        .agg(
+            F.sum("n").alias("deliveries"),
+            F.sum("late").alias("late_deliveries"),
+            F.sum(F.col("n") * F.col("late_peers") / F.col("peers")).alias("expected_late_deliveries"),
+        )
+        .withColumn("late_ratio", F.when(expected > 0, F.col("late_deliveries") / expected))
+    )
+
+
 def delay_reasons(fact: DataFrame) -> DataFrame:
     """Late deliveries per cleaned reason; the counts add up to the late fact rows."""
     return (

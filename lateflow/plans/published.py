@@ -72,11 +72,12 @@ def score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, data_dir, "delivery_risk_explanations", modeling.top_drivers(spark, data_dir))
+    """The pinned trees have a store of their own, so that the shared one explains the trained model only."""
+    return job_store(spark, "pinned_trees", data_dir).replace(modeling.top_drivers(spark, data_dir), "delivery_risk_explanations")
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kept(spark, data_dir, "shap_global_importance", modeling.global_importance(spark, data_dir))
+    return job_store(spark, "pinned_trees", data_dir).replace(modeling.global_importance(spark, data_dir), "shap_global_importance")
 
 
 def _queue_view(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:

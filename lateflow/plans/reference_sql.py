@@ -245,6 +245,40 @@ STORE_SCORECARD = "WITH" + _STORES + " SELECT * FROM stores"
 
 PARTNER_SCORECARD = "WITH" + _PARTNERS + " SELECT * FROM partners"
 
+PARTNER_PEER_COMPARISON = (
+    "WITH"
+    + _FACT
+    + """,
+known AS (SELECT * FROM fact WHERE is_late IS NOT NULL AND order_date IS NOT NULL),
+shares AS (
+  SELECT r.order_id, r.promised_time, r.delivery_partner_id, r.store_id, r.is_late, avg(p.is_late) AS share
+  FROM known r JOIN known p ON p.store_id = r.store_id AND p.order_date = r.order_date
+    AND p.delivery_partner_id <> r.delivery_partner_id
+  GROUP BY ALL
+)
+SELECT delivery_partner_id, store_id, count(*) AS deliveries, sum(is_late)::BIGINT AS late_deliveries,
+       sum(share) AS expected_late_deliveries, sum(is_late) / nullif(sum(share), 0) AS late_ratio
+FROM shares GROUP BY 1, 2
+"""
+)
+
+OPEN_ORDERS_AT_PLACEMENT = (
+    "WITH"
+    + _FACT
+    + """,
+placed AS (
+  SELECT f.order_id, f.store_id, f.delivery_partner_id, o.placed_at, f.actual_time, f.is_late
+  FROM fact f JOIN clean_orders o USING (order_id)
+  QUALIFY row_number() OVER (PARTITION BY f.order_id ORDER BY f.promised_time NULLS LAST) = 1
+)
+SELECT a.order_id, a.store_id, a.delivery_partner_id, a.placed_at, count(b.order_id) AS store_open_orders,
+       count(b.order_id) FILTER (b.delivery_partner_id = a.delivery_partner_id) AS partner_open_orders, a.is_late
+FROM placed a LEFT JOIN placed b
+  ON b.store_id = a.store_id AND b.placed_at < a.placed_at AND b.actual_time > a.placed_at
+GROUP BY ALL
+"""
+)
+
 DELAY_REASONS = "WITH" + _REASONS + " SELECT * FROM reasons"
 
 LATEST_DAY = (

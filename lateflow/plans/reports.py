@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lateflow.functions.expressions import round_score
-from lateflow.operators import cases, facts, features as feat, kpis, risk, staging
+from lateflow.operators import cases, facts, features as feat, kpis, risk, staging, workload
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_deliveries, read_order_items, read_orders
 
@@ -68,6 +68,14 @@ def sla_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.sla_breach_forecast(_outcomes(spark, data_dir))
 
 
+def partner_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.partner_peer_comparison(_outcomes(spark, data_dir))
+
+
+def open_orders_at_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.open_orders_at_placement(inputs.clean_orders(spark, data_dir), _outcomes(spark, data_dir))
+
+
 def late_delivery_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.late_delivery_list(_with_reasons(spark, data_dir))
 
