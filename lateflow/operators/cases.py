@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateflow.functions.expressions import md5_uuid
+from lateflow.functions.expressions import md5_uuid, risk_band, round_score
 from lateflow.operators.staging import Staged
 from lateflow.schemas import CASE_STATUSES, DELAY_CASES, PRIORITIES
 
 CASE_COLUMNS = tuple(f.name for f in DELAY_CASES.fields)
 
+#: Why a request waits: it is accepted as soon as its order is scored.
+NOT_SCORED = "order has no risk score"
+
 
 def _one_per_key(rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     values = [c for c in rows.columns if c not in key]
@@ -54,7 +57,7 @@ def create_cases(requests: DataFrame, scores: DataFrame, default_priority: str =
         F.col("ts").alias("updated_at"),
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
     )
-    reason = F.when(~valid_priority, F.lit("invalid priority")).otherwise(F.lit("order has no risk score"))
+    reason = F.when(~valid_priority, F.lit("invalid priority")).otherwise(F.lit(NOT_SCORED))
     rejected = scored.where(~(valid_priority & has_score)).select(
         "request_id", "order_id", "priority", "ts", reason.alias("reason")
     )
@@ -64,6 +67,17 @@ def create_cases(requests: DataFrame, scores: DataFrame, default_priority: str =
     return Staged(accepted, rejected.unionByName(conflicting))
 
 
+def as_created(cases: DataFrame) -> DataFrame:
+    """Cases as they were before their first status update, for folding the whole update log again."""
+    return cases.withColumns(
+        {
+            "status": F.lit("Open"),
+            "updated_at": F.col("created_at"),
+            "resolved_at": F.lit(None).cast("timestamp_ntz"),
+        }
+    ).select(*CASE_COLUMNS)
+
+
 def update_case_status(cases: DataFrame, updates: DataFrame) -> Staged:
     """Current state of every case after its valid status updates, in ``(ts, seq)`` order.
 
@@ -106,3 +120,21 @@ def list_cases(current: DataFrame, status: str | None = "Open") -> DataFrame:
     if status is None or status == "All":
         return current
     return current.where(F.col("status") == F.lit(status))
+
+
+def order_console(scores: DataFrame, explanations: DataFrame, cases: DataFrame) -> DataFrame:
+    """One row per scored order: rounded score, band, the driver that moves the score most, and its cases.
+
+    Active cases are open or in progress; both counts are 0 for an order without cases.
+    """
+    main = explanations.where(F.col("rank") == 1).select("order_id", F.col("feature").alias("main_driver"))
+    active = F.count_if(F.col("status").isin("Open", "In Progress"))
+    counts = cases.groupBy("order_id").agg(F.count("*").alias("cases"), active.alias("active_cases"))
+    rated = scores.select("order_id", round_score("delay_risk_score").alias("risk_score"))
+    return (
+        rated.withColumn("risk_band", risk_band("risk_score"))
+        .join(main, "order_id", "left")
+        .join(counts, "order_id", "left")
+        .fillna(0, ["cases", "active_cases"])
+        .select("order_id", "risk_score", "risk_band", "main_driver", "cases", "active_cases")
+    )

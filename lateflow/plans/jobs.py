@@ -219,27 +219,37 @@ def case_sync(spark: SparkSession, data_dir: str, store: TableStore | None = Non
     """
     store = store or job_store(spark, "cases", data_dir)
     requests = read_case_requests(spark, data_dir)
-    created = cases.create_cases(requests, inputs.scores_of(spark, data_dir, requests))
+    return _sync_cases(store, requests, read_case_updates(spark, data_dir), inputs.scores_of(spark, data_dir, requests))
+
+
+def _sync_cases(store: TableStore, requests: DataFrame, updates: DataFrame, scores: DataFrame) -> DataFrame:
+    """Fold requests and updates into the store's cases; those it has already keep their score at creation."""
+    created = cases.create_cases(requests, scores)
     base = created.clean
     if store.exists("delay_cases"):
-        kept = store.read("delay_cases").select(
-            "case_id", "order_id", "risk_score_at_creation", "priority", "assigned_to", "notes", "created_at"
-        )
-        fresh = base.join(kept.select("case_id"), "case_id", "left_anti")
-        kept = kept.select(
-            "case_id",
-            "order_id",
-            "risk_score_at_creation",
-            "priority",
-            F.lit("Open").alias("status"),
-            "assigned_to",
-            "notes",
-            "created_at",
-            F.col("created_at").alias("updated_at"),
-            F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
-        )
-        base = kept.unionByName(fresh)
-    folded = cases.update_case_status(base, read_case_updates(spark, data_dir))
+        kept = cases.as_created(store.read("delay_cases"))
+        base = kept.unionByName(base.join(kept.select("case_id"), "case_id", "left_anti"))
+    folded = cases.update_case_status(base, updates)
     store.replace(created.quarantine, "rejected_case_requests")
     store.replace(folded.quarantine, "rejected_case_updates")
     return store.replace(folded.clean, "delay_cases")
+
+
+def ops_console_run(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    params: BoostedParams = BoostedParams(),
+) -> DataFrame:
+    """The daily run, and after it the case console over the same tables.
+
+    New cases take their order's published score. Returns every scored order with its risk, main driver
+    and cases, as a new session reads it from the view ``v_order_console``.
+    """
+    store = store or job_store(spark, "ops", data_dir)
+    ops_daily_run(spark, data_dir, store, params)
+    scores = store.read("delivery_risk_scores")
+    current = _sync_cases(store, read_case_requests(spark, data_dir), read_case_updates(spark, data_dir), scores)
+    console = store.replace(cases.order_console(scores, store.read("delivery_risk_explanations"), current), "order_console")
+    store.create_view("v_order_console", "order_console", console.columns)
+    return spark.newSession().table("v_order_console")

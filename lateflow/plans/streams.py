@@ -1,5 +1,5 @@
 """Streaming plans over the staged tables: the delivery feed and the case console read as
-streams, static dimensions (clean orders, baskets, stand-in scores) stored once beside the
+streams, static dimensions (clean orders, baskets) stored once beside the
 state. Rerunning on the same folder resumes from the saved progress."""
 
 from __future__ import annotations
@@ -80,8 +80,7 @@ def stream_risk_alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "stream_case_status", data_dir)
-    named = inputs.case_order_ids(spark, data_dir)
-    scores = store.replace(inputs.scores_of(spark, data_dir, named), "standin_scores")
     requests = feeds.file_stream(spark, staged_path(data_dir, "case_requests"), schemas.CASE_REQUESTS)
     updates = feeds.file_stream(spark, staged_path(data_dir, "case_updates"), schemas.CASE_UPDATES)
-    return feeds.case_status_stream(requests, updates, scores, store, feeds.progress_folder(store, "console"))
+    scores_of = lambda orders: inputs.scores_of(spark, data_dir, orders)
+    return feeds.case_status_stream(requests, updates, scores_of, store, feeds.progress_folder(store, "console"))

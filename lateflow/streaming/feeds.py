@@ -25,6 +25,7 @@ from lateflow.functions.expressions import md5_uuid, risk_band, round_score, sta
 from lateflow.operators import cases as case_ops
 from lateflow.operators.features import first_deliveries
 from lateflow.schemas import CASE_REQUESTS, CASE_UPDATES, DELAY_CASES
+from lateflow.session import cut_lineage
 from lateflow.sources.store import TableStore
 from lateflow.streaming.state import DEFAULT_BUCKETS, ROWS_PER_PARTITION, DeliveryState, FactState, bucket_of
 
@@ -172,18 +173,22 @@ def risk_alerts_stream(
 
 
 class CaseState:
-    """Request and update logs, and the current cases folded from them, bucketed by case id."""
+    """Request and update logs, and the current cases folded from them, bucketed by case id.
 
-    def __init__(self, store: TableStore, scores: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    ``scores_of`` gives the scores of the orders in the frame passed to it. It is asked anew in every
+    fold, so a request whose order is not scored yet waits among the rejected ones until it is.
+    """
+
+    def __init__(self, store: TableStore, scores_of: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS):
         self.store, self.buckets = store, store.setting("case_buckets", buckets)
-        self.scores = scores.select("order_id", "delay_risk_score")
+        self.scores_of = scores_of
 
     def current(self) -> DataFrame:
         if not self.store.exists("delay_cases"):
             return self.store.spark.createDataFrame([], DELAY_CASES)
         return self.store.read("delay_cases").select(*case_ops.CASE_COLUMNS)
 
-    def _log(self, rows: DataFrame, name: str, hit: list) -> DataFrame:
+    def _log(self, rows: DataFrame, name: str, hit: list[int]) -> DataFrame:
         if self.store.exists(name):
             rows = rows.unionByName(self.store.read(name).where(F.col("bucket").isin(hit)))
         return self.store.overwrite_partitions(rows.distinct(), name, ["bucket"]).where(F.col("bucket").isin(hit))
@@ -194,28 +199,31 @@ class CaseState:
         requests = requests.withColumn("bucket", bucket_of(md5_uuid("request_id"), self.buckets))
         updates = updates.withColumn("bucket", bucket_of("case_id", self.buckets))
         hit = sorted({int(r[0]) for r in requests.select("bucket").union(updates.select("bucket")).distinct().collect()})
-        if not hit:
+        if hit:
+            self._fold(self._log(requests, "case_request_log", hit), self._log(updates, "case_update_log", hit), hit)
+
+    def accept_scored(self) -> None:
+        """Open the cases of waiting requests whose orders have been scored since."""
+        if not self.store.exists("rejected_case_requests"):
             return
-        req_log = self._log(requests, "case_request_log", hit)
-        upd_log = self._log(updates, "case_update_log", hit)
-        created = case_ops.create_cases(req_log.drop("bucket"), self.scores)
+        waiting = self.store.read("rejected_case_requests").where(F.col("reason") == case_ops.NOT_SCORED)
+        if waiting.isEmpty():
+            return
+        scored = self.scores_of(waiting).where(F.col("delay_risk_score").isNotNull())
+        hit = sorted(r[0] for r in waiting.join(scored, "order_id", "left_semi").select("bucket").distinct().collect())
+        if hit:
+            logs = [self.store.read(name).where(F.col("bucket").isin(hit)) for name in ("case_request_log", "case_update_log")]
+            self._fold(*logs, hit)
+
+    def _fold(self, requests: DataFrame, updates: DataFrame, hit: list[int]) -> None:
+        """Rebuild the cases and both quarantines of some buckets from their logs."""
+        scores = cut_lineage(self.scores_of(requests).select("order_id", "delay_risk_score"))
+        created = case_ops.create_cases(requests.drop("bucket"), scores)
         base = created.clean
         if self.store.exists("delay_cases"):
-            kept = self.store.read("delay_cases").where(F.col("bucket").isin(hit))
-            fresh = base.join(kept.select("case_id"), "case_id", "left_anti")
-            base = kept.select(
-                "case_id",
-                "order_id",
-                "risk_score_at_creation",
-                "priority",
-                F.lit("Open").alias("status"),
-                "assigned_to",
-                "notes",
-                "created_at",
-                F.col("created_at").alias("updated_at"),
-                F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
-            ).unionByName(fresh)
-        folded = case_ops.update_case_status(base, upd_log.drop("bucket"))
+            kept = case_ops.as_created(self.store.read("delay_cases").where(F.col("bucket").isin(hit)))
+            base = kept.unionByName(base.join(kept.select("case_id"), "case_id", "left_anti"))
+        folded = case_ops.update_case_status(base, updates.drop("bucket"))
         # Both quarantines read the stored cases, so they are written before the cases change.
         markers = self.store.spark.createDataFrame([(b,) for b in hit], "bucket int")
         rejected_req = created.quarantine.withColumn("bucket", bucket_of(md5_uuid("request_id"), self.buckets))
@@ -249,12 +257,21 @@ def case_event_stream(requests: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def case_status_stream(
-    requests: DataFrame, updates: DataFrame, scores: DataFrame, store: TableStore, progress: str, buckets: int = DEFAULT_BUCKETS
+    requests: DataFrame,
+    updates: DataFrame,
+    scores_of: Callable[[DataFrame], DataFrame],
+    store: TableStore,
+    progress: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep ``delay_cases`` current from request and update streams in any order: an update
-    that arrives before its case's request is logged and applied once the case exists."""
-    state = CaseState(store, scores, buckets)
+    """Keep ``delay_cases`` current from request and update streams in any order.
+
+    An update that arrives before its case's request is logged and applied once the case exists. A
+    request for an order without a score waits, and each run accepts those that have one by its end.
+    """
+    state = CaseState(store, scores_of, buckets)
     run_available(case_event_stream(requests, updates), state.apply, progress)
+    state.accept_scored()
     return state.current()
 
 
