@@ -44,6 +44,29 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     return totals.select(auc.alias("auc"), "test_rows", "late_rows")
 
 
+def roc_auc_by(scored: DataFrame, key: str, score: str = "score", label: str = "label") -> DataFrame:
+    """The exact ROC AUC of each value of ``key``, as in ``roc_auc``, with ``rows`` and ``late_rows``.
+
+    All values share one order by key and score, so that a large one spreads over many tasks. Rows without
+    a score are left out.
+    """
+    counts = scored.where(F.col(score).isNotNull()).groupBy(F.struct(F.col(key), F.col(score)).alias("_s")).agg(
+        F.count("*").alias("_n"), F.count_if(F.col(label) == 1).alias("_late")
+    )
+    per_score = total_before(counts, "_s", "_n", "_below")
+    midrank = F.col("_below") + (F.col("_n") + 1) / 2
+    totals = per_score.groupBy(F.col("_s")[key].alias(key)).agg(
+        F.sum(F.col("_late") * midrank).alias("_rank_sum"),
+        F.min("_below").alias("_earlier_keys"),
+        F.sum("_n").alias("rows"),
+        F.sum("_late").alias("late_rows"),
+    )
+    late, on_time = F.col("late_rows"), F.col("rows") - F.col("late_rows")
+    above = F.col("_rank_sum") - late.cast("double") * (F.col("_earlier_keys") + (late + 1) / 2)
+    auc = F.when((late > 0) & (on_time > 0), above / (late.cast("double") * on_time))
+    return totals.select(key, auc.alias("auc"), "rows", "late_rows")
+
+
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 100_000) -> DataFrame:
     """ROC AUC from scores grouped into ``bins`` equal bins on [0, 1]; ties within a bin count
     one half. The cumulative count runs over at most ``bins`` aggregated rows."""

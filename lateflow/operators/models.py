@@ -66,6 +66,13 @@ def fit_standardizer(train: DataFrame, features: str = "features") -> Standardiz
     return Standardizer(tuple(float(r["mean"] or 0.0) for r in rows), tuple(float(r["scale"]) for r in rows))
 
 
+def bounded_sigmoid(margin: Column) -> Column:
+    """The probability of a margin, kept strictly between 0 and 1; NULL and NaN pass."""
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    bounded = F.greatest(F.least(p, F.lit(1 - 2.0**-53)), F.lit(sys.float_info.min))
+    return F.when(p.isNull() | F.isnan(p), p).otherwise(bounded)
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A fitted logistic regression on standardized features."""
@@ -81,8 +88,7 @@ class LogisticModel:
         return z
 
     def probability(self, features: str = "features") -> Column:
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
-        return F.when(F.isnan(p), p).otherwise(F.greatest(F.least(p, F.lit(1 - 2.0**-53)), F.lit(sys.float_info.min)))
+        return bounded_sigmoid(self.margin(features))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         rows = [(name, float(w)) for name, w in zip(FEATURES, self.weights)] + [("intercept", float(self.intercept))]

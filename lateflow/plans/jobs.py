@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow import __version__
-from lateflow.operators import cases, explain, facts, features, kpis, metrics, models, splits, staging
+from lateflow.operators import backtest, cases, explain, facts, features, kpis, metrics, models, splits, staging
 from lateflow.operators.boosting import BoostedParams, fit_boosted, save_boosted
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_case_updates, read_corrections, read_deliveries, read_orders
@@ -119,6 +119,15 @@ def logistic_job(spark: SparkSession, data_dir: str, store: TableStore | None =
     return scored.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score", "split")
 
 
+def logistic_backtest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Score every week by a model of the weeks before it; each week's AUC goes to ``logistic_backtest_auc``."""
+    store = store or job_store(spark, "backtest", data_dir)
+    prepared = store.replace(inputs.model_input(spark, data_dir), "ml_model_input")
+    scored = store.replace(backtest.logistic_backtest(prepared), "logistic_backtest")
+    store.replace(metrics.roc_auc_by(scored, "week"), "logistic_backtest_auc")
+    return scored
+
+
 def _publish_scores(store: TableStore, scores: DataFrame) -> None:
     """Reload the score table, and the queue that follows from it wherever there is a fact to rank."""
     store.reload(scores, "delivery_risk_scores")
