@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lateflow.functions.expressions import round_score
-from lateflow.operators import cases, facts, features as feat, kpis, risk, staging, workload
+from lateflow.operators import cases, facts, features as feat, kpis, reason_groups as grouping, risk, staging, workload
 from lateflow.plans import inputs
 from lateflow.sources.staged import read_case_requests, read_deliveries, read_order_items, read_orders
 
@@ -96,6 +96,10 @@ def delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.delay_reasons(_with_reasons(spark, data_dir))
 
 
+def reason_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grouping.reason_groups(delay_reasons(spark, data_dir))
+
+
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.latest_day(daily_ontime(spark, data_dir))
 
