@@ -86,12 +86,11 @@ def daily_ontime(fact: DataFrame) -> DataFrame:
 
 def store_scorecard(fact: DataFrame, rate_digits: int = 4) -> DataFrame:
     """Per store: deliveries, late rate and mean delay. No minimum volume."""
-    return fact.groupBy("store_id").agg(*_outcome_sums()).select(
-        "store_id",
-        "deliveries",
-        _late_rate(digits=rate_digits).alias("late_rate"),
-        _mean_delay().alias("avg_delay_minutes"),
-    )
+    return _finish_stores(fact.groupBy("store_id").agg(*_outcome_sums()), rate_digits)
+
+
+def _finish_stores(sums: DataFrame, rate_digits: int = 4) -> DataFrame:
+    return sums.select("store_id", "deliveries", _late_rate(digits=rate_digits).alias("late_rate"), _mean_delay().alias("avg_delay_minutes"))
 
 
 def intervention_outcomes(orders: DataFrame, banded: DataFrame, created: DataFrame) -> DataFrame:
@@ -142,24 +141,53 @@ def partner_scorecard(fact: DataFrame, rate_digits: int = 4) -> DataFrame:
     Each distance is read in its shortest decimal form and summed exactly, so 2.37 counts as
     2.37; sentinel and implausible distances count as given. Those from 1e18 km on are summed as doubles.
     """
+    return _finish_partners(fact.groupBy("delivery_partner_id").agg(*_outcome_sums(), *_distance_sums()), rate_digits)
+
+
+def _distance_sums() -> list[Column]:
     units = exact_km_units()
     far = F.when(units.isNull() & ~F.isnan("distance_km"), F.col("distance_km"))
-    exact_mean = round_ratio(F.col("_km_sum"), F.col("_km_n").cast(_WIDE) * F.lit(DISTANCE_UNITS_PER_KM), 2)
-    near_sum = F.coalesce(F.col("_km_sum").cast("double") / DISTANCE_UNITS_PER_KM, F.lit(0.0))
-    far_mean = F.round((near_sum + F.col("_far_sum")) / (F.col("_km_n") + F.col("_far_n")), 2)
-    return (
-        fact.groupBy("delivery_partner_id")
-        .agg(*_outcome_sums(), F.sum(units).alias("_km_sum"), F.count(units).alias("_km_n"), F.sum(far).alias("_far_sum"), F.count(far).alias("_far_n"))
-        .select(
-            "delivery_partner_id",
-            "deliveries",
-            _late_rate(digits=rate_digits).alias("late_rate"),
-            _mean_delay().alias("avg_delay_minutes"),
-            F.when(F.col("_far_n") > 0, far_mean).otherwise(exact_mean).alias("avg_distance_km"),
-        )
+    return [F.sum(units).alias("km_sum"), F.count(units).alias("km_count"), F.sum(far).alias("far_sum"), F.count(far).alias("far_count")]
+
+
+def _finish_partners(sums: DataFrame, rate_digits: int = 4) -> DataFrame:
+    exact_mean = round_ratio(F.col("km_sum"), F.col("km_count").cast(_WIDE) * F.lit(DISTANCE_UNITS_PER_KM), 2)
+    near_sum = F.coalesce(F.col("km_sum").cast("double") / DISTANCE_UNITS_PER_KM, F.lit(0.0))
+    far_mean = F.round((near_sum + F.col("far_sum")) / (F.col("km_count") + F.col("far_count")), 2)
+    return sums.select(
+        "delivery_partner_id",
+        "deliveries",
+        _late_rate(digits=rate_digits).alias("late_rate"),
+        _mean_delay().alias("avg_delay_minutes"),
+        F.when(F.col("far_count") > 0, far_mean).otherwise(exact_mean).alias("avg_distance_km"),
     )
 
 
+#: What the sums of ``kpi_sums`` are grouped by, one table each.
+KPI_KEYS = ("order_date", "store_id", "delivery_partner_id", "reason")
+
+
+def kpi_sums(fact: DataFrame) -> DataFrame:
+    """The sums behind the daily KPI, both scorecards and the delay reasons, from one scan of the fact.
+
+    ``grouped_by`` names the column that a row belongs to.
+    """
+    rows = fact.withColumn("reason", clean_reason())
+    grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in KPI_KEYS])
+    return rows.groupingSets([[key] for key in KPI_KEYS], *KPI_KEYS).agg(grouped_by.alias("grouped_by"), *_outcome_sums(), *_distance_sums())
+
+
+def kpi_tables(sums: DataFrame) -> dict[str, DataFrame]:
+    """The four KPI tables from stored ``kpi_sums``, by the key of each."""
+    of = {key: sums.where(F.col("grouped_by") == key) for key in KPI_KEYS}
+    return {
+        "order_date": finish_daily(of["order_date"]),
+        "store_id": _finish_stores(of["store_id"]),
+        "delivery_partner_id": _finish_partners(of["delivery_partner_id"]),
+        "reason": of["reason"].where("late_sum > 0").select("reason", F.col("late_sum").alias("occurrences")),
+    }
+
+
 def partner_peer_comparison(fact: DataFrame) -> DataFrame:
     """Each partner's late deliveries against those expected from the other partners of its store on the same dates.
 

@@ -33,8 +33,8 @@ def job_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
 def ops_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Full rebuild: key check, entity map, fact, the four KPI tables and the orphan report.
 
-    Conflicting order ids are quarantined and left out; the fact is written once and the KPI
-    tables aggregate the stored fact. Returns the new fact.
+    Conflicting order ids are quarantined and left out; the fact is written once, and one
+    scan of it gives the sums of all KPI tables. Returns the new fact.
     """
     store = store or job_store(spark, "ops", data_dir)
     raw_orders = read_orders(spark, data_dir)
@@ -45,10 +45,11 @@ def ops_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = N
     current = staging.merge_delivery_updates(read_deliveries(spark, data_dir))
     store.replace(staging.orphan_deliveries(current, raw_orders), "orphan_deliveries")
     fact = store.replace(facts.delivery_fact(staged.clean, current), "fact_delivery_enriched")
-    store.replace(kpis.daily_ontime(fact), "kpi_daily_ontime")
-    store.replace(kpis.store_scorecard(fact), "kpi_store_scorecard")
-    store.replace(kpis.partner_scorecard(fact), "kpi_partner_scorecard")
-    store.replace(kpis.delay_reasons(fact), "kpi_delay_reasons")
+    tables = kpis.kpi_tables(store.replace(kpis.kpi_sums(fact), "kpi_sums"))
+    store.replace(tables["order_date"], "kpi_daily_ontime")
+    store.replace(tables["store_id"], "kpi_store_scorecard")
+    store.replace(tables["delivery_partner_id"], "kpi_partner_scorecard")
+    store.replace(tables["reason"], "kpi_delay_reasons")
     return fact
 
 
