@@ -6,15 +6,14 @@ does not depend on the data, travel, and the driver picks the splits from them.
 value carry the L2 penalty. Sums are whole numbers (fixed-point), so that neither the layout of the rows nor
 the order of addition can change a tree.
 
-Each row's running total is kept beside its bins and brought up to date every few trees. These steps
-form a chain from the input, so what a lost executor held is worked out again.
+Each row's running total is kept beside its bins and brought up to date every few trees; what a tree needs of
+its rows is worked out once and kept until it is grown. These steps form a chain from the input, so what a lost executor held is worked out again.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateflow.functions.codes import value_codes
+from lateflow.functions.digests import md5_leads, text_words
 from lateflow.schemas import FEATURES
 
 #: Units of one in the fixed-point sums.
@@ -30,6 +31,9 @@ UNIT = float(1 << 30)
 #: Trees after which the rows' totals are brought up to date.
 REFRESH = 10
 
+#: Rows worked on together, so that they stay in a core's cache.
+STRETCH = 1 << 15
+
 #: Rows from which bin bounds are read.
 BOUND_ROWS = 100_000
 
@@ -69,58 +73,102 @@ class BoostedTree:
         return cls(np.full(size, -1), np.zeros(size), np.zeros(size, np.int64), np.zeros(size))
 
     def nodes_of(self, x: np.ndarray) -> np.ndarray:
-        """The node where each row of a feature matrix ends."""
-        node, every = np.ones(len(x), np.int64), np.arange(len(x))
-        for _ in range(len(self.feature).bit_length() - 2):
-            feature = self.feature[node]
-            node = np.where(feature >= 0, 2 * node + (x[every, feature] > self.threshold[node]), node)
-        return node
+        """The node where each row ends; ``x`` has a line per feature."""
+        kind = np.min_scalar_type(len(self.feature) - 1)
+
+        def below(node: int) -> np.ndarray | int:
+            if self.feature[node] < 0:
+                return node
+            left, right = below(2 * node), below(2 * node + 1)
+            goes_right = np.negative((x[self.feature[node]] > self.threshold[node]).astype(kind))  # all bits or none
+            return left ^ (goes_right & (left ^ right))
+
+        return np.broadcast_to(np.asarray(below(1), kind), x.shape[1])
+
+    def add_to(self, total: np.ndarray, x: np.ndarray) -> None:
+        total += self.value[self.nodes_of(x)]
 
 
 @dataclass
 class Block:
-    """Rows of one partition: ids, bins, labels, running totals, and which of the next trees each row takes part in."""
+    """Rows of one partition: ids, bins, labels, running totals, and which of the next trees each row takes part in.
 
-    ids: list[bytes]
+    Ids stand in groups of one length, as ``text_words`` has them; bins have a line per feature; bit k of
+    ``takes_part`` is for the k-th of the next trees.
+    """
+
+    ids: list[tuple[int, np.ndarray]]
     bins: np.ndarray
     label: np.ndarray
     total: np.ndarray
     takes_part: np.ndarray
 
+    def totals(self, trees: list[BoostedTree]) -> Iterator[tuple[slice, np.ndarray]]:
+        """The totals with ``trees`` added, for a stretch of rows at a time."""
+        for at in range(0, len(self.total), STRETCH):
+            own = slice(at, at + STRETCH)
+            total = self.total[own].copy()
+            for tree in trees:
+                tree.add_to(total, self.bins[:, own])
+            yield own, total
+
     def advanced(self, trees: list[BoostedTree], first: int, subsample: float) -> "Block":
         """The block with ``trees`` added to the totals, ready for the trees from number ``first`` on."""
-        total = self.total
-        for tree in trees:
-            total = total + tree.value[tree.nodes_of(self.bins)]
+        total = np.concatenate([part for _, part in self.totals(trees)])
         return Block(self.ids, self.bins, self.label, total, sampled(self.ids, first, subsample))
 
-    def sums(self, trees: list[BoostedTree], growing: BoostedTree, level: int, bins: int) -> np.ndarray:
-        """Gradient, second derivative and rows of each (node of the level, feature, bin)."""
-        own = np.flatnonzero(self.takes_part[:, len(trees)])
-        x, total = self.bins[own], self.total[own]
-        for tree in trees:
-            total = total + tree.value[tree.nodes_of(x)]
-        p = 1 / (1 + np.exp(-total))
-        node = growing.nodes_of(x)
-        open_rows = np.flatnonzero(node >= 1 << level)
-        node = node[open_rows] - (1 << level)
-        gradient = np.rint((self.label[own] - p)[open_rows] * UNIT)
-        curvature = np.rint((p * (1 - p))[open_rows] * UNIT)
-        out = np.zeros((3, x.shape[1], bins << level), np.int64)
-        for f in range(x.shape[1]):
-            place = node * bins + x[open_rows, f]
-            out[0, f] = np.bincount(place, gradient, bins << level)
-            out[1, f] = np.bincount(place, curvature, bins << level)
-            out[2, f] = np.bincount(place, minlength=bins << level)
-        return out.reshape(3, x.shape[1], 1 << level, bins)
-
-
-def sampled(ids: list[bytes], first: int, subsample: float) -> np.ndarray:
+    def drawn(self, trees: list[BoostedTree]) -> "Drawn":
+        """The rows of the tree that follows ``trees``."""
+        parts = []
+        for own, total in self.totals(trees):
+            rows = np.flatnonzero(self.takes_part[own] >> len(trees) & 1)
+            p = 1 / (1 + np.exp(-total[rows]))
+            gradient, curvature = self.label[own][rows] - p, p * (1 - p)
+            whole = [np.rint(part * UNIT).astype(np.int32) for part in (gradient, curvature)]
+            parts.append((self.bins[:, own].take(rows, 1), *whole))
+        return Drawn(*(np.concatenate(part, -1) for part in zip(*parts)))
+
+
+@dataclass
+class Drawn:
+    """The rows that one tree is grown from: bins, and gradient and second derivative in fixed-point units."""
+
+    bins: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    def sums(self, growing: BoostedTree, nodes: list[int], offered: np.ndarray, bins: int) -> np.ndarray:
+        """Gradient, second derivative and rows of each (offered feature, node of ``nodes``, bin)."""
+        out = np.zeros((3, len(offered), len(nodes) * bins), np.int64)
+        place_of = np.full(len(growing.feature), -1)
+        place_of[nodes] = np.arange(len(nodes)) * bins
+        for at in range(0, len(self.gradient), STRETCH):
+            own = slice(at, at + STRETCH)
+            x, weights = self.bins[:, own], (self.gradient[own], self.curvature[own])
+            first: np.ndarray | int = 0
+            if nodes != [1]:
+                first = place_of[growing.nodes_of(x)]
+                rows = np.flatnonzero(first >= 0)
+                first, x, weights = first[rows], x.take(rows, 1), tuple(w[rows] for w in weights)
+            gradient, curvature = (w.astype(float) for w in weights)
+            for k, f in enumerate(offered):
+                place = x[f].astype(np.int64) + first
+                out[0, k] += np.bincount(place, gradient, out.shape[2]).astype(np.int64)
+                out[1, k] += np.bincount(place, curvature, out.shape[2]).astype(np.int64)
+                out[2, k] += np.bincount(place, minlength=out.shape[2])
+        return out.reshape(3, len(offered), len(nodes), bins)
+
+
+def sampled(ids: list[tuple[int, np.ndarray]], first: int, subsample: float) -> np.ndarray:
     """Whether each row takes part in the trees from number ``first`` on, by digest of its id and the tree's number."""
     ten = round(10 * (1 - subsample))
-    digests = lambda tree: (hashlib.md5(b"%s:%d" % (i, tree), usedforsecurity=False).digest()[:4] for i in ids)
-    found = [np.frombuffer(b"".join(digests(first + k)), ">u4") % 10 >= ten for k in range(REFRESH)]
-    return np.stack(found, 1) if ids else np.zeros((0, REFRESH), bool)
+    found = []
+    for length, words in ids:
+        takes_part = np.zeros(words.shape[1], np.uint16)
+        for k in range(REFRESH):
+            takes_part |= (md5_leads(words, length, b":%d" % (first + k)) % 10 >= ten).astype(np.uint16) << k
+        found.append(takes_part)
+    return np.concatenate(found)
 
 
 def best_splits(sums: np.ndarray, offered: np.ndarray, penalty: float, least_weight: float) -> list[tuple[int, int, np.ndarray] | None]:
@@ -149,14 +197,17 @@ class BoostedModel:
     trees: list[BoostedTree]
 
     def probability(self, features: str | Column = "features") -> Column:
-        trees = self.trees
+        inner = [(f, t) for tree in self.trees for f, t in zip(tree.feature, tree.threshold) if f >= 0]
+        bounds = [np.unique([t for own, t in inner if own == f]) for f in range(len(FEATURES))]
+        coded = lambda tree: [int(np.searchsorted(bounds[f], t)) if f >= 0 else 0 for f, t in zip(tree.feature, tree.threshold)]
+        trees = [replace(tree, threshold=np.array(coded(tree))) for tree in self.trees]
 
         @F.arrow_udf("double")
         def score(rows: pa.Array) -> pa.Array:
-            x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
-            total = np.zeros(len(x))
+            x = value_codes(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(bounds)), bounds)
+            total = np.zeros(len(rows))
             for tree in trees:
-                total = total + tree.value[tree.nodes_of(x)]
+                tree.add_to(total, x)
             return pa.array(1 / (1 + np.exp(-total)))
 
         return score(features)
@@ -210,23 +261,32 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
     if not bounds:
         raise ValueError("no labelled training rows")
     width, bins = len(bounds), max(len(b) for b in bounds) + 1
+    kind = np.min_scalar_type(bins - 1)
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            binned = np.stack([np.searchsorted(b, x[:, f]) for f, b in enumerate(bounds)], 1).astype(np.uint8 if bins <= 256 else np.uint16)
-            joined = "\0".join(batch.column(0).to_pylist()).encode()
-            values = [[joined], [binned.tobytes()], [batch.column(2).to_numpy().astype(np.uint8).tobytes()]]
-            yield pa.RecordBatch.from_arrays([pa.array(v, pa.binary()) for v in values], ["ids", "bins", "label"])
+            binned = np.stack([np.searchsorted(b, x[:, f]) for f, b in enumerate(bounds)]).astype(kind)
+            ids, label = [i.encode() for i in batch.column(0).to_pylist()], batch.column(2).to_numpy().astype(np.uint8)
+            lengths = np.array([len(i) for i in ids])
+            for length in np.unique(lengths):
+                own = np.flatnonzero(lengths == length)
+                parts = text_words([ids[k] for k in own]), binned[:, own], label[own]
+                values = [pa.array([length], pa.int32()), *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
+                yield pa.RecordBatch.from_arrays(values, ["length", "ids", "bins", "label"])
 
     def opened(parts: Iterator) -> Iterator[Block]:
-        found = [(bytes(r["ids"]).split(b"\0"), np.frombuffer(r["bins"], np.uint8 if bins <= 256 else np.uint16).reshape(-1, width), np.frombuffer(r["label"], np.uint8)) for r in parts]
+        found: dict[int, list[tuple]] = {}
+        for r in parts:
+            label = np.frombuffer(r["label"], np.uint8)
+            lines = [np.frombuffer(r[name], own).reshape(-1, len(label)) for name, own in (("ids", "<u4"), ("bins", kind))]
+            found.setdefault(r["length"], []).append((*lines, label))
         if found:
-            ids = [i for own, _, _ in found for i in own]
-            x, label = (np.concatenate([part[k] for part in found]) for k in (1, 2))
-            yield Block(ids, x, label.astype(float), np.zeros(len(ids)), sampled(ids, 1, params.subsample))
+            ids = [(length, np.concatenate([own[0] for own in group], 1)) for length, group in found.items()]
+            x, label = (np.concatenate([own[k] for group in found.values() for own in group], -1) for k in (1, 2))
+            yield Block(ids, x, label, np.zeros(len(label)), sampled(ids, 1, params.subsample))
 
-    blocks = rows.mapInArrow(block, "ids binary, bins binary, label binary").rdd.mapPartitions(opened).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.mapInArrow(block, "length int, ids binary, bins binary, label binary").rdd.mapPartitions(opened).persist(StorageLevel.MEMORY_AND_DISK)
     draw = np.random.default_rng(params.seed)
     fitted: list[BoostedTree] = []  # thresholds are bins until the end
     recent: list[BoostedTree] = []
@@ -238,7 +298,9 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
             recent = []
         offered = np.sort(draw.permutation(width)[: max(1, int(params.colsample * width))])
         tree = BoostedTree.empty(params.depth)
-        _grow(held[-1], tree, recent, offered, bins, params)
+        drawn = held[-1].map(lambda b, trees=recent: b.drawn(trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        _grow(drawn, tree, offered, bins, params)
+        drawn.unpersist()
         fitted.append(tree)
         recent = [*recent, tree]
         if len(held) > 1:
@@ -250,27 +312,38 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
     return BoostedModel(fitted)
 
 
-def _grow(blocks, tree: BoostedTree, recent: list[BoostedTree], offered: np.ndarray, bins: int, params: BoostedParams) -> None:
-    """Split level by level; a node's sums come from the split above it, so leaves cost no further pass."""
+def _grow(drawn, tree: BoostedTree, offered: np.ndarray, bins: int, params: BoostedParams) -> None:
+    """Split level by level.
+
+    Of two siblings only the smaller one is summed up; the other is what it leaves of their parent. Leaves
+    take their sums from the split above them, so they cost no further pass.
+    """
     value = lambda part: params.rate * float(part[0] / UNIT) / (params.penalty + float(part[1] / UNIT))
-    for level in range(params.depth):
-        partial = blocks.map(lambda b, level=level: b.sums(recent, tree, level, bins))
-        sums = partial.treeReduce(np.add) if blocks.getNumPartitions() > 64 else partial.reduce(np.add)
-        if level == 0:
-            whole = sums[:, 0].sum((1, 2))
-            tree.rows[1], tree.value[1] = whole[2], value(whole)
-        grown = False
-        for k, split in enumerate(best_splits(sums, offered, params.penalty, params.least_weight)):
+
+    def sums_of(nodes: list[int]) -> dict[int, np.ndarray]:
+        partial = drawn.map(lambda rows: rows.sums(tree, nodes, offered, bins))
+        sums = partial.treeReduce(np.add) if drawn.getNumPartitions() > 64 else partial.reduce(np.add)
+        return {node: sums[:, :, k] for k, node in enumerate(nodes)}
+
+    level = sums_of([1])
+    whole = level[1][:, 0].sum(1)
+    tree.rows[1], tree.value[1] = whole[2], value(whole)
+    for depth in range(1, params.depth + 1):
+        smaller = []
+        splits = best_splits(np.stack([*level.values()], 2), np.arange(len(offered)), params.penalty, params.least_weight)
+        for (node, sums), split in zip(level.items(), splits):
             if split is None:
                 continue
             feature, at, left = split
-            node, right = (1 << level) + k, sums[:, 0, k].sum(1) - left
-            tree.feature[node], tree.threshold[node], tree.value[node] = feature, at, 0.0
+            right = sums[:, 0].sum(1) - left
+            tree.feature[node], tree.threshold[node], tree.value[node] = offered[feature], at, 0.0
             for child, part in ((2 * node, left), (2 * node + 1, right)):
                 tree.rows[child], tree.value[child] = part[2], value(part)
-            grown = True
-        if not grown:
+            smaller.append(2 * node + int(right[2] < left[2]))
+        if not smaller or depth == params.depth:
             return
+        summed = sums_of(smaller)
+        level = summed | {node ^ 1: level[node >> 1] - own for node, own in summed.items()}
 
 
 def save_boosted(model: BoostedModel, spark: SparkSession, path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 import itertools
 import math
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lateflow.operators import explain, metrics, models, splits
+from lateflow.operators import boosting, explain, metrics, models, splits
 from lateflow.operators.boosting import BoostedParams, BoostedTree, best_splits, fit_boosted, load_boosted, save_boosted
 from lateflow.operators.explain import Node
 from lateflow.operators.features import labelled
@@ -251,3 +252,29 @@ def test_a_tree_without_a_gain_is_one_leaf(spark):
     rows = spark.createDataFrame([(f"o{k}", [1.0] * 7, 1) for k in range(30)], "order_id string, features array<double>, label int")
     (tree,) = fit_boosted(rows, BoostedParams(trees=1)).trees
     assert isinstance(tree, BoostedTree) and list(np.flatnonzero(tree.rows)) == [1] and tree.value[1] > 0
+
+
+def test_only_the_smaller_of_two_siblings_is_summed(monkeypatch):
+    """Below the root, a level asks for one child of each split, and for no more than half of the rows."""
+    asked = []
+    summed = boosting.Drawn.sums
+    monkeypatch.setattr(boosting.Drawn, "sums", lambda self, tree, nodes, *rest: asked.append((nodes, summed(self, tree, nodes, *rest))) or asked[-1][1])
+
+    class Rows(list):
+        map = lambda self, work: Rows(work(rows) for rows in self)
+        reduce = lambda self, add: functools.reduce(add, self)
+        getNumPartitions = lambda self: len(self)
+
+    draw = np.random.default_rng(1)
+    bins = draw.integers(0, 16, (7, 5000)).astype(np.uint8)
+    gradient = np.rint(((bins[2] > 11) - 0.25 + 0.1 * (bins[0] > 3)) * boosting.UNIT / 2).astype(np.int32)
+    part = boosting.Drawn(bins, gradient, np.full(5000, boosting.UNIT / 4, np.int32))
+    tree = BoostedTree.empty(4)
+    boosting._grow(Rows([part, part]), tree, np.arange(7), 16, BoostedParams())
+    assert asked[0][0] == [1] and len(asked) > 1
+    for nodes, sums in asked[1:]:
+        assert len({node >> 1 for node in nodes}) == len(nodes)
+        assert sums[2, 0].sum() <= 5000
+    ends = np.bincount(tree.nodes_of(bins), minlength=32) * 2
+    leaves = np.flatnonzero((tree.rows > 0) & (tree.feature < 0))
+    assert (tree.rows[leaves] == ends[leaves]).all()
