@@ -8,10 +8,12 @@ features D (|D| = d), let ``o_j`` say whether the row meets every condition on f
     v · (o_j − z_j) · Σ_{S ⊆ D∖{j}} |S|!(d−|S|−1)!/d! · Π_{i∈S} o_i · Π_{i∉S} z_i
 
 and ``Σ v·Π z`` to the base value (Lundberg, Erion & Lee, arXiv:1802.03888). The contribution
-depends on the row only through the d-bit pattern of ``o``, so every leaf gets a table of its
-2^d possible contribution vectors once, on the driver. The tables are bounded by the model
-(trees × leaves × 2^depth × 7 numbers), broadcast once, and each executor looks rows up with
-numpy, a whole Arrow batch at a time. Nothing about the data is collected.
+depends on the row only through the d-bit pattern of ``o``, which follows from the outcomes of the
+splits on the way to the leaf. Neighbouring leaves share most of these splits, so each group of leaves
+under at most 8 splits gets one table with the summed contributions for every pattern of outcomes. The
+tables are made once, on the driver; their size is bounded by the model (two for a tree of depth 4, with
+256 × 7 numbers each). They are broadcast once, and each executor looks rows up with numpy, a whole Arrow
+batch at a time. Nothing about the data is collected.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.functions.codes import value_codes
 from lateflow.operators.boosting import BoostedModel
 from lateflow.schemas import FEATURES, SHAP_ROWS
 
@@ -50,56 +53,61 @@ class Node:
 Tree = dict
 
 
+#: Splits by whose outcomes one table is looked up.
+GROUP_SPLITS = 8
+
+#: Rows explained together, so that they stay in a core's cache.
+ROW_BLOCK = 4096
+
+
 @dataclass(frozen=True)
 class LeafTables:
-    """Per-leaf lookup tables of an ensemble, padded to ``slots`` path features."""
+    """Lookup tables of an ensemble, one per group of leaves."""
 
-    features: np.ndarray  # (leaves, slots) feature index per path slot
-    lower: np.ndarray  # (leaves, slots) exclusive lower bound of the path interval
-    upper: np.ndarray  # (leaves, slots) inclusive upper bound
-    table: np.ndarray  # (leaves, 2**slots, n_features) contribution per pattern of o
+    bounds: list[np.ndarray]  # per feature, all thresholds in ascending order
+    splits: list[list[tuple[int, int]]]  # per group, feature and threshold (by its place in ``bounds``) of each split
+    tables: list[np.ndarray]  # per group, (2**splits, n_features): contributions by outcomes, bit k set if split k goes right
     base_value: float
-    n_features: int
+
+
+def _groups(tree: Tree):
+    """Yield (split ids, leaf ids) for groups of leaves that together depend on few splits."""
+    stack = [(0, [])]
+    while stack:
+        top, above = stack.pop()
+        inner, leaves, below = [], [], [top]
+        while below:
+            nid = below.pop()
+            node = tree[nid]
+            (leaves if node.is_leaf else inner).append(nid)
+            below += [] if node.is_leaf else [node.right, node.left]
+        if len(above) + len(inner) <= GROUP_SPLITS or not inner:
+            yield above + inner, leaves
+        else:
+            stack += [(tree[top].right, [*above, top]), (tree[top].left, [*above, top])]
 
 
 def _paths(tree: Tree):
-    """Yield (leaf value, {feature: [lo, hi, z]}) for every leaf."""
+    """Yield (leaf id, {feature: (conditions, z)}) for every leaf; a condition is a split id and whether it goes right."""
     stack = [(0, {})]
     while stack:
         nid, cons = stack.pop()
         node = tree[nid]
         if node.is_leaf:
-            yield node.value, cons
+            yield nid, cons
             continue
-        for child, goes_left in ((node.left, True), (node.right, False)):
-            c = {k: list(v) for k, v in cons.items()}
-            lo, hi, z = c.get(node.feature, [-math.inf, math.inf, 1.0])
-            if goes_left:
-                hi = min(hi, node.threshold)
-            else:
-                lo = max(lo, node.threshold)
+        for child, goes_right in ((node.left, False), (node.right, True)):
+            met, z = cons.get(node.feature, ((), 1.0))
             ratio = tree[child].cover / node.cover if node.cover > 0 else 0.5
-            c[node.feature] = [lo, hi, z * ratio]
-            stack.append((child, c))
+            stack.append((child, cons | {node.feature: ((*met, (nid, goes_right)), z * ratio)}))
 
 
-def build_leaf_tables(trees: list[Tree], n_features: int = len(FEATURES)) -> LeafTables:
-    leaves = [(v, cons) for tree in trees for v, cons in _paths(tree)]
-    slots = max([len(c) for _, c in leaves] + [1])
-    n = len(leaves)
-    feats = np.zeros((n, slots), dtype=np.int64)
-    lower = np.full((n, slots), -np.inf)
-    upper = np.full((n, slots), np.inf)
-    z = np.ones((n, slots))
-    values = np.zeros(n)
-    for i, (v, cons) in enumerate(leaves):
-        values[i] = v
-        for k, (f, (lo, hi, zz)) in enumerate(sorted(cons.items())):
-            feats[i, k], lower[i, k], upper[i, k], z[i, k] = f, lo, hi, zz
+def _leaf_contributions(values: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """(leaves, 2**slots, slots): what each leaf adds to the features of its path, by pattern of ``o``."""
+    n, slots = z.shape
     weights = [math.factorial(s) * math.factorial(slots - s - 1) / math.factorial(slots) for s in range(slots)]
-    patterns = 1 << slots
-    table = np.zeros((n, patterns, n_features))
-    for pattern in range(patterns):
+    out = np.zeros((n, 1 << slots, slots))
+    for pattern in range(1 << slots):
         o = np.array([(pattern >> k) & 1 for k in range(slots)], dtype=float)
         for k in range(slots):
             others = [i for i in range(slots) if i != k]
@@ -110,44 +118,56 @@ def build_leaf_tables(trees: list[Tree], n_features: int = len(FEATURES)) -> Lea
                 for i in others:
                     term = term * (o[i] if i in members else z[:, i])
                 total += term
-            phi = values * (o[k] - z[:, k]) * total
-            np.add.at(table[:, pattern, :], (np.arange(n), feats[:, k]), phi)
-    base = float(np.sum(values * np.prod(z, axis=1)))
-    return LeafTables(feats, lower, upper, table, base, n_features)
+            out[:, pattern, k] = values * (o[k] - z[:, k]) * total
+    return out
 
 
-def contributions(x: np.ndarray, t: dict, leaf_chunk: int = 256, row_block: int = 2048) -> np.ndarray:
+def build_leaf_tables(trees: list[Tree], n_features: int = len(FEATURES)) -> LeafTables:
+    paths = {(t, nid): cons for t, tree in enumerate(trees) for nid, cons in _paths(tree)}
+    slots = max([len(cons) for cons in paths.values()] + [1])
+    z = np.ones((len(paths), slots))  # a slot without a feature always fits and adds nothing
+    for i, cons in enumerate(paths.values()):
+        z[i, : len(cons)] = [ratio for _, ratio in cons.values()]
+    values = np.array([trees[t][nid].value for t, nid in paths])
+    by_leaf = dict(zip(paths, _leaf_contributions(values, z)))
+    inner = [node for tree in trees for node in tree.values() if not node.is_leaf]
+    bounds = [np.unique([node.threshold for node in inner if node.feature == f]) for f in range(n_features)]
+    splits, tables = [], []
+    for t, tree in enumerate(trees):
+        for asked, leaves in _groups(tree):
+            outcomes = np.arange(1 << len(asked))
+            goes_right = {nid: (outcomes >> k & 1).astype(bool) for k, nid in enumerate(asked)}
+            table = np.zeros((len(outcomes), n_features))
+            for nid in leaves:
+                cons = paths[t, nid]
+                pattern = np.full(len(outcomes), (1 << slots) - (1 << len(cons)))
+                for k, (conditions, _) in enumerate(cons.values()):
+                    pattern += np.logical_and.reduce([goes_right[at] == right for at, right in conditions]).astype(int) << k
+                table[:, list(cons)] += by_leaf[t, nid][pattern, : len(cons)]
+            splits.append([(tree[nid].feature, int(np.searchsorted(bounds[tree[nid].feature], tree[nid].threshold))) for nid in asked])
+            tables.append(table)
+    return LeafTables(bounds, splits, tables, float(np.sum(values * np.prod(z, axis=1))))
+
+
+def contributions(x: np.ndarray, t: dict) -> np.ndarray:
     """Shapley contributions (rows × features) of a dense feature matrix.
 
-    ``t`` holds the arrays of ``LeafTables`` by name. Work is blocked over rows and leaves so
-    the temporary gather stays near ``row_block × leaf_chunk × features`` doubles.
+    ``t`` holds the fields of ``LeafTables`` by name.
     """
-    feats, lower, upper, table = t["features"], t["lower"], t["upper"], t["table"]
-    out = np.zeros((x.shape[0], table.shape[2]))
-    shifts = np.arange(feats.shape[1])
-    for r0 in range(0, x.shape[0], row_block):
-        xr = x[r0 : r0 + row_block]
-        acc = np.zeros((xr.shape[0], table.shape[2]))
-        for start in range(0, feats.shape[0], leaf_chunk):
-            sl = slice(start, start + leaf_chunk)
-            xs = xr[:, feats[sl]]  # rows × leaves × slots
-            o = (xs > lower[sl]) & (xs <= upper[sl])
-            pattern = np.sum(o.astype(np.int64) << shifts, axis=2)  # rows × leaves
-            leaf = np.arange(pattern.shape[1])[None, :]
-            acc += table[sl][leaf, pattern].sum(axis=1)
-        out[r0 : r0 + row_block] = acc
+    out = np.zeros((len(x), len(t["bounds"])))
+    for at in range(0, len(x), ROW_BLOCK):
+        codes, own = value_codes(x[at : at + ROW_BLOCK], t["bounds"]), out[at : at + ROW_BLOCK]
+        for splits, table in zip(t["splits"], t["tables"]):
+            outcomes = np.zeros(len(own), np.min_scalar_type(len(table) - 1))
+            for k, (feature, bound) in enumerate(splits):
+                outcomes |= (codes[feature] > bound).astype(outcomes.dtype) << k
+            own += table.take(outcomes, 0)
     return out
 
 
 def as_arrays(t: LeafTables) -> dict:
-    """The tables as plain numpy arrays, the form shipped to executors."""
-    return {
-        "features": t.features,
-        "lower": t.lower,
-        "upper": t.upper,
-        "table": t.table,
-        "base_value": t.base_value,
-    }
+    """The tables as plain lists and numpy arrays, the form shipped to executors."""
+    return dict(vars(t))
 
 
 def margin(x: np.ndarray, trees: list[Tree]) -> np.ndarray:
@@ -188,7 +208,8 @@ def tree_shap(prepared: DataFrame, trees: list[Tree], features: str = "features"
     return rows.mapInPandas(explain, SHAP_ROWS)
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for _name in (__name__, value_codes.__module__):
+    cloudpickle.register_pickle_by_value(sys.modules[_name])
 
 
 # Pinned and trained ensembles ----------------------------------------------------------------

@@ -278,3 +278,17 @@ def test_only_the_smaller_of_two_siblings_is_summed(monkeypatch):
     ends = np.bincount(tree.nodes_of(bins), minlength=32) * 2
     leaves = np.flatnonzero((tree.rows > 0) & (tree.feature < 0))
     assert (tree.rows[leaves] == ends[leaves]).all()
+
+
+def test_deep_trees_are_explained_by_few_tables():
+    """A tree of depth 4 takes two look-ups a row, not one per leaf; deeper ones stay exact."""
+    rng = random.Random(5)
+    full = {k: Node(cover=16.0 / (1 << ((k + 1).bit_length() - 1)), value=rng.uniform(-1, 1)) for k in range(31)}
+    for k in range(15):
+        full[k] = Node(full[k].cover, feature=rng.randrange(7), threshold=rng.random(), left=2 * k + 1, right=2 * k + 2)
+    assert [len(table) for table in explain.build_leaf_tables([full]).tables] == [256, 256]
+    trees = [full, _random_tree(rng, 7), _random_tree(rng, 6)]
+    x = np.array([[rng.uniform(0, 1) for _ in range(7)] for _ in range(5)])
+    phi = explain.contributions(x, explain.as_arrays(explain.build_leaf_tables(trees)))
+    for r in range(len(x)):
+        assert np.allclose(phi[r], _brute_force(x[r], trees), atol=1e-9)
