@@ -156,16 +156,22 @@ class DeliveryState:
 
     def apply(self, batch: DataFrame) -> None:
         buckets = self._buckets()
-        b = batch.withColumn("bucket", buckets.column())
-        touched = [int(r[0]) for r in b.select("bucket").distinct().collect()]
+        deliveries = F.approx_count_distinct(F.xxhash64(*DELIVERY_KEY)).alias("deliveries")
+        touched = {r["bucket"]: r["deliveries"] for r in batch.groupBy(buckets.column().alias("bucket")).agg(deliveries).collect()}
         if not touched:
             return
         stored = None
         if self.store.exists(self.name):
-            stored = self.store.read(self.name, self.schema).where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = merge_delivery_updates(b.drop("bucket"), stored)
-        written = self.store.overwrite_partitions(merged.withColumn("bucket", buckets.column()), self.name, ["bucket"])
-        sizes = written.where(F.col("bucket").isin(touched)).groupBy("bucket").count()
+            stored = self.store.read(self.name, self.schema).where(F.col("bucket").isin([*touched])).drop("bucket")
+        # one task writes a bucket, so those that the batch alone would overfill are split before it is written
+        early = [bucket for bucket, rows in touched.items() if rows > self.limit and bucket < 1 << MOST_BITS]
+        for bucket in early:
+            buckets.mark_split("", bucket, touched[bucket], self.limit)
+        merged = merge_delivery_updates(batch, stored).withColumn("bucket", buckets.column())
+        written = self.store.overwrite_partitions(merged, self.name, ["bucket"], replaces=[f"bucket={bucket}" for bucket in early])
+        parts = self.store.contents(self.name).parts
+        new = [buckets.parse(part)[1] for part, version in parts.items() if version == max(parts.values())]
+        sizes = written.where(F.col("bucket").isin(new)).groupBy("bucket").count()
         full = sizes.where((F.col("count") > self.limit) & (F.col("bucket") < 1 << MOST_BITS)).collect()
         if full:
             for r in full:
