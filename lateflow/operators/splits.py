@@ -56,6 +56,12 @@ def _row_at(rows: DataFrame, position: int) -> Row:
     return global_positions(rows, rows.columns, "_pos").where(F.col("_pos") == position).first()
 
 
+def with_unlabelled(split: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The rows of a split and, with a NULL ``split``, those without a label, which no split holds."""
+    rest = prepared.where(F.col("label").isNull())
+    return split.unionByName(rest.withColumn("split", F.lit(None).cast("string")))
+
+
 def stratified_quota(class_counts: dict[int, int], test: float) -> dict[int, int]:
     """Test rows per class: ``ceil(test·n)`` in all, split by largest remainder.
 

@@ -96,13 +96,13 @@ def incremental_daily_kpis(
 def logistic_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Stratified split, fit on 'train', evaluate on 'test', score every order, publish.
 
-    Writes ``delivery_risk_scores`` (without the split), the hold-out AUC and classification
+    The fact and the model input are stored first, and each later step reads them there. Writes ``delivery_risk_scores`` (without the split), the hold-out AUC and classification
     report, and publishes the queue. Returns one row per order with its split.
     """
     store = store or job_store(spark, "ops", data_dir)
-    prepared = inputs.model_input(spark, data_dir)
-    split = splits.stratified_split(prepared).select("order_id", "split")
-    with_split = prepared.join(split, "order_id", "left")
+    fact = store.replace(inputs.fact(spark, data_dir), "fact_delivery_enriched")
+    prepared = store.replace(features.prepare_features(inputs.features(spark, data_dir, fact)), "ml_model_input")
+    with_split = splits.with_unlabelled(splits.stratified_split(prepared), prepared)
     model = models.train_logistic(with_split.where(F.col("split") == "train"))
     scored = with_split.withColumn("delay_risk_score", model.probability())
     scored = store.replace(scored.drop("features"), "logistic_scored")
@@ -115,7 +115,6 @@ def logistic_job(spark: SparkSession, data_dir: str, store: TableStore | None =
         scored.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score"),
         "delivery_risk_scores",
     )
-    store.replace(inputs.fact(spark, data_dir), "fact_delivery_enriched")
     publish_queue(store)
     return scored.select("order_id", "order_date", "store_id", "delivery_partner_id", "delay_risk_score", "split")
 
@@ -203,7 +202,7 @@ def retrain_job(
         "current": fit_boosted(splits.time_split(prepared, 0.6).where("split = 'train'"), params),
         "candidate": fit_boosted(split.where("split = 'train'"), params),
     }
-    scored = prepared.join(split.select("order_id", "split"), "order_id", "left")
+    scored = splits.with_unlabelled(split, prepared)
     scored = scored.withColumns({f"{name}_score": model.probability() for name, model in fitted.items()})
     scored = store.replace(scored.drop("features"), "retrain_scored")
     test = scored.where("split = 'test'")
