@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,10 +199,10 @@ def retrain_job(
     store = store or job_store(spark, "ops", data_dir)
     prepared = store.replace(inputs.model_input(spark, data_dir), "retrain_input")
     split = splits.time_split(prepared, 0.8)
-    fitted = {
-        "current": fit_boosted(splits.time_split(prepared, 0.6).where("split = 'train'"), params),
-        "candidate": fit_boosted(split.where("split = 'train'"), params),
-    }
+    training = {"current": splits.time_split(prepared, 0.6), "candidate": split}
+    with ThreadPoolExecutor(len(training)) as pool:  # one fit's tasks run while the other's sums are put together
+        fits = {name: pool.submit(fit_boosted, rows.where("split = 'train'"), params) for name, rows in training.items()}
+        fitted = {name: fit.result() for name, fit in fits.items()}
     scored = splits.with_unlabelled(split, prepared)
     scored = scored.withColumns({f"{name}_score": model.probability() for name, model in fitted.items()})
     scored = store.replace(scored.drop("features"), "retrain_scored")
