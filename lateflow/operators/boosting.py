@@ -29,7 +29,10 @@ from lateflow.schemas import FEATURES
 UNIT = float(1 << 30)
 
 #: Trees after which the rows' totals are brought up to date.
-REFRESH = 10
+REFRESH = 4
+
+#: Rows are kept as they are, since every tree reads them several times; packing them costs more than the sums.
+KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 
 #: Rows worked on together, so that they stay in a core's cache.
 STRETCH = 1 << 15
@@ -256,7 +259,7 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
     context = rows.sparkSession.sparkContext
     total = rows.count()
     tasks = max(1, min(context.defaultParallelism, total // CORE_ROWS), -(-total // PARTITION_ROWS))
-    rows = rows.repartition(tasks, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.repartition(tasks, "order_id").persist(KEPT)
     bounds = _bounds(rows, params)
     if not bounds:
         raise ValueError("no labelled training rows")
@@ -286,7 +289,7 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
             x, label = (np.concatenate([own[k] for group in found.values() for own in group], -1) for k in (1, 2))
             yield Block(ids, x, label, np.zeros(len(label)), sampled(ids, 1, params.subsample))
 
-    blocks = rows.mapInArrow(block, "length int, ids binary, bins binary, label binary").rdd.mapPartitions(opened).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.mapInArrow(block, "length int, ids binary, bins binary, label binary").rdd.mapPartitions(opened).persist(KEPT)
     draw = np.random.default_rng(params.seed)
     fitted: list[BoostedTree] = []  # thresholds are bins until the end
     recent: list[BoostedTree] = []
@@ -294,11 +297,11 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
     for number in range(1, params.trees + 1):
         if len(recent) == REFRESH:
             advance = lambda b, trees=recent, first=number: b.advanced(trees, first, params.subsample)
-            held.append(held[-1].map(advance).persist(StorageLevel.MEMORY_AND_DISK))
+            held.append(held[-1].map(advance).persist(KEPT))
             recent = []
         offered = np.sort(draw.permutation(width)[: max(1, int(params.colsample * width))])
         tree = BoostedTree.empty(params.depth)
-        drawn = held[-1].map(lambda b, trees=recent: b.drawn(trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        drawn = held[-1].map(lambda b, trees=recent: b.drawn(trees)).persist(KEPT)
         _grow(drawn, tree, offered, bins, params)
         drawn.unpersist()
         fitted.append(tree)

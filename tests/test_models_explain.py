@@ -230,6 +230,13 @@ def test_boosted_trees_follow_their_rows(spark, prepared):
     assert again.nodes(spark).exceptAll(model.nodes(spark)).count() == 0
 
 
+def test_rows_of_a_tree_are_kept_unpacked(spark, prepared, monkeypatch):
+    levels, grow = [], boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda drawn, *rest: levels.append(drawn.getStorageLevel()) or grow(drawn, *rest))
+    fit_boosted(labelled(prepared), BoostedParams(trees=2))
+    assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
+
+
 def test_best_split_is_the_best_of_all():
     draw = np.random.default_rng(4)
     sums = np.stack([draw.integers(-50, 50, (3, 2, 6)), draw.integers(1, 30, (3, 2, 6)), draw.integers(1, 9, (3, 2, 6))])
