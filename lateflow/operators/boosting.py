@@ -34,8 +34,8 @@ REFRESH = 4
 #: Rows are kept as they are, since every tree reads them several times; packing them costs more than the sums.
 KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 
-#: Rows worked on together, so that they stay in a core's cache.
-STRETCH = 1 << 15
+#: Rows kept and worked on together: they stay in a core's cache, and while one such block is summed the next one is read.
+BLOCK_ROWS = 1 << 15
 
 #: Rows from which bin bounds are read.
 BOUND_ROWS = 100_000
@@ -94,7 +94,7 @@ class BoostedTree:
 
 @dataclass
 class Block:
-    """Rows of one partition: ids, bins, labels, running totals, and which of the next trees each row takes part in.
+    """Some rows of one partition: ids, bins, labels, running totals, and which of the next trees each row takes part in.
 
     Ids stand in groups of one length, as ``text_words`` has them; bins have a line per feature; bit k of
     ``takes_part`` is for the k-th of the next trees.
@@ -106,30 +106,23 @@ class Block:
     total: np.ndarray
     takes_part: np.ndarray
 
-    def totals(self, trees: list[BoostedTree]) -> Iterator[tuple[slice, np.ndarray]]:
-        """The totals with ``trees`` added, for a stretch of rows at a time."""
-        for at in range(0, len(self.total), STRETCH):
-            own = slice(at, at + STRETCH)
-            total = self.total[own].copy()
-            for tree in trees:
-                tree.add_to(total, self.bins[:, own])
-            yield own, total
+    def totals(self, trees: list[BoostedTree]) -> np.ndarray:
+        """The totals with ``trees`` added."""
+        total = self.total.copy()
+        for tree in trees:
+            tree.add_to(total, self.bins)
+        return total
 
     def advanced(self, trees: list[BoostedTree], first: int, subsample: float) -> "Block":
         """The block with ``trees`` added to the totals, ready for the trees from number ``first`` on."""
-        total = np.concatenate([part for _, part in self.totals(trees)])
-        return Block(self.ids, self.bins, self.label, total, sampled(self.ids, first, subsample))
+        return Block(self.ids, self.bins, self.label, self.totals(trees), sampled(self.ids, first, subsample))
 
     def drawn(self, trees: list[BoostedTree]) -> "Drawn":
         """The rows of the tree that follows ``trees``."""
-        parts = []
-        for own, total in self.totals(trees):
-            rows = np.flatnonzero(self.takes_part[own] >> len(trees) & 1)
-            p = 1 / (1 + np.exp(-total[rows]))
-            gradient, curvature = self.label[own][rows] - p, p * (1 - p)
-            whole = [np.rint(part * UNIT).astype(np.int32) for part in (gradient, curvature)]
-            parts.append((self.bins[:, own].take(rows, 1), *whole))
-        return Drawn(*(np.concatenate(part, -1) for part in zip(*parts)))
+        rows = np.flatnonzero(self.takes_part >> len(trees) & 1)
+        p = 1 / (1 + np.exp(-self.totals(trees)[rows]))
+        gradient, curvature = self.label[rows] - p, p * (1 - p)
+        return Drawn(self.bins.take(rows, 1), *(np.rint(part * UNIT).astype(np.int32) for part in (gradient, curvature)))
 
 
 @dataclass
@@ -145,20 +138,18 @@ class Drawn:
         out = np.zeros((3, len(offered), len(nodes) * bins), np.int64)
         place_of = np.full(len(growing.feature), -1)
         place_of[nodes] = np.arange(len(nodes)) * bins
-        for at in range(0, len(self.gradient), STRETCH):
-            own = slice(at, at + STRETCH)
-            x, weights = self.bins[:, own], (self.gradient[own], self.curvature[own])
-            first: np.ndarray | int = 0
-            if nodes != [1]:
-                first = place_of[growing.nodes_of(x)]
-                rows = np.flatnonzero(first >= 0)
-                first, x, weights = first[rows], x.take(rows, 1), tuple(w[rows] for w in weights)
-            gradient, curvature = (w.astype(float) for w in weights)
-            for k, f in enumerate(offered):
-                place = x[f].astype(np.int64) + first
-                out[0, k] += np.bincount(place, gradient, out.shape[2]).astype(np.int64)
-                out[1, k] += np.bincount(place, curvature, out.shape[2]).astype(np.int64)
-                out[2, k] += np.bincount(place, minlength=out.shape[2])
+        x, weights = self.bins, (self.gradient, self.curvature)
+        first: np.ndarray | int = 0
+        if nodes != [1]:
+            first = place_of[growing.nodes_of(x)]
+            rows = np.flatnonzero(first >= 0)
+            first, x, weights = first[rows], x.take(rows, 1), tuple(w[rows] for w in weights)
+        gradient, curvature = (w.astype(float) for w in weights)
+        for k, f in enumerate(offered):
+            place = x[f].astype(np.int64) + first
+            out[0, k] = np.bincount(place, gradient, out.shape[2])
+            out[1, k] = np.bincount(place, curvature, out.shape[2])
+            out[2, k] = np.bincount(place, minlength=out.shape[2])
         return out.reshape(3, len(offered), len(nodes), bins)
 
 
@@ -280,14 +271,23 @@ def fit_boosted(train: DataFrame, params: BoostedParams = BoostedParams()) -> Bo
 
     def opened(parts: Iterator) -> Iterator[Block]:
         found: dict[int, list[tuple]] = {}
+        held = 0
+
+        def whole() -> Block:
+            ids = [(length, np.concatenate([own[0] for own in group], 1)) for length, group in found.items()]
+            x, label = (np.concatenate([own[k] for group in found.values() for own in group], -1) for k in (1, 2))
+            return Block(ids, x, label, np.zeros(len(label)), sampled(ids, 1, params.subsample))
+
         for r in parts:
             label = np.frombuffer(r["label"], np.uint8)
+            if found and held + len(label) > BLOCK_ROWS:
+                yield whole()
+                found, held = {}, 0
             lines = [np.frombuffer(r[name], own).reshape(-1, len(label)) for name, own in (("ids", "<u4"), ("bins", kind))]
             found.setdefault(r["length"], []).append((*lines, label))
+            held += len(label)
         if found:
-            ids = [(length, np.concatenate([own[0] for own in group], 1)) for length, group in found.items()]
-            x, label = (np.concatenate([own[k] for group in found.values() for own in group], -1) for k in (1, 2))
-            yield Block(ids, x, label, np.zeros(len(label)), sampled(ids, 1, params.subsample))
+            yield whole()
 
     blocks = rows.mapInArrow(block, "length int, ids binary, bins binary, label binary").rdd.mapPartitions(opened).persist(KEPT)
     draw = np.random.default_rng(params.seed)

@@ -237,6 +237,22 @@ def test_rows_of_a_tree_are_kept_unpacked(spark, prepared, monkeypatch):
     assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
 
 
+def test_rows_of_a_fit_are_kept_in_small_blocks(spark, prepared, monkeypatch):
+    """A partition is many blocks, which give the same trees as one."""
+    train, sizes, grow = labelled(prepared), [], boosting._grow
+    whole = fit_boosted(train, BoostedParams(trees=6)).nodes(spark).collect()
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(boosting, "_grow", lambda drawn, *rest: sizes.extend(drawn.map(lambda rows: len(rows.gradient)).collect()) or grow(drawn, *rest))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "40")
+    try:
+        assert fit_boosted(train, BoostedParams(trees=6)).nodes(spark).collect() == whole
+    finally:
+        spark.conf.set(batch, before)
+    assert len(sizes) > 12 and max(sizes) <= 100
+
+
 def test_best_split_is_the_best_of_all():
     draw = np.random.default_rng(4)
     sums = np.stack([draw.integers(-50, 50, (3, 2, 6)), draw.integers(1, 30, (3, 2, 6)), draw.integers(1, 9, (3, 2, 6))])
