@@ -12,8 +12,10 @@ its rows is worked out once and kept until it is grown. These steps form a chain
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +121,7 @@ class Block:
 
     def drawn(self, trees: list[BoostedTree]) -> "Drawn":
         """The rows of the tree that follows ``trees``."""
+        settle()
         rows = np.flatnonzero(self.takes_part >> len(trees) & 1)
         p = 1 / (1 + np.exp(-self.totals(trees)[rows]))
         gradient, curvature = self.label[rows] - p, p * (1 - p)
@@ -135,6 +138,7 @@ class Drawn:
 
     def sums(self, growing: BoostedTree, nodes: list[int], offered: np.ndarray, bins: int) -> np.ndarray:
         """Gradient, second derivative and rows of each (offered feature, node of ``nodes``, bin)."""
+        settle()
         out = np.zeros((3, len(offered), len(nodes) * bins), np.int64)
         place_of = np.full(len(growing.feature), -1)
         place_of[nodes] = np.arange(len(nodes)) * bins
@@ -153,6 +157,12 @@ class Drawn:
         return out.reshape(3, len(offered), len(nodes), bins)
 
 
+@cache
+def settle() -> None:
+    """Spare what this process has imported from garbage collection, which Python workers run after every task."""
+    gc.freeze()
+
+
 def sampled(ids: list[tuple[int, np.ndarray]], first: int, subsample: float) -> np.ndarray:
     """Whether each row takes part in the trees from number ``first`` on, by digest of its id and the tree's number."""
     ten = round(10 * (1 - subsample))

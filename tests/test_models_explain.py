@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import functools
+import gc
 import hashlib
 import itertools
 import math
@@ -253,6 +254,14 @@ def test_rows_of_a_fit_are_kept_in_small_blocks(spark, prepared, monkeypatch):
     assert len(sizes) > 12 and max(sizes) <= 100
 
 
+def test_workers_spare_their_imports_from_collection(spark):
+    def spared(_: int) -> int:
+        boosting.settle()
+        return gc.get_freeze_count()
+
+    assert spark.sparkContext.parallelize([0], 1).map(spared).first() > 0
+
+
 def test_best_split_is_the_best_of_all():
     draw = np.random.default_rng(4)
     sums = np.stack([draw.integers(-50, 50, (3, 2, 6)), draw.integers(1, 30, (3, 2, 6)), draw.integers(1, 9, (3, 2, 6))])
