@@ -23,14 +23,14 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.functions.codes import value_codes
 from lateflow.operators.boosting import BoostedModel
-from lateflow.schemas import FEATURES, SHAP_ROWS
+from lateflow.schemas import FEATURES
 
 
 @dataclass
@@ -185,27 +185,21 @@ def margin(x: np.ndarray, trees: list[Tree]) -> np.ndarray:
 
 def tree_shap(prepared: DataFrame, trees: list[Tree], features: str = "features") -> DataFrame:
     """Per row: the zero-filled feature values, their contributions and the base value."""
-    spark = prepared.sparkSession
-    shared = spark.sparkContext.broadcast(as_arrays(build_leaf_tables(trees)))
+    tables = build_leaf_tables(trees)
+    shared = prepared.sparkSession.sparkContext.broadcast(as_arrays(tables))
 
-    def explain(batches):
+    @F.arrow_udf("array<double>")
+    def explained(rows: pa.Array) -> pa.Array:
         t = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["values"].to_numpy()).astype(float)
-            phi = contributions(x, t)
-            yield pd.DataFrame(
-                {
-                    "order_id": pdf["order_id"],
-                    "values": list(x),
-                    "contributions": list(phi),
-                    "base_value": np.full(len(pdf), t["base_value"]),
-                }
-            )
-
-    rows = prepared.select("order_id", F.col(features).alias("values"))
-    return rows.mapInPandas(explain, SHAP_ROWS)
+        x = rows.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), len(t["bounds"]))
+        ends = np.arange(len(rows) + 1, dtype=np.int32) * x.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(contributions(x, t).ravel()))
+
+    once = explained.asNondeterministic()  # worked out once a row, however often a report refers to it
+    values = F.col(features).cast("array<double>")
+    return prepared.select(
+        "order_id", values.alias("values"), once(values).alias("contributions"), F.lit(tables.base_value).alias("base_value")
+    )
 
 
 for _name in (__name__, value_codes.__module__):

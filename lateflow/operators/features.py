@@ -34,9 +34,9 @@ def basket_features(items: DataFrame) -> DataFrame:
     Exact repeats count once; NULLs are skipped (all-NULL gives NULL); zero and negative
     quantities count as they are. Orders absent elsewhere are kept. Copies of a line agree in
     every column, so lines are told apart on the columns summed; the scan and the shuffle carry
-    nothing else.
+    nothing else. Rows are shuffled once, by order: that also brings the copies of a line together.
     """
-    lines = items.select("order_id", "line_no", "quantity", "line_value")
+    lines = items.select("order_id", "line_no", "quantity", "line_value").repartition("order_id")
     return (
         lines.distinct()
         .groupBy("order_id")

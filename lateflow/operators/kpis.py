@@ -25,9 +25,12 @@ from lateflow.session import cut_lineage
 _WIDE = DecimalType(38, 0)
 
 
-def _outcome_sums() -> list[Column]:
-    """Additive, NULL-free sums behind every outcome KPI, so partial sums can be combined."""
-    micros = delay_micros().cast(_WIDE)
+def _outcome_sums(micros: Column | None = None) -> list[Column]:
+    """Additive, NULL-free sums behind every outcome KPI, so partial sums can be combined.
+
+    ``micros`` is the delay where it has been worked out already.
+    """
+    micros = delay_micros().cast(_WIDE) if micros is None else micros
     return [
         F.count(F.lit(1)).alias("deliveries"),
         F.sum(F.coalesce(F.col("is_late"), F.lit(0))).cast("bigint").alias("late_sum"),
@@ -144,8 +147,8 @@ def partner_scorecard(fact: DataFrame, rate_digits: int = 4) -> DataFrame:
     return _finish_partners(fact.groupBy("delivery_partner_id").agg(*_outcome_sums(), *_distance_sums()), rate_digits)
 
 
-def _distance_sums() -> list[Column]:
-    units = exact_km_units()
+def _distance_sums(units: Column | None = None) -> list[Column]:
+    units = exact_km_units() if units is None else units
     far = F.when(units.isNull() & ~F.isnan("distance_km"), F.col("distance_km"))
     return [F.sum(units).alias("km_sum"), F.count(units).alias("km_count"), F.sum(far).alias("far_sum"), F.count(far).alias("far_count")]
 
@@ -170,11 +173,17 @@ KPI_KEYS = ("order_date", "store_id", "delivery_partner_id", "reason")
 def kpi_sums(fact: DataFrame) -> DataFrame:
     """The sums behind the daily KPI, both scorecards and the delay reasons, from one scan of the fact.
 
-    ``grouped_by`` names the column that a row belongs to.
+    ``grouped_by`` names the column that a row belongs to. What is summed is worked out once a delivery,
+    not once for each of the four groupings.
     """
-    rows = fact.withColumn("reason", clean_reason())
+    rows = fact.select(
+        *KPI_KEYS[:3], clean_reason().alias("reason"), "is_late", "distance_km",
+        delay_micros().cast(_WIDE).alias("_micros"), exact_km_units().alias("_units"),
+    )
     grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in KPI_KEYS])
-    return rows.groupingSets([[key] for key in KPI_KEYS], *KPI_KEYS).agg(grouped_by.alias("grouped_by"), *_outcome_sums(), *_distance_sums())
+    return rows.groupingSets([[key] for key in KPI_KEYS], *KPI_KEYS).agg(
+        grouped_by.alias("grouped_by"), *_outcome_sums(F.col("_micros")), *_distance_sums(F.col("_units"))
+    )
 
 
 def kpi_tables(sums: DataFrame) -> dict[str, DataFrame]:

@@ -71,6 +71,32 @@ def order_key_check(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_loads(raw_orders: DataFrame) -> DataFrame:
+    """Per order id: how often it was loaded (``copies``), in how many ``variants``, and one ``row`` of them.
+
+    What ``ingest_orders`` and ``order_key_check`` find each on their own, for jobs that need both.
+    """
+    values = F.struct(*[F.col(c) for c in raw_orders.columns if c != "order_id"])
+    rows = raw_orders.groupBy(*raw_orders.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return rows.groupBy("order_id").agg(
+        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("variants"), F.min(values).alias("row")
+    )
+
+
+def staged_loads(loads: DataFrame) -> Staged:
+    """As ``ingest_orders``, from ``order_loads``."""
+    reason = F.lit("conflicting rows for one order_id").alias("reason")
+    return Staged(
+        loads.where(F.col("variants") == 1).select("order_id", "row.*"),
+        loads.where(F.col("variants") > 1).select("order_id", "copies", reason),
+    )
+
+
+def repeated_loads(loads: DataFrame) -> DataFrame:
+    """As ``order_key_check``, from ``order_loads``."""
+    return loads.where(F.col("copies") > 1).select("order_id", "copies", "variants")
+
+
 def merge_delivery_updates(
     feed: DataFrame, current: DataFrame | None = None, columns: Sequence[str] | None = None
 ) -> DataFrame:

@@ -35,17 +35,22 @@ def ops_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = N
     """Full rebuild: key check, entity map, fact, the four KPI tables and the orphan report.
 
     Conflicting order ids are quarantined and left out; the fact is written once, and one
-    scan of it gives the sums of all KPI tables. Returns the new fact.
+    scan of it gives the sums of all KPI tables. Orders and deliveries are each brought to one row
+    per key once, and all tables are made from these rows. Returns the new fact.
     """
     store = store or job_store(spark, "ops", data_dir)
-    raw_orders = read_orders(spark, data_dir)
-    staged = staging.ingest_orders(raw_orders)
-    store.replace(staging.order_key_check(raw_orders), "order_key_check")
-    store.replace(staged.quarantine, "quarantine_orders")
-    store.replace(facts.entity_map(raw_orders), "map_order_entities")
-    current = staging.merge_delivery_updates(read_deliveries(spark, data_dir))
-    store.replace(staging.orphan_deliveries(current, raw_orders), "orphan_deliveries")
-    fact = store.replace(facts.delivery_fact(staged.clean, current), "fact_delivery_enriched")
+    loads = staging.order_loads(read_orders(spark, data_dir)).persist()
+    current = staging.merge_delivery_updates(read_deliveries(spark, data_dir)).persist()
+    try:
+        staged = staging.staged_loads(loads)
+        store.replace(staging.repeated_loads(loads), "order_key_check")
+        store.replace(staged.quarantine, "quarantine_orders")
+        store.replace(facts.entity_map(loads), "map_order_entities")
+        store.replace(staging.orphan_deliveries(current, loads), "orphan_deliveries")
+        fact = store.replace(facts.delivery_fact(staged.clean, current), "fact_delivery_enriched")
+    finally:
+        loads.unpersist()
+        current.unpersist()
     tables = kpis.kpi_tables(store.replace(kpis.kpi_sums(fact), "kpi_sums"))
     store.replace(tables["order_date"], "kpi_daily_ontime")
     store.replace(tables["store_id"], "kpi_store_scorecard")

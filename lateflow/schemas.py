@@ -134,13 +134,6 @@ DELAY_CASES = _schema(
     ("resolved_at", TimestampNTZType()),
 )
 
-SHAP_ROWS = _schema(
-    ("order_id", StringType()),
-    ("values", ArrayType(DoubleType())),
-    ("contributions", ArrayType(DoubleType())),
-    ("base_value", DoubleType()),
-)
-
 # The seven model features, in the fixed order every model and explanation uses.
 FEATURES = (
     "total_items",

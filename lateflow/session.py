@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Over TCP a small Python task waits some 40 ms for a delayed acknowledgement; a boosted fit runs over a thousand.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -55,3 +55,7 @@ def test_kpi_scans_skip_unused_delivery_columns(spark, sf0001):
     plan = _plan(reports.daily_ontime(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "promised_time" in line]
     assert scans and all("reasons_if_delayed" not in s and "delivery_status" not in s for s in scans)
+
+
+def test_baskets_take_one_shuffle(spark, sf0001):
+    assert _plan(reports.basket_features(spark, sf0001)).count("Exchange hashpartitioning") == 1

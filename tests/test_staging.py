@@ -37,6 +37,16 @@ def test_ingest_orders_repeats_and_conflicts(spark):
     assert _rows(staging.ingest_orders(raw.repartition(5).union(raw)).clean) == _rows(staged.clean)
 
 
+def test_order_loads_serve_staging_and_key_check(spark):
+    d, at = dt.date(2024, 1, 1), T(2024, 1, 1)
+    rows = [("a", "c1", d, at)] * 3 + [("b", None, None, at)] * 2 + [("c", "c1", d, at), ("c", None, d, at), ("c", None, d, at), ("e", "c1", None, at)]
+    raw = spark.createDataFrame(rows, schemas.ORDERS)
+    loads, staged = staging.order_loads(raw), staging.ingest_orders(raw)
+    found = staging.staged_loads(loads)
+    for mine, expected in ((found.clean, staged.clean), (found.quarantine, staged.quarantine), (staging.repeated_loads(loads), staging.order_key_check(raw))):
+        assert mine.dtypes == expected.dtypes and _rows(mine) == _rows(expected) != []
+
+
 def _feed(spark, rows):
     return spark.createDataFrame(
         [(o, p, a, s, None, 1.0, None, i) for o, p, a, s, i in rows], schemas.DELIVERIES
