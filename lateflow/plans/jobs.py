@@ -258,13 +258,18 @@ def ops_console_run(
 ) -> DataFrame:
     """The daily run, and after it the case console over the same tables.
 
-    New cases take their order's published score. Returns every scored order with its risk, main driver
-    and cases, as a new session reads it from the view ``v_order_console``.
+    New cases take their order's published score; the scores of requested orders are looked up once.
+    Returns every scored order with its risk, main driver and cases, as a new session reads it from the
+    view ``v_order_console``.
     """
     store = store or job_store(spark, "ops", data_dir)
     ops_daily_run(spark, data_dir, store, params)
-    scores = store.read("delivery_risk_scores")
-    current = _sync_cases(store, read_case_requests(spark, data_dir), read_case_updates(spark, data_dir), scores)
+    scores, requests = store.read("delivery_risk_scores"), read_case_requests(spark, data_dir)
+    asked = scores.join(requests.select("order_id").distinct(), "order_id", "left_semi").persist()
+    try:
+        current = _sync_cases(store, requests, read_case_updates(spark, data_dir), asked)
+    finally:
+        asked.unpersist()
     console = store.replace(cases.order_console(scores, store.read("delivery_risk_explanations"), current), "order_console")
     store.create_view("v_order_console", "order_console", console.columns)
     return spark.newSession().table("v_order_console")
